@@ -1,0 +1,68 @@
+"""Compare a Spark DataFrame with a DuckDB statement over the same tables."""
+
+from __future__ import annotations
+
+import datetime as dt
+import math
+import os
+
+import duckdb
+
+
+def duck(folder: str, tables: list[str]) -> duckdb.DuckDBPyConnection:
+    con = duckdb.connect()
+    con.execute("SET TimeZone = 'UTC'")
+    for t in tables:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{os.path.join(folder, t)}.parquet')")
+    return con
+
+
+def _norm(v):
+    if isinstance(v, float):
+        if math.isnan(v):
+            return "nan"
+        return v + 0.0
+    if isinstance(v, dt.datetime):
+        if v.tzinfo is not None:
+            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+        return v.isoformat()
+    if isinstance(v, dict):
+        return tuple(_norm(x) for x in v.values())
+    if hasattr(v, "asDict"):
+        return tuple(_norm(x) for x in v.asDict().values())
+    return v
+
+
+def _coarse(v):
+    if isinstance(v, float):
+        return f"{v:.3f}"
+    if isinstance(v, tuple):
+        return tuple(_coarse(x) for x in v)
+    return (v is None, str(v))
+
+
+def normalized(rows) -> list[tuple]:
+    out = [tuple(_norm(x) for x in r) for r in rows]
+    return sorted(out, key=lambda r: tuple(_coarse(x) for x in r))
+
+
+def _close(a, b) -> bool:
+    if isinstance(a, float) and isinstance(b, float):
+        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-6)
+    if isinstance(a, tuple) and isinstance(b, tuple):
+        return len(a) == len(b) and all(_close(x, y) for x, y in zip(a, b))
+    return a == b
+
+
+def assert_same_rows(left: list[tuple], right: list[tuple]) -> None:
+    assert len(left) == len(right), f"{len(left)} rows against {len(right)}"
+    for i, (a, b) in enumerate(zip(left, right)):
+        assert _close(a, b), f"row {i}: {a} != {b}"
+
+
+def spark_rows(df) -> list[tuple]:
+    return normalized(df.collect())
+
+
+def duck_rows(con, sql: str) -> list[tuple]:
+    return normalized(con.execute(sql).fetchall())
