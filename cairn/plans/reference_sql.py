@@ -212,3 +212,8 @@ SELECT reading_id,
        longitude + speed * 1.0 / 3600.0 * sin(radians(heading)) / (111.0 * cos(radians(latitude))) AS next_longitude
 FROM readings
 """
+
+# Each hut topic record's key and value as text.
+HUT_TOPIC_TEXT_SQL = """
+SELECT decode(key) AS key, decode(value) AS value FROM hut_messages
+"""

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.types import StructType
 
 
 def table_path(folder: str, name: str) -> str:
@@ -12,3 +13,34 @@ def table_path(folder: str, name: str) -> str:
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """Read the Parquet table ``name`` stored under ``folder``."""
     return spark.read.parquet(table_path(folder, name))
+
+
+def is_single_file(spark: SparkSession, location: str) -> bool:
+    """True when ``location`` names one file rather than a folder."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.exists(path) and fs.getFileStatus(path).isFile()
+
+
+def stream_parquet(spark: SparkSession, location: str, schema: StructType, **options) -> DataFrame:
+    """Stream Parquet files from ``location``, a folder or a single file.
+
+    A folder delivers every file present and every file added later.  The
+    file source only watches folders, so a single file is read as its
+    folder filtered to that file's name.  ``options`` pass to the source
+    (``maxFilesPerTrigger`` and the like).
+    """
+    reader = spark.readStream.schema(schema)
+    if is_single_file(spark, location):
+        parent, _, name = location.rstrip("/").rpartition("/")
+        reader = reader.option("pathGlobFilter", name)
+        location = parent
+    for k, v in options.items():
+        reader = reader.option(k, v)
+    return reader.parquet(location)
+
+
+def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType, **options) -> DataFrame:
+    """Stream the Parquet table ``name`` under ``folder``."""
+    return stream_parquet(spark, table_path(folder, name), schema, **options)

@@ -23,7 +23,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cairn.schemas import TOPIC_RECORD_SCHEMA
-from cairn.session import checkpoint_root, is_local
+from cairn.session import is_local, run_folder
+from cairn.sources.tables import stream_parquet
 
 # Session setting naming the broker: ``kafka://host:port[,host:port]`` or the
 # URI of a folder used by the file transport.
@@ -61,8 +62,8 @@ def resolve_broker(
 ) -> Broker:
     """The broker to use: the argument, else the session's ``cairn.broker``.
 
-    In local mode, when neither is given, a file broker in the session's
-    checkpoint folder is configured (as in tests).  Elsewhere a missing address
+    In local mode, when neither is given, a file broker in a fresh folder
+    under the session's checkpoint folder is used (as in tests).  Elsewhere a missing address
     raises before anything is read.
     """
     if isinstance(broker, Broker):
@@ -73,9 +74,7 @@ def resolve_broker(
     if configured:
         return Broker.parse(configured)
     if allow_local_default and is_local(spark):
-        address = f"{checkpoint_root(spark)}/topics"
-        spark.conf.set(BROKER_CONF, address)
-        return Broker.parse(address)
+        return Broker.parse(f"{run_folder(spark, 'broker')}/topics")
     raise ValueError(f"no broker address configured; set {BROKER_CONF} or pass a broker")
 
 
@@ -85,13 +84,6 @@ def _require(broker: Broker | None) -> Broker:
     return broker
 
 
-def _single_file(spark: SparkSession, location: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(location)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    return fs.exists(path) and fs.getFileStatus(path).isFile()
-
-
 # -- reading ---------------------------------------------------------------
 
 
@@ -107,14 +99,7 @@ def stream_topic_log(spark: SparkSession, location: str, **options) -> DataFrame
     dropped into the folder arrive as new micro-batches.  Options such as
     ``maxFilesPerTrigger`` pass through to the file source.
     """
-    reader = spark.readStream.schema(TOPIC_RECORD_SCHEMA)
-    if _single_file(spark, location):
-        parent, _, name = location.rstrip("/").rpartition("/")
-        reader = reader.option("pathGlobFilter", name)
-        location = parent
-    for k, v in options.items():
-        reader = reader.option(k, v)
-    return reader.parquet(location)
+    return stream_parquet(spark, location, TOPIC_RECORD_SCHEMA, **options)
 
 
 def read_topic(spark: SparkSession, broker: Broker, topic: str, starting: str = "earliest") -> DataFrame:
