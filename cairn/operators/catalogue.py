@@ -13,7 +13,6 @@ from contextlib import contextmanager
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cairn.functions.codecs import encode_delimited
 from cairn.sources.topics import message_frame
@@ -93,23 +92,25 @@ def catalogue_report(huts: DataFrame, states: Sequence[str] = DEFAULT_STATES) ->
 def enabled_by_state(huts: DataFrame, states: Sequence[str] = DEFAULT_STATES) -> DataFrame:
     """Enabled-hut count for every requested state, zero rows included.
 
-    The filter reaches the scan (status and state are pushed down), the
-    grouped count is combined map-side, and the requested list, a small
-    driver-side parameter, is joined in to keep states with no rows.
+    A name listed twice gives one row.  Like the report, this is one scan of
+    two columns and one aggregation with a single partial row per task; the
+    requested names are a small driver-side parameter, so no join is needed
+    to keep states that have no rows.
     """
     wanted = list(dict.fromkeys(states))
-    spark = huts.sparkSession
-    requested = spark.createDataFrame([(s,) for s in wanted], T.StructType([T.StructField("state", T.StringType())]))
-    counts = (
-        huts.where(is_enabled() & F.col("state").isin(wanted))
-        .groupBy("state")
-        .agg(F.count(F.lit(1)).alias("n"))
+    if not wanted:
+        return huts.sparkSession.createDataFrame([], "state string, n bigint")
+    enabled = is_enabled()
+    totals = huts.select("status", "state").agg(
+        *[F.count_if(enabled & (F.col("state") == F.lit(s))).alias(f"n{i}") for i, s in enumerate(wanted)]
     )
-    return (
-        F.broadcast(requested)
-        .join(counts, "state", "left")
-        .select("state", F.coalesce(F.col("n"), F.lit(0)).cast("bigint").alias("n"))
+    rows = F.array(
+        *[
+            F.struct(F.lit(s).cast("string").alias("state"), F.col(f"n{i}").cast("bigint").alias("n"))
+            for i, s in enumerate(wanted)
+        ]
     )
+    return totals.select(F.inline(rows))
 
 
 def state_messages(huts: DataFrame, state: str) -> DataFrame:
