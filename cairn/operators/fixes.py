@@ -16,13 +16,14 @@ RECORD_ID = ("partition", "offset")
 DECODED_COLUMNS = [*RECORD_ID, *FIX_COLUMNS]
 
 
-def decode_fixes(records: DataFrame) -> DataFrame:
+def decode_fixes(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """One typed fix per topic record; undecodable payloads give null fields.
 
-    Re-sent records stay separate rows.  Works on batch and streaming records.
+    Re-sent records stay separate rows.  ``keep`` names extra record columns
+    to carry along.  Works on batch and streaming records.
     """
-    return records.select(*RECORD_ID, decode_fix_json("value").alias("_fix")).select(
-        *RECORD_ID, *[F.col(f"_fix.{c}").alias(c) for c in FIX_COLUMNS]
+    return records.select(*keep, *RECORD_ID, decode_fix_json("value").alias("_fix")).select(
+        *keep, *RECORD_ID, *[F.col(f"_fix.{c}").alias(c) for c in FIX_COLUMNS]
     )
 
 

@@ -125,3 +125,18 @@ def test_publish_stream_equals_batch_publish(spark, small):
     streamed = streams.fix_publish_stream(spark, small, now=now)
     batch = readings.fix_publish(spark, small, now=now)
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
+
+
+def test_late_report_finds_the_dropped_fix(spark, scratch):
+    from cairn.streaming.late import late_fix_report
+
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    for i, batch in enumerate(SEQUENCE):
+        write_topic_file(topic, f"part-{i:03d}.parquet", batch, i)
+    dropped, batches = late_fix_report(spark, topic, os.path.join(scratch, "late"))
+    rows = dropped.collect()
+    assert [(r.batch_id, r.vehicle, r.speed) for r in rows] == [(4, "a", 90.0)]
+    assert rows[0].late_watermark == dt.datetime(2024, 1, 1, 0, 0, 30)
+    per_batch = {r.batch_id: r.reported_dropped for r in batches.collect()}
+    assert per_batch[4] == 1 and sum(per_batch.values()) == 1
