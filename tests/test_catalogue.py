@@ -3,7 +3,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import catalogue as ops
 from cairn.plans import catalogue as plans
-from cairn.plans import reference_sql as sql
+from cairn.plans import plain_sql as sql
 from cairn.schemas import HUT_SCHEMA
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 

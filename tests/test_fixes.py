@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import fixes as fx
 from cairn.plans import fixes as plans
-from cairn.plans import reference_sql as sql
+from cairn.plans import plain_sql as sql
 from cairn.schemas import TOPIC_RECORD_SCHEMA
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
 

@@ -9,7 +9,7 @@ from cairn.functions.codecs import decode_fix_json
 from cairn.operators import readings as rd
 from cairn.operators import tracks
 from cairn.plans import readings as plans
-from cairn.plans import reference_sql as sql
+from cairn.plans import plain_sql as sql
 from cairn.schemas import READING_SCHEMA
 from cairn.sources.topics import Broker, key_value_text, read_topic
 from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows

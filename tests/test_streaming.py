@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from cairn.operators import fixes as fx
-from cairn.plans import reference_sql as sql
+from cairn.plans import plain_sql as sql
 from cairn.plans import streams
 from cairn.sources.topics import stream_topic_log
 from cairn.streaming import monitor
