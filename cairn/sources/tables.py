@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 
@@ -44,3 +45,16 @@ def stream_parquet(spark: SparkSession, location: str, schema: StructType, **opt
 def stream_table(spark: SparkSession, folder: str, name: str, schema: StructType, **options) -> DataFrame:
     """Stream the Parquet table ``name`` under ``folder``."""
     return stream_parquet(spark, table_path(folder, name), schema, **options)
+
+
+def raw_path(spark: SparkSession, location: str) -> str:
+    """Percent-encoded path of a location, qualified, without scheme or host."""
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(location)
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(path).toUri().getRawPath().rstrip("/")
+
+
+def raw_path_col(uri: Column) -> Column:
+    """The path part of a file URI column such as ``_metadata.file_path``."""
+    return F.regexp_replace(uri, r"^[^:/]+:(//[^/]*)?", "")

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from cairn.operators import fixes as fx
+from cairn.sources.tables import raw_path_col
 from cairn.sources.topics import read_topic_log, stream_topic_log
 from cairn.streaming.monitor import windowed_speed_stream
 from cairn.streaming.sinks import AVAILABLE_NOW, await_all, start_stream
@@ -110,8 +111,9 @@ def late_fix_report(
     # One row per topic file: small by construction, so it is broadcast.
     batches = spark.createDataFrame(rows, BATCH_SCHEMA)
     # Files are matched on their percent-encoded path, without scheme or host.
-    raw_path = F.regexp_replace(F.col("_metadata.file_path"), r"^[^:/]+:(//[^/]*)?", "")
-    located = read_topic_log(spark, topic_location).withColumn("file_path", raw_path)
+    located = read_topic_log(spark, topic_location).withColumn(
+        "file_path", raw_path_col(F.col("_metadata.file_path"))
+    )
     fixes = fx.decode_fixes(located, keep=("file_path",))
     windowed = fixes.where(F.col("timestamp").isNotNull()).withColumn("window", F.window("timestamp", size))
     dropped = windowed.join(F.broadcast(batches), "file_path").where(
