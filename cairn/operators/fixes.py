@@ -21,10 +21,13 @@ def decode_fixes(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
 
     Re-sent records stay separate rows.  ``keep`` names extra record columns
     to carry along.  Works on batch and streaming records.
+
+    The payload is parsed once per record: the struct is unpacked by a
+    one-element ``inline``, which later filters on the fields cannot be
+    pushed beneath (a plain projection would be inlined into such filters
+    and parse every payload twice).
     """
-    return records.select(*keep, *RECORD_ID, decode_fix_json("value").alias("_fix")).select(
-        *keep, *RECORD_ID, *[F.col(f"_fix.{c}").alias(c) for c in FIX_COLUMNS]
-    )
+    return records.select(*keep, *RECORD_ID, F.inline(F.array(decode_fix_json("value"))))
 
 
 def decode_fix_keys_by_example(records: DataFrame) -> DataFrame:
@@ -33,10 +36,8 @@ def decode_fix_keys_by_example(records: DataFrame) -> DataFrame:
     The time arrives as text and is read as an ISO-8601 instant; text that does
     not parse (a bare number included) is null, never an error.
     """
-    return records.select(*RECORD_ID, decode_by_example("value").alias("_fix")).select(
-        *RECORD_ID,
-        F.col("_fix.vehicle").alias("vehicle"),
-        parse_fix_time(F.col("_fix.timestamp")).alias("timestamp"),
+    return records.select(*RECORD_ID, F.inline(F.array(decode_by_example("value")))).select(
+        *RECORD_ID, "vehicle", parse_fix_time(F.col("timestamp")).alias("timestamp")
     )
 
 

@@ -107,8 +107,10 @@ def rebuild_tracks(
     """
     key = ["vehicle", "_slice"]
     base = ["reading_id", "vehicle", "latitude", "longitude", "speed", "heading", "timestamp"]
-    rows = readings.where(F.col("timestamp").isNotNull()).select(
-        *base, *[c for c in keep if c not in base], time_slice("timestamp", slice_seconds).alias("_slice")
+    rows = (
+        readings.where(F.col("timestamp").isNotNull())
+        .select(*base, *[c for c in keep if c not in base], time_slice("timestamp", slice_seconds).alias("_slice"))
+        .where(F.col("_slice").isNotNull())
     )
     w = Window.partitionBy(*key).orderBy("timestamp", "reading_id")
     w_before = w.rowsBetween(*_BEFORE)
@@ -123,7 +125,8 @@ def rebuild_tracks(
     local = local.withColumn(
         "_dlat", F.when(moves & F.col("_dt").isNotNull(), lat_step("speed", "heading", "_dt")).otherwise(0.0)
     )
-    local = local.withColumn("_lat_before", F.coalesce(F.sum("_dlat").over(w_before), F.lit(0.0)))
+    local = local.withColumn("_lat_before_rows", F.sum("_dlat").over(w_before))
+    local = local.withColumn("_lat_before", F.coalesce(F.col("_lat_before_rows"), F.lit(0.0)))
 
     lat_slices = local.groupBy(*key).agg(
         F.min("timestamp").alias("_first_ts"),
@@ -144,12 +147,22 @@ def rebuild_tracks(
         "_next_first_ts",
         F.coalesce(F.sum("_dlat_total").over(wv.rowsBetween(*_BEFORE)), F.lit(0.0)).alias("_lat_offset"),
         F.first("_first_pos").over(wv.rowsBetween(*_ALL)).alias("_start"),
+        (F.col("_slice") == F.min("_slice").over(wv.rowsBetween(*_ALL))).alias("_first_slice"),
     )
 
+    # The vehicle's first reading sits at its own position.  Reading that
+    # position here (rather than only through the summary) makes both join
+    # branches need the same columns, so Spark shuffles the readings once
+    # and reuses that exchange.
+    first_row = F.col("_first_slice") & F.col("_lat_before_rows").isNull()
     with_lat = local.join(lat_slices, key)
     with_lat = with_lat.withColumn(
-        "track_latitude", F.col("_start.latitude") + F.col("_lat_offset") + F.col("_lat_before")
+        "track_latitude",
+        F.when(first_row, F.col("latitude")).otherwise(
+            F.col("_start.latitude") + F.col("_lat_offset") + F.col("_lat_before")
+        ),
     )
+    with_lat = with_lat.withColumn("_first_row", first_row)
     full_dt = seconds_between(F.col("timestamp"), F.coalesce(F.col("_next_ts"), F.col("_next_first_ts")))
     with_lat = with_lat.withColumn(
         "_dlon",
@@ -157,9 +170,14 @@ def rebuild_tracks(
     )
     with_lat = with_lat.withColumn("_lon_before", F.coalesce(F.sum("_dlon").over(w_before), F.lit(0.0)))
 
-    lon_slices = with_lat.groupBy(*key).agg(F.sum("_dlon").alias("_dlon_total"))
+    lon_slices = with_lat.groupBy(*key).agg(
+        F.sum("_dlon").alias("_dlon_total"),
+        F.first(F.when(F.col("_first_row"), F.col("longitude")), ignorenulls=True).alias("_own_lon"),
+    )
     lon_slices = lon_slices.select(
-        *key, F.coalesce(F.sum("_dlon_total").over(wv.rowsBetween(*_BEFORE)), F.lit(0.0)).alias("_lon_offset")
+        *key,
+        F.coalesce(F.sum("_dlon_total").over(wv.rowsBetween(*_BEFORE)), F.lit(0.0)).alias("_lon_offset"),
+        F.first("_own_lon", ignorenulls=True).over(wv.rowsBetween(*_ALL)).alias("_start_lon"),
     )
     tracked = with_lat.join(lon_slices, key)
     return tracked.select(
@@ -167,6 +185,8 @@ def rebuild_tracks(
         "vehicle",
         "timestamp",
         "track_latitude",
-        (F.col("_start.longitude") + F.col("_lon_offset") + F.col("_lon_before")).alias("track_longitude"),
+        F.when(F.col("_first_row"), F.col("longitude"))
+        .otherwise(F.col("_start_lon") + F.col("_lon_offset") + F.col("_lon_before"))
+        .alias("track_longitude"),
         *keep,
     )

@@ -51,3 +51,18 @@ def test_ordered_jobs_partition_by_vehicle_and_slice(spark, small):
     for job in (fixes.vehicle_distance, readings.reading_track):
         plan = physical(job(spark, small))
         assert "hashpartitioning(vehicle" in plan and "_slice" in plan
+
+
+def test_track_shuffles_readings_once(spark, small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(readings.reading_track(spark, small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("FileScan parquet") == 1
+    assert "ReusedExchange" in plan
+
+
+def test_filters_do_not_parse_payloads_twice(spark, small):
+    for job in (fixes.fix_window_stats, fixes.vehicle_distance, fixes.fix_nearby):
+        assert physical(job(spark, small)).count("from_json(") == 1
