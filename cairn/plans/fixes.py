@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cairn.operators import fixes as fx
 from cairn.operators import proximity as px
 from cairn.operators import tracks
-from cairn.sources.tables import read_table, table_path
+from cairn.sources.tables import read_table, spread, table_path
 from cairn.sources.topics import read_topic_log
 
 FIX_TABLE = "fix_messages"
@@ -16,7 +16,7 @@ ANCHOR_TABLE = "base_points"
 
 def fix_records(spark: SparkSession, folder: str) -> DataFrame:
     """The fix topic's records, as captured from the broker."""
-    return read_topic_log(spark, table_path(folder, FIX_TABLE))
+    return spread(read_topic_log(spark, table_path(folder, FIX_TABLE)))
 
 
 def base_points(spark: SparkSession, folder: str) -> DataFrame:

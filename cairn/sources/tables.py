@@ -16,6 +16,21 @@ def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(folder, name))
 
 
+def spread(df: DataFrame) -> DataFrame:
+    """Spread a batch input over every core when its scan yields too few tasks.
+
+    A table held in one or two large row groups scans as one or two tasks,
+    leaving CPU-heavy steps such as payload parsing on a couple of cores.
+    Only then are rows dealt round-robin to ``defaultParallelism`` partitions;
+    an input that already splits into enough tasks is left untouched, so
+    large inputs never pay for the extra shuffle.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.repartition(target)
+
+
 def is_single_file(spark: SparkSession, location: str) -> bool:
     """True when ``location`` names one file rather than a folder."""
     jvm = spark.sparkContext._jvm
