@@ -69,3 +69,19 @@ def ball_cell_ranges(lat, lon, radius_m: float, edge_m: float) -> list[Column]:
         )
         for c in unit_xyz_m(lat, lon)
     ]
+
+
+def near_any_of(lat, lon, points, radius_m: float = 10.0) -> Column:
+    """True when a listed (latitude, longitude) point is within ``radius_m``.
+
+    For a short fixed list of points (a handful of depots, say) this is a
+    plain column predicate: no join, usable in any filter or stream.  For a
+    table of points, the cell join in ``operators.proximity`` scales instead.
+    A null coordinate gives false.
+    """
+    lat, lon = _as_col(lat), _as_col(lon)
+    listed = F.array(
+        *[F.struct(F.lit(float(p_lat)).alias("lat"), F.lit(float(p_lon)).alias("lon")) for p_lat, p_lon in points]
+    )
+    test = F.exists(listed, lambda p: haversine_m(lat, lon, p["lat"], p["lon"]) <= F.lit(float(radius_m)))
+    return F.coalesce(test, F.lit(False))

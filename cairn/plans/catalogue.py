@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.operators import catalogue as ops
-from cairn.schemas import HUT_COLUMNS
+from cairn.schemas import HUT_SCHEMA, bind_schema
 from cairn.sources.tables import read_table
 from cairn.sources.topics import Broker, publish, resolve_broker
 
@@ -16,7 +16,7 @@ HUT_TOPIC = "hut-catalog"
 
 def huts_table(spark: SparkSession, folder: str) -> DataFrame:
     """The landed catalogue, in its fixed column order."""
-    return read_table(spark, folder, "huts").select(*HUT_COLUMNS)
+    return bind_schema(read_table(spark, folder, "huts"), HUT_SCHEMA)
 
 
 def hut_report_table(

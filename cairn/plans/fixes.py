@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from cairn.operators import fixes as fx
 from cairn.operators import proximity as px
 from cairn.operators import tracks
+from cairn.schemas import ANCHOR_SCHEMA, bind_schema
 from cairn.sources.tables import read_table, spread, table_path
 from cairn.sources.topics import read_topic_log
 
@@ -20,7 +21,7 @@ def fix_records(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def base_points(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, ANCHOR_TABLE).select("anchor_id", "latitude", "longitude")
+    return bind_schema(read_table(spark, folder, ANCHOR_TABLE), ANCHOR_SCHEMA)
 
 
 def fix_decode(spark: SparkSession, folder: str) -> DataFrame:

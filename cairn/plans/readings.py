@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from cairn.operators import readings as rd
 from cairn.operators import tracks
-from cairn.schemas import READING_SCHEMA
+from cairn.schemas import READING_SCHEMA, bind_schema
 from cairn.sources.tables import read_table
 from cairn.sources.topics import Broker, publish, resolve_broker
 
@@ -17,7 +17,7 @@ FIX_TOPIC = "gps-fixes"
 
 
 def readings_table(spark: SparkSession, folder: str) -> DataFrame:
-    return read_table(spark, folder, "readings").select(*READING_SCHEMA.fieldNames())
+    return bind_schema(read_table(spark, folder, "readings"), READING_SCHEMA)
 
 
 def now_literal(now: dt.datetime | None) -> Column:

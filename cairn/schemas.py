@@ -4,6 +4,8 @@ Every field is nullable: the catalogue and the payloads are dirty, and a
 missing value must become null rather than fail the job.
 """
 
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 # The catalogue's 17 columns, in the order the exports list them.  Columns
@@ -97,3 +99,12 @@ WINDOW_STATS_SCHEMA = T.StructType(
         T.StructField("avg_speed", T.DoubleType()),
     ]
 )
+
+
+def bind_schema(df: DataFrame, schema: T.StructType) -> DataFrame:
+    """View ``df`` as a declared record type, matching columns by name.
+
+    Each declared field is selected and cast to its type, in declared order;
+    other columns are dropped and a missing column raises at analysis time.
+    """
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in schema.fields])

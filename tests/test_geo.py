@@ -103,3 +103,33 @@ def test_anchor_counts_keep_unvisited_points(spark):
     index = px.AnchorIndex(anchors, 10.0)
     counts = {r.anchor_id: (r.fixes, r.vehicles) for r in px.anchor_counts(px.anchor_pairs(fixes, index), anchors).collect()}
     assert counts == {1: (4, 2), 2: (4, 2), 3: (0, 0)}
+
+
+def test_fixed_point_list_agrees_with_cell_join(spark):
+    from cairn.functions.geo import near_any_of
+
+    rng = random.Random(7)
+    anchors = scatter(rng, (37.7749, -122.4194), 0.0004, 20)
+    fixes = scatter(rng, (37.7749, -122.4194), 0.0004, 300) + [(None, 1.0)]
+    fix_df = spark.createDataFrame(
+        [(0, i, "v", lat, lon) for i, (lat, lon) in enumerate(fixes)],
+        "partition int, offset long, vehicle string, latitude double, longitude double",
+    )
+    anchor_df = spark.createDataFrame([(i, a, b) for i, (a, b) in enumerate(anchors)], ANCHOR_SCHEMA)
+    by_list = {r.offset: r.near for r in fix_df.select("offset", near_any_of("latitude", "longitude", anchors).alias("near")).collect()}
+    by_join = {r.offset: r.near for r in px.flag_near(fix_df, px.AnchorIndex(anchor_df)).collect()}
+    assert by_list == by_join
+    assert any(by_list.values()) and not all(by_list.values())
+
+
+def test_bind_schema_selects_casts_and_requires(spark):
+    from pyspark.errors import AnalysisException
+
+    from cairn.schemas import bind_schema
+
+    df = spark.createDataFrame([("1", "2.5", "x")], "anchor_id string, latitude string, extra string")
+    with pytest.raises(AnalysisException):
+        bind_schema(df, ANCHOR_SCHEMA).collect()
+    bound = bind_schema(df.withColumn("longitude", F.lit(3)), ANCHOR_SCHEMA)
+    assert [(f.name, f.dataType) for f in bound.schema] == [(f.name, f.dataType) for f in ANCHOR_SCHEMA]
+    assert bound.first() == (1, 2.5, 3.0)
