@@ -64,3 +64,27 @@ def window_speed_stats(fixes: DataFrame, size: str = "30 seconds", time_col: str
         fixes.where(F.col(time_col).isNotNull()),
         [F.window(time_col, size).alias("window"), F.col("vehicle")],
     ).select("window", "vehicle", "count", "avg_speed")
+
+
+def arrival_lag(records: DataFrame, watermark_delay_s: float = 5.0) -> DataFrame:
+    """How long after its event time each vehicle's fixes reached the broker.
+
+    Per vehicle (exact text, null a group of its own), over fixes with an
+    event time: ``fixes``, the smallest and largest lag in seconds (a negative
+    lag means the device clock runs fast), the approximate median and 95th
+    percentile, and ``beyond_delay``, the fixes that arrived later than
+    ``watermark_delay_s`` after their own event time.  The quantiles are
+    mergeable sketches, combined map-side like the counts, so a vehicle that
+    sends a large share of the topic does not pile into one task.
+    """
+    fixes = decode_fixes(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",))
+    lag = (F.unix_micros("broker_time") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
+    timed = fixes.where(F.col("timestamp").isNotNull()).select("vehicle", lag.alias("lag_s"))
+    return timed.groupBy("vehicle").agg(
+        F.count(F.lit(1)).alias("fixes"),
+        F.min("lag_s").alias("min_lag_s"),
+        F.percentile_approx("lag_s", 0.5, 10000).alias("p50_lag_s"),
+        F.percentile_approx("lag_s", 0.95, 10000).alias("p95_lag_s"),
+        F.max("lag_s").alias("max_lag_s"),
+        F.count_if(F.col("lag_s") > F.lit(float(watermark_delay_s))).alias("beyond_delay"),
+    )

@@ -39,6 +39,11 @@ def fix_vehicle_speed(spark: SparkSession, folder: str) -> DataFrame:
     return fx.speed_stats(fix_decode(spark, folder), ["vehicle"])
 
 
+def fix_arrival_lag(spark: SparkSession, folder: str, watermark_delay_s: float = 5.0) -> DataFrame:
+    """Per-vehicle arrival delay of fixes at the broker, for sizing watermarks."""
+    return fx.arrival_lag(fix_records(spark, folder), watermark_delay_s)
+
+
 def fix_window_stats(spark: SparkSession, folder: str, size: str = "30 seconds") -> DataFrame:
     """Count and mean speed per vehicle per tumbling event-time window."""
     return fx.window_speed_stats(fix_decode(spark, folder), size)

@@ -97,3 +97,27 @@ def test_near_flag_agrees_with_nearby(spark, small):
     flagged = plans.fix_near_flag(spark, small).where("near").select("partition", "offset")
     nearby = plans.fix_nearby(spark, small).select("partition", "offset")
     assert flagged.exceptAll(nearby).count() == 0 and nearby.exceptAll(flagged).count() == 0
+
+
+def test_arrival_lag_against_exact_values(spark, small):
+    import numpy as np
+
+    records = plans.fix_records(spark, small)
+    got = {r.vehicle: r for r in fx.arrival_lag(records).collect()}
+    decoded = fx.decode_fixes(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",))
+    rows = decoded.where("timestamp is not null").select(
+        "vehicle", ((F.unix_micros("broker_time") - F.unix_micros("timestamp")) / 1e6).alias("lag")
+    ).toPandas()
+    assert set(got) == set(rows["vehicle"].where(rows["vehicle"].notna(), None).tolist())
+    for vehicle, group in rows.groupby("vehicle", dropna=False):
+        key = None if isinstance(vehicle, float) and np.isnan(vehicle) else vehicle
+        r = got[key]
+        lags = np.sort(group["lag"].to_numpy())
+        assert r.fixes == len(lags)
+        assert r.min_lag_s == pytest.approx(lags[0]) and r.max_lag_s == pytest.approx(lags[-1])
+        assert r.beyond_delay == int((lags > 5.0).sum())
+        # The sketch returns a listed value whose rank is within n/10000 of the target.
+        low = int(np.searchsorted(lags, r.p50_lag_s, side="left"))
+        high = int(np.searchsorted(lags, r.p50_lag_s, side="right"))
+        tol = 1 + len(lags) / 10000
+        assert low - tol <= 0.5 * len(lags) <= high + tol

@@ -140,3 +140,39 @@ def test_late_report_finds_the_dropped_fix(spark, scratch):
     assert rows[0].late_watermark == dt.datetime(2024, 1, 1, 0, 0, 30)
     per_batch = {r.batch_id: r.reported_dropped for r in batches.collect()}
     assert per_batch[4] == 1 and sum(per_batch.values()) == 1
+
+
+def test_monitor_restart_keeps_every_fix_once(spark, small, scratch):
+    from cairn.operators import proximity as px
+    from cairn.plans.fixes import base_points, fix_records
+
+    records = fix_records(spark, small).orderBy("partition", "offset").toPandas()
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    half = len(records) // 2
+    for i, part in enumerate([records.iloc[:half], records.iloc[half:]]):
+        path = os.path.join(topic, f"part-{i}.parquet")
+        part.to_parquet(path, index=False)
+        os.utime(path, (1_700_000_000 + i, 1_700_000_000 + i))
+    index = px.AnchorIndex(base_points(spark, small))
+    out = os.path.join(scratch, "monitor")
+
+    def run(files):
+        run = monitor.start_monitor(
+            stream_topic_log(spark, topic, maxFilesPerTrigger=1, pathGlobFilter=files),
+            index, out, trigger=AVAILABLE_NOW,
+        )
+        run.wait()
+        return run
+
+    run("part-0.parquet")
+    first = spark.read.parquet(f"{out}/raw").count()
+    run("part-*.parquet")
+    raw = spark.read.parquet(f"{out}/raw")
+    assert first == half
+    assert raw.count() == len(records)
+    assert raw.groupBy("partition", "offset").count().where("count > 1").count() == 0
+    nearby = spark.read.parquet(f"{out}/nearbyEvents")
+    from cairn.plans.fixes import fix_nearby
+
+    assert nearby.count() == fix_nearby(spark, small).count()
