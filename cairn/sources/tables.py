@@ -21,12 +21,13 @@ def spread(df: DataFrame) -> DataFrame:
 
     A table held in one or two large row groups scans as one or two tasks,
     leaving CPU-heavy steps such as payload parsing on a couple of cores.
-    Only then are rows dealt round-robin to ``defaultParallelism`` partitions;
-    an input that already splits into enough tasks is left untouched, so
-    large inputs never pay for the extra shuffle.
+    Only when the scan would keep at most half of the cores busy are rows
+    dealt round-robin to ``defaultParallelism`` partitions; an input that
+    already splits into enough tasks is left untouched, so large inputs never
+    pay for the extra shuffle.  Counting partitions only plans the scan.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= target:
+    if 2 * df.rdd.getNumPartitions() > target:
         return df
     return df.repartition(target)
 
