@@ -69,8 +69,9 @@ def test_track_matches_loop_on_odd_rows(spark, slice_seconds):
 
 
 @pytest.mark.parametrize("slice_seconds", [5, 60])
-def test_track_matches_loop_on_table(spark, small, slice_seconds):
-    df = plans.readings_table(spark, small)
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_track_matches_loop_on_table(spark, data_dir, sf, slice_seconds):
+    df = plans.readings_table(spark, f"{data_dir}/{sf}")
     got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in tracks.rebuild_tracks(df, slice_seconds).collect()}
     want = loop_track([r.asDict() for r in df.collect()])
     assert got.keys() == want.keys()

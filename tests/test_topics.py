@@ -64,3 +64,15 @@ def test_console_sink_does_not_truncate(spark, scratch):
     q = start_stream(key_value_text(stream_topic(spark, broker, "t")), "console_tail", f"{scratch}/ck2", trigger=AVAILABLE_NOW)
     await_all([q])
     assert q.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+
+
+def test_kafka_transport_reaches_the_connector(spark):
+    from pyspark.errors import AnalysisException
+
+    broker = Broker.parse("kafka://127.0.0.1:9")
+    # The connector package is not on this classpath: resolving the source is
+    # the step that fails, after every option has been set.
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        stream_topic(spark, broker, "fixes", starting="latest")
+    with pytest.raises(AnalysisException, match="(?i)kafka"):
+        read_topic(spark, broker, "fixes").collect()
