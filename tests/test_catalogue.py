@@ -5,7 +5,7 @@ from cairn.operators import catalogue as ops
 from cairn.plans import catalogue as plans
 from cairn.plans import plain_sql as sql
 from cairn.schemas import HUT_SCHEMA
-from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
+from tests.sql_check import assert_same_rows, duck, duck_rows, spark_rows
 
 
 def huts(spark, rows):

@@ -7,7 +7,7 @@ from cairn.operators import fixes as fx
 from cairn.plans import fixes as plans
 from cairn.plans import plain_sql as sql
 from cairn.schemas import TOPIC_RECORD_SCHEMA
-from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
+from tests.sql_check import assert_same_rows, duck, duck_rows, spark_rows
 
 UTC = dt.timezone.utc
 

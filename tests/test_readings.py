@@ -12,7 +12,7 @@ from cairn.plans import readings as plans
 from cairn.plans import plain_sql as sql
 from cairn.schemas import READING_SCHEMA
 from cairn.sources.topics import Broker, key_value_text, read_topic
-from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
+from tests.sql_check import assert_same_rows, duck, duck_rows, spark_rows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)

@@ -13,7 +13,7 @@ from cairn.plans import streams
 from cairn.sources.topics import stream_topic_log
 from cairn.streaming import monitor
 from cairn.streaming.sinks import AVAILABLE_NOW, await_all, late_rows_per_batch, start_stream
-from tests.oracle import assert_same_rows, duck, duck_rows, spark_rows
+from tests.sql_check import assert_same_rows, duck, duck_rows, spark_rows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2024, 1, 1, tzinfo=UTC)
