@@ -87,7 +87,21 @@ def start_monitor(
     return run
 
 
-def log_late_rows(run: MonitorRun) -> None:
-    for entry in run.late_rows():
+LATE_ROWS_SCHEMA = "batch_id long, input_rows long, watermark string, dropped long"
+
+
+def record_late_rows(spark, run: MonitorRun, path: str) -> DataFrame:
+    """Log and store the window branch's late-row counts per micro-batch.
+
+    One row per micro-batch: ``batch_id``, ``input_rows``, the ``watermark``
+    in force and the rows ``dropped`` as late (Spark counts these after
+    partial aggregation).  Written as Parquet to ``path``.
+    """
+    entries = run.late_rows()
+    for entry in entries:
         if entry["dropped"]:
             log.warning("batch %s dropped %s late rows (watermark %s)", entry["batch_id"], entry["dropped"], entry["watermark"])
+    rows = [(e["batch_id"], e["input_rows"], e["watermark"], e["dropped"]) for e in entries]
+    table = spark.createDataFrame(rows, LATE_ROWS_SCHEMA)
+    table.write.mode("overwrite").parquet(path)
+    return spark.read.parquet(path)

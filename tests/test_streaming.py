@@ -176,3 +176,20 @@ def test_monitor_restart_keeps_every_fix_once(spark, small, scratch):
     from cairn.plans.fixes import fix_nearby
 
     assert nearby.count() == fix_nearby(spark, small).count()
+
+
+def test_monitor_records_late_rows(spark, scratch):
+    from cairn.schemas import ANCHOR_SCHEMA
+    from cairn.operators import proximity as px
+
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    for i, batch in enumerate(SEQUENCE):
+        write_topic_file(topic, f"part-{i:03d}.parquet", batch, i)
+    anchors = px.AnchorIndex(spark.createDataFrame([(1, 0.0, 0.0)], ANCHOR_SCHEMA))
+    out = os.path.join(scratch, "monitor")
+    run = monitor.start_monitor(stream_topic_log(spark, topic, maxFilesPerTrigger=1), anchors, out, trigger=AVAILABLE_NOW)
+    run.wait()
+    late = monitor.record_late_rows(spark, run, f"{out}/late_rows")
+    assert late.agg(F.sum("dropped")).first()[0] == 1
+    assert spark.read.parquet(f"{out}/raw").count() == sum(len(b) for b in SEQUENCE)
