@@ -2,7 +2,8 @@
 
     spark-submit --py-files cairn.zip -m cairn.cli JOB FOLDER [--output PATH] [--show N]
 
-``FOLDER`` holds the job's input tables.  With ``--output`` the result is
+``FOLDER`` holds the job's input tables (for the ``exports_*`` jobs, the
+catalogue CSV exports).  With ``--output`` the result is
 written there as Parquet; otherwise ``--show`` rows are printed.  The
 streaming monitor runs continuously with ``--follow`` (default: drain what
 is available and stop).
@@ -15,13 +16,15 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import catalogue, fixes, readings, streams
+from cairn.plans import catalogue, exports, fixes, readings, streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "hut_report_table": catalogue.hut_report_table,
     "enabled_by_state": catalogue.enabled_by_state,
     "hut_enabled": catalogue.hut_enabled,
     "hut_publish_table": catalogue.hut_publish_table,
+    "exports_report": exports.exports_report,
+    "exports_publish": exports.exports_publish,
     "fix_decode": fixes.fix_decode,
     "fix_decode_by_example": fixes.fix_decode_by_example,
     "fix_vehicle_speed": fixes.fix_vehicle_speed,
