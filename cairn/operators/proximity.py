@@ -137,17 +137,21 @@ def anchor_pairs(fixes: DataFrame, index: AnchorIndex, keep: list[str] | None =
     )
 
 
-def anchor_counts(pairs: DataFrame, anchors: DataFrame) -> DataFrame:
+def anchor_counts(pairs: DataFrame, anchors: DataFrame, index: AnchorIndex | None = None) -> DataFrame:
     """Per anchor: paired fix records and distinct non-null vehicles.
 
     Counted in two levels, (anchor, vehicle) then anchor, each combined
     map-side, so a busy anchor or a busy vehicle never lands whole in one
-    task.  Anchors with no pairs are kept with zero counts.
+    task.  Anchors with no pairs are kept with zero counts.  When ``index``
+    broadcast the anchors, the per-anchor counts (at most one row per
+    anchor) are broadcast back too.
     """
     per_vehicle = pairs.groupBy("anchor_id", "vehicle").agg(F.count(F.lit(1)).alias("_n"))
     per_anchor = per_vehicle.groupBy("anchor_id").agg(
         F.sum("_n").alias("fixes"), F.count("vehicle").alias("vehicles")
     )
+    if index is not None and index.broadcast:
+        per_anchor = F.broadcast(per_anchor)
     return (
         anchors.select("anchor_id")
         .join(per_anchor, "anchor_id", "left")

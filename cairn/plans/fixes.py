@@ -73,10 +73,9 @@ def fix_anchor_pairs(spark: SparkSession, folder: str, radius_m: float = px.DEFA
 
 def anchor_fix_counts(spark: SparkSession, folder: str, radius_m: float = px.DEFAULT_RADIUS_M) -> DataFrame:
     """For every base point: fix records and distinct vehicles within ``radius_m``."""
-    pairs = px.anchor_pairs(
-        fix_decode(spark, folder), anchor_index(spark, folder, radius_m), keep=["vehicle"]
-    )
-    return px.anchor_counts(pairs, base_points(spark, folder))
+    index = anchor_index(spark, folder, radius_m)
+    pairs = px.anchor_pairs(fix_decode(spark, folder), index, keep=["vehicle"])
+    return px.anchor_counts(pairs, base_points(spark, folder), index)
 
 
 def nearby_window_stats(
