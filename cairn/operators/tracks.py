@@ -32,6 +32,8 @@ _ALL = (Window.unboundedPreceding, Window.unboundedFollowing)
 
 def time_slice(ts: str | Column, slice_seconds: int) -> Column:
     """Index of the epoch-aligned slice of ``slice_seconds`` holding ``ts``."""
+    if int(slice_seconds) < 1:
+        raise ValueError("slice_seconds must be at least 1")
     ts = F.col(ts) if isinstance(ts, str) else ts
     return F.floor(F.unix_micros(ts) / F.lit(int(slice_seconds) * 1_000_000)).cast("bigint")
 

@@ -38,16 +38,19 @@ BATCH_SCHEMA = T.StructType(
 
 
 def _files_in_arrival_order(spark: SparkSession, location: str) -> list[str]:
-    """Data files under ``location`` in the order the file source takes them."""
+    """Data files in ``location`` in the order the file source takes them.
+
+    The file source takes files oldest first by modification time; files
+    written with distinct times (as a broker log's segments are) have one
+    order.  Only file metadata is listed, never data.
+    """
     jvm = spark.sparkContext._jvm
     root = jvm.org.apache.hadoop.fs.Path(location)
     fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
     found = []
-    it = fs.listFiles(root, True)
-    while it.hasNext():
-        st = it.next()
+    for st in fs.listStatus(root):
         name = st.getPath().getName()
-        if not name.startswith(("_", ".")):
+        if st.isFile() and not name.startswith(("_", ".")):
             found.append((st.getModificationTime(), st.getPath().toUri().getRawPath()))
     return [p for _, p in sorted(found)]
 
