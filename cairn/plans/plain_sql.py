@@ -217,3 +217,28 @@ FROM readings
 HUT_TOPIC_TEXT_SQL = """
 SELECT decode(key) AS key, decode(value) AS value FROM hut_messages
 """
+
+# Each vehicle's dead-reckoned track, one reading at a time (a recursive walk
+# from the first reading, using the previous reading's speed and heading).
+READING_TRACK_SQL = """
+WITH RECURSIVE r AS (
+  SELECT reading_id, vehicle, latitude, longitude, speed, heading,
+         timezone('UTC', "timestamp") AS ts,
+         row_number() OVER (PARTITION BY vehicle ORDER BY "timestamp", reading_id) AS rn
+  FROM readings WHERE "timestamp" IS NOT NULL
+), t AS (
+  SELECT vehicle, rn, reading_id, ts, latitude AS tlat, longitude AS tlon, speed, heading
+  FROM r WHERE rn = 1
+  UNION ALL
+  SELECT n.vehicle, n.rn, n.reading_id, n.ts,
+         t.tlat + CASE WHEN t.speed IS NULL OR t.heading IS NULL THEN 0.0 ELSE
+           t.speed * ((epoch_us(n.ts) - epoch_us(t.ts)) / 1000000.0) / 3600.0
+           * cos(radians(t.heading)) / 111.0 END,
+         t.tlon + CASE WHEN t.speed IS NULL OR t.heading IS NULL THEN 0.0 ELSE
+           t.speed * ((epoch_us(n.ts) - epoch_us(t.ts)) / 1000000.0) / 3600.0
+           * sin(radians(t.heading)) / (111.0 * cos(radians(t.tlat))) END,
+         n.speed, n.heading
+  FROM t JOIN r n ON n.vehicle = t.vehicle AND n.rn = t.rn + 1
+)
+SELECT reading_id, vehicle, ts AS "timestamp", tlat AS track_latitude, tlon AS track_longitude FROM t
+"""

@@ -144,3 +144,10 @@ def test_publish_needs_a_broker(spark, small):
     spark.conf.unset("cairn.broker")
     with pytest.raises(ValueError):
         resolve_broker(spark, None, allow_local_default=False)
+
+
+def test_track_matches_recursive_sql(spark, data_dir):
+    for sf in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{sf}"
+        con = duck(folder, ["readings"])
+        assert_same_rows(spark_rows(plans.reading_track(spark, folder)), duck_rows(con, sql.READING_TRACK_SQL))
