@@ -193,3 +193,21 @@ def test_monitor_records_late_rows(spark, scratch):
     late = monitor.record_late_rows(spark, run, f"{out}/late_rows")
     assert late.agg(F.sum("dropped")).first()[0] == 1
     assert spark.read.parquet(f"{out}/raw").count() == sum(len(b) for b in SEQUENCE)
+
+
+def test_monitor_failing_branch_stops_the_rest(spark, scratch):
+    from cairn.operators import proximity as px
+    from cairn.schemas import ANCHOR_SCHEMA
+
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    write_topic_file(topic, "part-000.parquet", SEQUENCE[0], 0)
+    out = os.path.join(scratch, "monitor")
+    os.makedirs(out)
+    with open(os.path.join(out, "nearbyEvents"), "w") as blocker:
+        blocker.write("not a folder")
+    anchors = px.AnchorIndex(spark.createDataFrame([(1, 0.0, 0.0)], ANCHOR_SCHEMA))
+    with pytest.raises(Exception):
+        run = monitor.start_monitor(stream_topic_log(spark, topic), anchors, out)
+        run.wait(timeout_s=120)
+    assert not [q for q in spark.streams.active if q.name in (monitor.RAW, monitor.NEARBY, monitor.WINDOWS)]
