@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
 
 from cairn.functions.codecs import encode_fix_json
 from cairn.functions.telemetry import dead_reckon_step, round_half_up, stamp_event_time, wrap_heading
