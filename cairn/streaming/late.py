@@ -25,7 +25,7 @@ from cairn.operators import fixes as fx
 from cairn.sources.tables import raw_path_col
 from cairn.sources.topics import read_topic_log, stream_topic_log
 from cairn.streaming.monitor import windowed_speed_stream
-from cairn.streaming.sinks import AVAILABLE_NOW, await_all, start_stream
+from cairn.streaming.sinks import AVAILABLE_NOW, await_all, start_stream, state_partitions
 
 BATCH_SCHEMA = T.StructType(
     [
@@ -75,6 +75,7 @@ def late_fix_report(
     folder_out: str,
     size: str = "30 seconds",
     delay: str = "5 seconds",
+    partitions: int | None = None,
 ) -> tuple[DataFrame, DataFrame]:
     """Run the windowed stream and return ``(dropped_fixes, batches)``.
 
@@ -92,10 +93,11 @@ def late_fix_report(
     before = spark.conf.get(retention, None)
     spark.conf.set(retention, str(max(100, 2 * len(files) + 10)))
     try:
-        q = start_stream(
-            windows, "late_fix_report", f"{folder_out}/checkpoint", sink="parquet",
-            path=f"{folder_out}/windows", trigger=AVAILABLE_NOW,
-        )
+        with state_partitions(spark, partitions):
+            q = start_stream(
+                windows, "late_fix_report", f"{folder_out}/checkpoint", sink="parquet",
+                path=f"{folder_out}/windows", trigger=AVAILABLE_NOW,
+            )
         await_all([q])
     finally:
         if before is None:

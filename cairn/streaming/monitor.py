@@ -22,7 +22,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from cairn.operators import fixes as fx
 from cairn.operators import proximity as px
-from cairn.streaming.sinks import await_all, late_rows_per_batch, start_stream
+from cairn.streaming.sinks import await_all, late_rows_per_batch, start_stream, state_partitions
 
 log = logging.getLogger(__name__)
 
@@ -59,12 +59,14 @@ def start_monitor(
     size: str = "30 seconds",
     delay: str = "5 seconds",
     trigger: dict | None = None,
+    partitions: int | None = None,
 ) -> MonitorRun:
     """Start the three branches over a stream of fix topic records.
 
     Outputs and checkpoints live under ``folder`` (``<folder>/<branch>`` and
     ``<folder>/checkpoints/<branch>``); starting again with the same folder
-    resumes every branch where it stopped.
+    resumes every branch where it stopped.  ``partitions`` sets the window
+    branch's state partitions on its first start (default: total cores).
     """
     decoded = fx.decode_fixes(records)
     branches = {
@@ -74,12 +76,13 @@ def start_monitor(
     }
     run = MonitorRun(queries={})
     try:
-        for name, df in branches.items():
-            out = f"{folder}/{name}"
-            run.outputs[name] = out
-            run.queries[name] = start_stream(
-                df, name, f"{folder}/checkpoints/{name}", sink=sink, path=out, trigger=trigger
-            )
+        with state_partitions(records.sparkSession, partitions):
+            for name, df in branches.items():
+                out = f"{folder}/{name}"
+                run.outputs[name] = out
+                run.queries[name] = start_stream(
+                    df, name, f"{folder}/checkpoints/{name}", sink=sink, path=out, trigger=trigger
+                )
     except Exception:
         for q in run.queries.values():
             q.stop()

@@ -211,3 +211,12 @@ def test_monitor_failing_branch_stops_the_rest(spark, scratch):
         run = monitor.start_monitor(stream_topic_log(spark, topic), anchors, out)
         run.wait(timeout_s=120)
     assert not [q for q in spark.streams.active if q.name in (monitor.RAW, monitor.NEARBY, monitor.WINDOWS)]
+
+
+def test_state_partitions_restore_the_session(spark):
+    from cairn.streaming.sinks import state_partitions
+
+    before = spark.conf.get("spark.sql.shuffle.partitions")
+    with state_partitions(spark, 3) as n:
+        assert n == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
+    assert spark.conf.get("spark.sql.shuffle.partitions") == before
