@@ -95,8 +95,7 @@ def late_fix_report(
     try:
         with state_partitions(spark, partitions):
             q = start_stream(
-                windows, "late_fix_report", f"{folder_out}/checkpoint", sink="parquet",
-                path=f"{folder_out}/windows", trigger=AVAILABLE_NOW,
+                windows, "late_fix_report", f"{folder_out}/checkpoint", sink="noop", trigger=AVAILABLE_NOW
             )
         await_all([q])
     finally:
