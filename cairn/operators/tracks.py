@@ -192,3 +192,101 @@ def rebuild_tracks(
         .alias("track_longitude"),
         *keep,
     )
+
+
+SEGMENT_SCHEMA = (
+    "part int, seg long, vehicle string, n long, inner double, "
+    "first_lat double, first_lon double, last_lat double, last_lon double"
+)
+
+
+def _segment_scan(batches):
+    """Per sorted partition: one summary row per run of a vehicle's rows.
+
+    Runs inside a task over Arrow batches in sort order; consecutive rows of
+    the same vehicle contribute their haversine step to the run's ``inner``
+    sum, and the run keeps its first and last position for the bridge to the
+    neighbouring partition.
+    """
+    import numpy as np
+    import pandas as pd
+    from pyspark import TaskContext
+
+    part = TaskContext.get().partitionId()
+    radius2 = 2 * 6371000.0
+    runs: list[list] = []
+
+    def steps(lat1, lon1, lat2, lon2):
+        h = np.sin(np.radians(lat2 - lat1) / 2) ** 2 + np.cos(np.radians(lat1)) * np.cos(
+            np.radians(lat2)
+        ) * np.sin(np.radians(lon2 - lon1) / 2) ** 2
+        return radius2 * np.arctan2(np.sqrt(h), np.sqrt(np.maximum(0.0, 1 - h)))
+
+    for pdf in batches:
+        if pdf.empty:
+            continue
+        v = pdf["vehicle"].to_numpy(dtype=object)
+        lat = pdf["latitude"].to_numpy(dtype=float)
+        lon = pdf["longitude"].to_numpy(dtype=float)
+        same = v[1:] == v[:-1]
+        d = np.where(same, steps(lat[:-1], lon[:-1], lat[1:], lon[1:]), 0.0)
+        starts = np.flatnonzero(np.r_[True, ~same])
+        ends = np.r_[starts[1:], len(v)] - 1
+        inner = np.add.reduceat(np.r_[d, 0.0], starts) if len(d) else np.zeros(len(starts))
+        for s, e, total in zip(starts, ends, inner):
+            # The step out of the run's last row belongs to no run.
+            run_inner = float(total) - (float(d[e]) if e < len(d) else 0.0)
+            # A run is [vehicle, rows, inner metres, first lat, first lon, last lat, last lon].
+            if runs and runs[-1][0] == v[s]:
+                last = runs[-1]
+                link = float(steps(np.array([last[5]]), np.array([last[6]]), lat[s : s + 1], lon[s : s + 1])[0])
+                last[1] += int(e - s + 1)
+                last[2] += link + run_inner
+                last[5], last[6] = lat[e], lon[e]
+            else:
+                runs.append([v[s], int(e - s + 1), run_inner, lat[s], lon[s], lat[e], lon[e]])
+    yield pd.DataFrame(
+        {
+            "part": [part] * len(runs),
+            "seg": list(range(len(runs))),
+            "vehicle": [r[0] for r in runs],
+            "n": [r[1] for r in runs],
+            "inner": [r[2] for r in runs],
+            "first_lat": [r[3] for r in runs],
+            "first_lon": [r[4] for r in runs],
+            "last_lat": [r[5] for r in runs],
+            "last_lon": [r[6] for r in runs],
+        }
+    )
+
+
+def travelled_distance_sorted(fixes: DataFrame, partitions: int | None = None) -> DataFrame:
+    """``travelled_distance`` for data no time slice can split.
+
+    Rows are range-partitioned on the full order (vehicle, time, partition,
+    offset); Spark samples the bounds, so even one vehicle reporting a third
+    of all rows at one instant is spread evenly over tasks.  Each sorted
+    partition is scanned once with numpy and reduced to one row per run of a
+    vehicle; runs continuing across partitions are bridged on that small
+    table (at most one run per vehicle per partition).  One shuffle of the
+    rows, like the sliced form, at the cost of moving them through Arrow.
+    """
+    order = ["vehicle", "timestamp", "partition", "offset"]
+    rows = fixes.where(
+        F.col("vehicle").isNotNull()
+        & F.col("timestamp").isNotNull()
+        & F.col("latitude").isNotNull()
+        & F.col("longitude").isNotNull()
+    ).select(*order, "latitude", "longitude")
+    n = int(partitions or fixes.sparkSession.sparkContext.defaultParallelism)
+    ordered = rows.repartitionByRange(n, *order).sortWithinPartitions(*order)
+    runs = ordered.mapInPandas(_segment_scan, SEGMENT_SCHEMA)
+    w = Window.partitionBy("vehicle").orderBy("part", "seg")
+    bridged = runs.withColumn(
+        "_bridge",
+        haversine_m(F.lag("last_lat").over(w), F.lag("last_lon").over(w), F.col("first_lat"), F.col("first_lon")),
+    )
+    return bridged.groupBy("vehicle").agg(
+        F.sum("n").cast("bigint").alias("fixes"),
+        (F.sum("inner") + F.coalesce(F.sum("_bridge"), F.lit(0.0))).alias("distance_m"),
+    )

@@ -85,6 +85,21 @@ def nearby_window_stats(
     return fx.window_speed_stats(fix_nearby(spark, folder, radius_m), size)
 
 
-def vehicle_distance(spark: SparkSession, folder: str, slice_seconds: int = tracks.DEFAULT_SLICE_SECONDS) -> DataFrame:
-    """Great-circle distance each vehicle covers between consecutive fixes."""
-    return tracks.travelled_distance(fix_decode(spark, folder), slice_seconds)
+def vehicle_distance(
+    spark: SparkSession,
+    folder: str,
+    slice_seconds: int = tracks.DEFAULT_SLICE_SECONDS,
+    strategy: str = "slices",
+) -> DataFrame:
+    """Great-circle distance each vehicle covers between consecutive fixes.
+
+    ``strategy="slices"`` (default) works in (vehicle, time slice) windows on
+    the JVM; ``"sorted"`` range-partitions on the full order for data where a
+    single vehicle floods a single slice.
+    """
+    fixes = fix_decode(spark, folder)
+    if strategy == "sorted":
+        return tracks.travelled_distance_sorted(fixes)
+    if strategy != "slices":
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return tracks.travelled_distance(fixes, slice_seconds)

@@ -121,3 +121,34 @@ def test_arrival_lag_against_exact_values(spark, small):
         high = int(np.searchsorted(lags, r.p50_lag_s, side="right"))
         tol = 1 + len(lags) / 10000
         assert low - tol <= 0.5 * len(lags) <= high + tol
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_sorted_distance_matches_sql(spark, data_dir, sf):
+    folder = f"{data_dir}/{sf}"
+    con = duck(folder, ["fix_messages"])
+    got = spark_rows(plans.vehicle_distance(spark, folder, strategy="sorted"))
+    assert_same_rows(got, duck_rows(con, sql.VEHICLE_DISTANCE_SQL))
+
+
+def test_sorted_distance_splits_one_vehicle_at_one_instant(spark):
+    from cairn.operators import tracks
+
+    # One vehicle, every fix at the same instant: only the record order
+    # (partition, offset) separates them, so no time slice could split it.
+    rows = [(0, i, "hot", dt.datetime(2026, 3, 2), 10.0 + (i % 7) * 1e-4, 20.0, None, None) for i in range(3000)]
+    rows += [(1, i, "other", dt.datetime(2026, 3, 2, 0, 0, i), 0.0, i * 1e-5, None, None) for i in range(50)]
+    df = spark.createDataFrame(
+        rows,
+        "partition int, offset long, vehicle string, timestamp timestamp, latitude double, longitude double, speed double, heading double",
+    )
+    sliced = {r.vehicle: (r.fixes, r.distance_m) for r in tracks.travelled_distance(df).collect()}
+    for parts in (1, 7, 32):
+        ranged = {r.vehicle: (r.fixes, r.distance_m) for r in tracks.travelled_distance_sorted(df, parts).collect()}
+        assert ranged.keys() == sliced.keys()
+        for k in sliced:
+            assert ranged[k][0] == sliced[k][0]
+            assert ranged[k][1] == pytest.approx(sliced[k][1], rel=1e-9)
+    spread = df.where("vehicle = 'hot'").repartitionByRange(32, "vehicle", "timestamp", "partition", "offset")
+    sizes = spread.groupBy(F.spark_partition_id()).count().collect()
+    assert len(sizes) > 8 and max(r["count"] for r in sizes) < 3000 / 4
