@@ -270,6 +270,8 @@ def travelled_distance_sorted(fixes: DataFrame, partitions: int | None = None) -
     vehicle; runs continuing across partitions are bridged on that small
     table (at most one run per vehicle per partition).  One shuffle of the
     rows, like the sliced form, at the cost of moving them through Arrow.
+    The scan runs in Python tasks, so the package must be on the executors'
+    path (``--py-files`` or an installed wheel).
     """
     order = ["vehicle", "timestamp", "partition", "offset"]
     rows = fixes.where(
