@@ -34,11 +34,26 @@ def reading_project(spark: SparkSession, folder: str, dt_seconds: float = 1.0) -
     return rd.project_positions(readings_table(spark, folder), dt_seconds)
 
 
+def _tracks(readings: DataFrame, slice_seconds: int, strategy: str, keep: tuple[str, ...] = ()) -> DataFrame:
+    if strategy == "sorted":
+        return tracks.rebuild_tracks_sorted(readings, keep=keep)
+    if strategy != "slices":
+        raise ValueError(f"unknown strategy {strategy!r}")
+    return tracks.rebuild_tracks(readings, slice_seconds, keep=keep)
+
+
 def reading_track(
-    spark: SparkSession, folder: str, slice_seconds: int = tracks.DEFAULT_SLICE_SECONDS
+    spark: SparkSession,
+    folder: str,
+    slice_seconds: int = tracks.DEFAULT_SLICE_SECONDS,
+    strategy: str = "slices",
 ) -> DataFrame:
-    """Each vehicle's track rebuilt from its first reading by dead reckoning."""
-    return tracks.rebuild_tracks(readings_table(spark, folder), slice_seconds)
+    """Each vehicle's track rebuilt from its first reading by dead reckoning.
+
+    ``strategy="sorted"`` range-partitions the readings instead of slicing
+    them by time, for a vehicle that floods a single slice.
+    """
+    return _tracks(readings_table(spark, folder), slice_seconds, strategy)
 
 
 def fix_publish(
@@ -62,6 +77,7 @@ def fix_publish_track(
     now: dt.datetime | None = None,
     broker: Broker | str | None = None,
     slice_seconds: int = tracks.DEFAULT_SLICE_SECONDS,
+    strategy: str = "slices",
 ) -> DataFrame:
     """Publish readings with positions replaced by their dead-reckoned track.
 
@@ -70,7 +86,7 @@ def fix_publish_track(
     """
     target = resolve_broker(spark, broker)
     readings = rd.stamp_times(readings_table(spark, folder), now_literal(now))
-    track = tracks.rebuild_tracks(readings, slice_seconds, keep=("speed", "heading"))
+    track = _tracks(readings, slice_seconds, strategy, keep=("speed", "heading"))
     placed = track.select(
         "vehicle",
         F.col("track_latitude").alias("latitude"),

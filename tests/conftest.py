@@ -1,4 +1,5 @@
 import os
+import shutil
 import tempfile
 
 import pytest
@@ -19,6 +20,10 @@ def spark():
     session.sparkContext.setLogLevel("ERROR")
     if not session.sparkContext.getCheckpointDir():
         session.sparkContext.setCheckpointDir(checkpoints)
+    # Ship the package to the Python workers, as --py-files does on a cluster.
+    package = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
+    archive = shutil.make_archive(os.path.join(tempfile.mkdtemp(prefix="cairn-pkg-"), "cairn"), "zip", package, "cairn")
+    session.sparkContext.addPyFile(archive)
     yield session
     session.stop()
 

@@ -151,3 +151,36 @@ def test_track_matches_recursive_sql(spark, data_dir):
         folder = f"{data_dir}/{sf}"
         con = duck(folder, ["readings"])
         assert_same_rows(spark_rows(plans.reading_track(spark, folder)), duck_rows(con, sql.READING_TRACK_SQL))
+
+
+@pytest.mark.parametrize("partitions", [1, 3, 8])
+def test_sorted_track_matches_loop_on_odd_rows(spark, partitions):
+    df = readings(spark, ODD_READINGS)
+    got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in tracks.rebuild_tracks_sorted(df, partitions=partitions).collect()}
+    want = loop_track([r.asDict() for r in df.collect()])
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-12)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_sorted_track_matches_loop_on_table(spark, data_dir, sf):
+    df = plans.readings_table(spark, f"{data_dir}/{sf}")
+    got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in plans.reading_track(spark, f"{data_dir}/{sf}", strategy="sorted").collect()}
+    want = loop_track([r.asDict() for r in df.collect()])
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_sorted_track_spreads_one_vehicle_at_one_instant(spark):
+    # Readings made up for the test: one id reporting 2,000 readings at the
+    # same instant (ordered only by reading_id), then moving on.
+    rows = [(i, "hot", 10.0, 20.0, 36.0 + (i % 5), float(i % 360), T0) for i in range(2000)]
+    rows += [(5000 + i, "hot", 0.0, 0.0, 50.0, 90.0, T0 + dt.timedelta(seconds=1 + i)) for i in range(20)]
+    df = readings(spark, rows)
+    want = loop_track([r.asDict() for r in df.collect()])
+    got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in tracks.rebuild_tracks_sorted(df, partitions=16).collect()}
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
