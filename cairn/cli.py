@@ -1,6 +1,6 @@
 """Run a job from the command line.
 
-    spark-submit --py-files cairn.zip -m cairn.cli JOB FOLDER [--output PATH] [--show N]
+    spark-submit --py-files cairn.zip cairn/cli.py JOB FOLDER [--output PATH] [--show N]
 
 ``FOLDER`` holds the job's input tables (for the ``exports_*`` jobs, the
 catalogue CSV exports).  With ``--output`` the result is
