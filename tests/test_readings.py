@@ -184,3 +184,25 @@ def test_sorted_track_spreads_one_vehicle_at_one_instant(spark):
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
+
+
+def test_sorted_walks_carry_state_across_arrow_batches(spark, small):
+    from cairn.operators.tracks import travelled_distance, travelled_distance_sorted
+    from cairn.plans.fixes import fix_decode
+
+    df = plans.readings_table(spark, small)
+    fixes = fix_decode(spark, small)
+    spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
+    try:
+        got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in tracks.rebuild_tracks_sorted(df, partitions=5).collect()}
+        ranged = {r.vehicle: (r.fixes, r.distance_m) for r in travelled_distance_sorted(fixes, 5).collect()}
+    finally:
+        spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
+    want = loop_track([r.asDict() for r in df.collect()])
+    assert got.keys() == want.keys()
+    for k in want:
+        assert got[k] == pytest.approx(want[k], abs=1e-9)
+    sliced = {r.vehicle: (r.fixes, r.distance_m) for r in travelled_distance(fixes).collect()}
+    assert ranged.keys() == sliced.keys()
+    for k in sliced:
+        assert ranged[k][0] == sliced[k][0] and ranged[k][1] == pytest.approx(sliced[k][1], rel=1e-9)
