@@ -36,6 +36,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "anchor_fix_counts": fixes.anchor_fix_counts,
     "nearby_window_stats": fixes.nearby_window_stats,
     "vehicle_distance": fixes.vehicle_distance,
+    "fix_visits": fixes.fix_visits,
     "reading_project": readings.reading_project,
     "reading_track": readings.reading_track,
     "fix_publish": readings.fix_publish,

@@ -452,3 +452,24 @@ def rebuild_tracks_sorted(
     return walked.select(
         "reading_id", "vehicle", "timestamp", "track_latitude", "track_longitude", *[c for c in keep]
     )
+
+
+def sequence_rank(
+    rows: DataFrame, order: list[str], slice_seconds: int = DEFAULT_SLICE_SECONDS, name: str = "rank"
+) -> DataFrame:
+    """Each row's 0-based position in its vehicle's ordered series.
+
+    ``order`` starts with the time column (non-null).  Ranks are counted per
+    (vehicle, time slice) and offset by the row counts of the vehicle's
+    earlier slices, so no task holds a whole vehicle.  Adds ``name`` and
+    keeps the ``_slice`` column.
+    """
+    key = ["vehicle", "_slice"]
+    sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds))
+    w = Window.partitionBy(*key).orderBy(*order)
+    local = sliced.withColumn("_local", F.row_number().over(w) - 1)
+    counts = local.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    wv = Window.partitionBy("vehicle").orderBy("_slice").rowsBetween(*_BEFORE)
+    offsets = counts.select(*key, F.coalesce(F.sum("_n").over(wv), F.lit(0)).alias("_offset"))
+    ranked = local.join(offsets, key)
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_local", "_offset")

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.operators import fixes as fx
 from cairn.operators import proximity as px
-from cairn.operators import tracks
+from cairn.operators import tracks, visits
 from cairn.schemas import ANCHOR_SCHEMA, bind_schema
 from cairn.sources.tables import read_table, spread, table_path
 from cairn.sources.topics import read_topic_log
@@ -85,6 +85,16 @@ def nearby_window_stats(
     return fx.window_speed_stats(fix_nearby(spark, folder, radius_m), size)
 
 
+def fix_visits(
+    spark: SparkSession,
+    folder: str,
+    radius_m: float = px.DEFAULT_RADIUS_M,
+    slice_seconds: int = tracks.DEFAULT_SLICE_SECONDS,
+) -> DataFrame:
+    """Each visit of a vehicle to a base point, with its dwell time."""
+    return visits.anchor_visits(fix_decode(spark, folder), anchor_index(spark, folder, radius_m), slice_seconds)
+
+
 def vehicle_distance(
     spark: SparkSession,
     folder: str,

@@ -242,3 +242,21 @@ WITH RECURSIVE r AS (
 )
 SELECT reading_id, vehicle, ts AS "timestamp", tlat AS track_latitude, tlon AS track_longitude FROM t
 """
+
+# Runs of a vehicle's consecutive fixes within 10 m of one base point.
+FIX_VISITS_SQL = f"""
+WITH d AS ({DECODED_FIXES_SQL}), r AS (
+  SELECT vehicle, "timestamp", latitude, longitude,
+         row_number() OVER (PARTITION BY vehicle ORDER BY "timestamp", "partition", "offset") AS pos
+  FROM d
+  WHERE vehicle IS NOT NULL AND "timestamp" IS NOT NULL AND latitude IS NOT NULL AND longitude IS NOT NULL
+), p AS (
+  SELECT d.vehicle, a.anchor_id, d.pos, d."timestamp"
+  FROM r d JOIN base_points a ON {FIX_ANCHOR_DISTANCE} <= 10.0
+), i AS (
+  SELECT *, pos - row_number() OVER (PARTITION BY vehicle, anchor_id ORDER BY pos) AS island FROM p
+)
+SELECT vehicle, anchor_id, min("timestamp") AS start, max("timestamp") AS "end", count(*) AS fixes,
+       (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000.0 AS dwell_s
+FROM i GROUP BY vehicle, anchor_id, island
+"""

@@ -152,3 +152,55 @@ def test_sorted_distance_splits_one_vehicle_at_one_instant(spark):
     spread = df.where("vehicle = 'hot'").repartitionByRange(32, "vehicle", "timestamp", "partition", "offset")
     sizes = spread.groupBy(F.spark_partition_id()).count().collect()
     assert len(sizes) > 8 and max(r["count"] for r in sizes) < 3000 / 4
+
+
+def loop_visits(fix_rows, anchor_rows, radius=10.0):
+    """Every run of a vehicle's consecutive fixes near one base point, by brute force."""
+    import numpy as np
+
+    series = {}
+    for r in fix_rows:
+        if None not in (r.vehicle, r.timestamp, r.latitude, r.longitude):
+            series.setdefault(r.vehicle, []).append(r)
+    a_id = np.array([a.anchor_id for a in anchor_rows])
+    a_lat = np.radians(np.array([a.latitude for a in anchor_rows]))
+    a_lon = np.array([a.longitude for a in anchor_rows])
+    out = []
+    for vehicle, rows in series.items():
+        rows.sort(key=lambda r: (r.timestamp, r.partition, r.offset))
+        lat = np.array([r.latitude for r in rows])[:, None]
+        lon = np.array([r.longitude for r in rows])[:, None]
+        h = np.sin((a_lat - np.radians(lat)) / 2) ** 2 + np.cos(np.radians(lat)) * np.cos(a_lat) * np.sin(
+            np.radians(a_lon - lon) / 2
+        ) ** 2
+        near = 2 * 6371000.0 * np.arctan2(np.sqrt(h), np.sqrt(np.maximum(0.0, 1 - h))) <= radius
+        for j in np.flatnonzero(near.any(axis=0)):
+            col = near[:, j]
+            i = 0
+            while i < len(rows):
+                if col[i]:
+                    k = i
+                    while k + 1 < len(rows) and col[k + 1]:
+                        k += 1
+                    out.append((vehicle, int(a_id[j]), rows[i].timestamp, rows[k].timestamp, k - i + 1))
+                    i = k + 1
+                else:
+                    i += 1
+    return sorted(out, key=str)
+
+
+@pytest.mark.parametrize("sf, slice_seconds", [("sf0.01", 60), ("sf0.01", 5), ("odd", 60), ("odd", 86400)])
+def test_visits_match_brute_force(spark, data_dir, sf, slice_seconds):
+    folder = f"{data_dir}/{sf}"
+    got = sorted(
+        ((r.vehicle, r.anchor_id, r.start, r.end, r.fixes) for r in plans.fix_visits(spark, folder, slice_seconds=slice_seconds).collect()),
+        key=str,
+    )
+    want = loop_visits(plans.fix_decode(spark, folder).collect(), plans.base_points(spark, folder).collect())
+    assert len(got) == len(want)
+    assert got == want
+
+
+def test_visits_match_sql(spark, small):
+    con = duck(small, ["fix_messages", "base_points"])
+    assert_same_rows(spark_rows(plans.fix_visits(spark, small)), duck_rows(con, sql.FIX_VISITS_SQL))

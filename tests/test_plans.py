@@ -66,3 +66,9 @@ def test_track_shuffles_readings_once(spark, small):
 def test_filters_do_not_parse_payloads_twice(spark, small):
     for job in (fixes.fix_window_stats, fixes.vehicle_distance, fixes.fix_nearby):
         assert physical(job(spark, small)).count("from_json(") == 1
+
+
+def test_visits_never_window_a_whole_vehicle(spark, small):
+    plan = physical(fixes.fix_visits(spark, small))
+    assert "EvalPython" not in plan and "NestedLoopJoin" not in plan
+    assert "hashpartitioning(vehicle" in plan and "_slice" in plan
