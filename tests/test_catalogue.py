@@ -13,6 +13,7 @@ def huts(spark, rows):
     return spark.createDataFrame(full, HUT_SCHEMA)
 
 
+# Catalogue rows made up for the test, one dirty value per row.
 DIRTY = [
     ("T", "A", "n1", "Colorado"),
     ("T", "A", "n1", "Colorado"),  # an identical duplicate counts twice

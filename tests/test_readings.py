@@ -45,6 +45,8 @@ def readings(spark, rows):
     return spark.createDataFrame(rows, READING_SCHEMA)
 
 
+# Readings made up for the test, with equal times, null motion, a missing time,
+# unwrapped headings and a vehicle id that differs only by a space.
 ODD_READINGS = [
     (1, "v", 10.0, 20.0, 50.0, 90.0, T0),
     (2, "v", 99.0, 99.0, 40.0, -30.0, T0 + dt.timedelta(seconds=5)),
