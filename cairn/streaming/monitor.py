@@ -60,13 +60,15 @@ def start_monitor(
     delay: str = "5 seconds",
     trigger: dict | None = None,
     partitions: int | None = None,
+    state_store: str | None = None,
 ) -> MonitorRun:
     """Start the three branches over a stream of fix topic records.
 
     Outputs and checkpoints live under ``folder`` (``<folder>/<branch>`` and
     ``<folder>/checkpoints/<branch>``); starting again with the same folder
     resumes every branch where it stopped.  ``partitions`` sets the window
-    branch's state partitions on its first start (default: total cores).
+    branch's state partitions on its first start (default: total cores) and
+    ``state_store`` its state store provider (see ``sinks.ROCKSDB_STATE_STORE``).
     """
     decoded = fx.decode_fixes(records)
     branches = {
@@ -76,7 +78,7 @@ def start_monitor(
     }
     run = MonitorRun(queries={})
     try:
-        with state_partitions(records.sparkSession, partitions):
+        with state_partitions(records.sparkSession, partitions, state_store):
             for name, df in branches.items():
                 out = f"{folder}/{name}"
                 run.outputs[name] = out

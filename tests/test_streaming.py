@@ -220,3 +220,27 @@ def test_state_partitions_restore_the_session(spark):
     with state_partitions(spark, 3) as n:
         assert n == 3 and spark.conf.get("spark.sql.shuffle.partitions") == "3"
     assert spark.conf.get("spark.sql.shuffle.partitions") == before
+
+
+def test_monitor_on_rocksdb_state(spark, scratch):
+    from cairn.operators import proximity as px
+    from cairn.schemas import ANCHOR_SCHEMA
+    from cairn.streaming.sinks import ROCKSDB_STATE_STORE
+
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    for i, batch in enumerate(SEQUENCE):
+        write_topic_file(topic, f"part-{i:03d}.parquet", batch, i)
+    anchors = px.AnchorIndex(spark.createDataFrame([(1, 0.0, 0.0)], ANCHOR_SCHEMA))
+    out = os.path.join(scratch, "monitor")
+    provider = "spark.sql.streaming.stateStore.providerClass"
+    before = spark.conf.get(provider, None)
+    run = monitor.start_monitor(
+        stream_topic_log(spark, topic, maxFilesPerTrigger=1), anchors, out,
+        trigger=AVAILABLE_NOW, partitions=2, state_store=ROCKSDB_STATE_STORE,
+    )
+    assert spark.conf.get(provider, None) == before
+    run.wait()
+    got = sorted((r.window.start, r.vehicle, r["count"], r.avg_speed) for r in spark.read.parquet(f"{out}/windowAgg").collect())
+    s0, s30 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 30)
+    assert got == [(s0, "a", 5, 40.0), (s30, "a", 2, 60.0), (s30, "b", 2, 40.0)]
