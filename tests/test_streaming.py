@@ -67,6 +67,9 @@ def test_watermark_sequence(spark, scratch):
     )
     s0, s30 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 30)
     assert got == [(s0, "a", 5, 40.0), (s30, "a", 2, 60.0), (s30, "b", 2, 40.0)]
+    with open(os.path.join(out, "checkpoints", monitor.WINDOWS, "offsets", "0")) as log:
+        recorded = log.read()
+    assert "RocksDBStateStoreProvider" in recorded and '"spark.sql.shuffle.partitions":"2"' in recorded
     assert sum(b["dropped"] for b in late_rows_per_batch(q)) == 1
 
 
