@@ -22,6 +22,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "hut_report_table": catalogue.hut_report_table,
     "enabled_by_state": catalogue.enabled_by_state,
     "hut_enabled": catalogue.hut_enabled,
+    "hut_state_variants": catalogue.hut_state_variants,
     "hut_publish_table": catalogue.hut_publish_table,
     "exports_report": exports.exports_report,
     "exports_publish": exports.exports_publish,

@@ -7,6 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from cairn.operators import catalogue as ops
+from cairn.operators import states
 from cairn.schemas import HUT_SCHEMA, bind_schema
 from cairn.sources.tables import read_table
 from cairn.sources.topics import Broker, publish, resolve_broker
@@ -41,6 +42,11 @@ def hut_enabled(spark: SparkSession, folder: str) -> DataFrame:
     return ops.filter_enabled(huts_table(spark, folder))
 
 
+def hut_state_variants(spark: SparkSession, folder: str) -> DataFrame:
+    """State values the exact match rejects, their row counts and likely states."""
+    return states.state_variants(huts_table(spark, folder))
+
+
 def hut_publish_table(
     spark: SparkSession,
     folder: str,

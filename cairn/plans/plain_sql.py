@@ -260,3 +260,22 @@ SELECT vehicle, anchor_id, min("timestamp") AS start, max("timestamp") AS "end",
        (epoch_us(max("timestamp")) - epoch_us(min("timestamp"))) / 1000000.0 AS dwell_s
 FROM i GROUP BY vehicle, anchor_id, island
 """
+
+
+def _state_values() -> str:
+    from cairn.operators.states import US_STATES
+
+    pairs = [(n.lower(), n) for n, _ in US_STATES] + [(c.lower(), n) for n, c in US_STATES]
+    return ", ".join(f"('{folded}', '{name}')" for folded, name in pairs)
+
+
+# State values that are not exactly a US state name, with the state each most
+# likely means after trimming, collapsing spaces, folding case and accents.
+HUT_STATE_VARIANTS_SQL = f"""
+WITH names(folded, likely_state) AS (VALUES {_state_values()}),
+counts AS (SELECT state, count(*) AS rows FROM huts GROUP BY state)
+SELECT c.state, c.rows, n.likely_state
+FROM counts c
+LEFT JOIN names n ON n.folded = lower(strip_accents(regexp_replace(trim(c.state), '\\s+', ' ', 'g')))
+WHERE c.state IS NULL OR c.state NOT IN (SELECT likely_state FROM names)
+"""

@@ -94,3 +94,52 @@ def test_publish_table_writes_topic(spark, data_dir, scratch):
     expected = duck_rows(con, sql.HUT_PUBLISH_TABLE_SQL)
     assert_same_rows(spark_rows(written), expected)
     assert_same_rows(spark_rows(on_topic), expected)
+
+
+def test_state_variants_fold_and_match(spark):
+    from cairn.operators.states import state_variants
+
+    # Catalogue states made up for the test: clean, dirty and unknown values.
+    states = ["Colorado", "colorado", " Montana", "NEW MEXICO", "New  Mexico", "CO", "Oregón", "Atlantis", None, "Colorado"]
+    rows = {(r.state, r.rows, r.likely_state) for r in state_variants(huts(spark, [("T", "A", "n", s) for s in states])).collect()}
+    assert rows == {
+        ("colorado", 1, "Colorado"),
+        (" Montana", 1, "Montana"),
+        ("NEW MEXICO", 1, "New Mexico"),
+        ("New  Mexico", 1, "New Mexico"),
+        ("CO", 1, "Colorado"),
+        ("Oregón", 1, "Oregon"),
+        ("Atlantis", 1, None),
+        (None, 1, None),
+    }
+
+
+def test_state_variants_on_tables(spark, data_dir):
+    import unicodedata
+
+    from cairn.operators.states import US_STATES
+
+    names = {n for n, _ in US_STATES}
+    lookup = {n.lower(): n for n, _ in US_STATES} | {c.lower(): n for n, c in US_STATES}
+
+    def likely(v):
+        if v is None:
+            return None
+        plain = "".join(c for c in unicodedata.normalize("NFD", " ".join(v.split())) if not unicodedata.combining(c))
+        return lookup.get(plain.lower())
+
+    for sf in ("sf0.01", "odd"):
+        table = plans.huts_table(spark, f"{data_dir}/{sf}")
+        counts = {}
+        for r in table.select("state").collect():
+            counts[r.state] = counts.get(r.state, 0) + 1
+        want = {(s, n, likely(s)) for s, n in counts.items() if s not in names}
+        got = {(r.state, r.rows, r.likely_state) for r in plans.hut_state_variants(spark, f"{data_dir}/{sf}").collect()}
+        assert got == want
+
+
+def test_state_variants_match_sql(spark, data_dir):
+    for sf in ("sf0.01", "odd"):
+        folder = f"{data_dir}/{sf}"
+        con = duck(folder, ["huts"])
+        assert_same_rows(spark_rows(plans.hut_state_variants(spark, folder)), duck_rows(con, sql.HUT_STATE_VARIANTS_SQL))
