@@ -468,6 +468,8 @@ def sequence_rank(
     sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds))
     w = Window.partitionBy(*key).orderBy(*order)
     local = sliced.withColumn("_local", F.row_number().over(w) - 1)
+    # Spark computes these counts straight from the input, combined map-side:
+    # only one partial count per (vehicle, slice) and task is shuffled.
     counts = local.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
     wv = Window.partitionBy("vehicle").orderBy("_slice").rowsBetween(*_BEFORE)
     offsets = counts.select(*key, F.coalesce(F.sum("_n").over(wv), F.lit(0)).alias("_offset"))
