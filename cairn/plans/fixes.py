@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from cairn.operators import fixes as fx
 from cairn.operators import proximity as px
-from cairn.operators import tracks, visits
+from cairn.operators import sorted_tracks, tracks, visits
 from cairn.schemas import ANCHOR_SCHEMA, bind_schema
 from cairn.sources.tables import read_table, spread, table_path
 from cairn.sources.topics import read_topic_log
@@ -109,7 +109,7 @@ def vehicle_distance(
     """
     fixes = fix_decode(spark, folder)
     if strategy == "sorted":
-        return tracks.travelled_distance_sorted(fixes)
+        return sorted_tracks.travelled_distance_sorted(fixes)
     if strategy != "slices":
         raise ValueError(f"unknown strategy {strategy!r}")
     return tracks.travelled_distance(fixes, slice_seconds)

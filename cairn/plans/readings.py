@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.operators import readings as rd
-from cairn.operators import tracks
+from cairn.operators import sorted_tracks, tracks
 from cairn.schemas import READING_SCHEMA, bind_schema
 from cairn.sources.tables import read_table
 from cairn.sources.topics import Broker, publish, resolve_broker
@@ -36,7 +36,7 @@ def reading_project(spark: SparkSession, folder: str, dt_seconds: float = 1.0) -
 
 def _tracks(readings: DataFrame, slice_seconds: int, strategy: str, keep: tuple[str, ...] = ()) -> DataFrame:
     if strategy == "sorted":
-        return tracks.rebuild_tracks_sorted(readings, keep=keep)
+        return sorted_tracks.rebuild_tracks_sorted(readings, keep=keep)
     if strategy != "slices":
         raise ValueError(f"unknown strategy {strategy!r}")
     return tracks.rebuild_tracks(readings, slice_seconds, keep=keep)

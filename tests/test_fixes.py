@@ -132,7 +132,7 @@ def test_sorted_distance_matches_sql(spark, data_dir, sf):
 
 
 def test_sorted_distance_splits_one_vehicle_at_one_instant(spark):
-    from cairn.operators import tracks
+    from cairn.operators import sorted_tracks, tracks
 
     # One vehicle, every fix at the same instant: only the record order
     # (partition, offset) separates them, so no time slice could split it.
@@ -144,7 +144,7 @@ def test_sorted_distance_splits_one_vehicle_at_one_instant(spark):
     )
     sliced = {r.vehicle: (r.fixes, r.distance_m) for r in tracks.travelled_distance(df).collect()}
     for parts in (1, 7, 32):
-        ranged = {r.vehicle: (r.fixes, r.distance_m) for r in tracks.travelled_distance_sorted(df, parts).collect()}
+        ranged = {r.vehicle: (r.fixes, r.distance_m) for r in sorted_tracks.travelled_distance_sorted(df, parts).collect()}
         assert ranged.keys() == sliced.keys()
         for k in sliced:
             assert ranged[k][0] == sliced[k][0]

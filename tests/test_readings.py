@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from cairn.functions.codecs import decode_fix_json
 from cairn.operators import readings as rd
-from cairn.operators import tracks
+from cairn.operators import sorted_tracks, tracks
 from cairn.plans import readings as plans
 from cairn.plans import plain_sql as sql
 from cairn.schemas import READING_SCHEMA
@@ -158,7 +158,7 @@ def test_track_matches_recursive_sql(spark, data_dir):
 @pytest.mark.parametrize("partitions", [1, 3, 8])
 def test_sorted_track_matches_loop_on_odd_rows(spark, partitions):
     df = readings(spark, ODD_READINGS)
-    got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in tracks.rebuild_tracks_sorted(df, partitions=partitions).collect()}
+    got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in sorted_tracks.rebuild_tracks_sorted(df, partitions=partitions).collect()}
     want = loop_track([r.asDict() for r in df.collect()])
     assert got.keys() == want.keys()
     for k in want:
@@ -182,21 +182,22 @@ def test_sorted_track_spreads_one_vehicle_at_one_instant(spark):
     rows += [(5000 + i, "hot", 0.0, 0.0, 50.0, 90.0, T0 + dt.timedelta(seconds=1 + i)) for i in range(20)]
     df = readings(spark, rows)
     want = loop_track([r.asDict() for r in df.collect()])
-    got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in tracks.rebuild_tracks_sorted(df, partitions=16).collect()}
+    got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in sorted_tracks.rebuild_tracks_sorted(df, partitions=16).collect()}
     assert got.keys() == want.keys()
     for k in want:
         assert got[k] == pytest.approx(want[k], abs=1e-9)
 
 
 def test_sorted_walks_carry_state_across_arrow_batches(spark, small):
-    from cairn.operators.tracks import travelled_distance, travelled_distance_sorted
+    from cairn.operators.sorted_tracks import travelled_distance_sorted
+    from cairn.operators.tracks import travelled_distance
     from cairn.plans.fixes import fix_decode
 
     df = plans.readings_table(spark, small)
     fixes = fix_decode(spark, small)
     spark.conf.set("spark.sql.execution.arrow.maxRecordsPerBatch", "7")
     try:
-        got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in tracks.rebuild_tracks_sorted(df, partitions=5).collect()}
+        got = {r.reading_id: (r.track_latitude, r.track_longitude) for r in sorted_tracks.rebuild_tracks_sorted(df, partitions=5).collect()}
         ranged = {r.vehicle: (r.fixes, r.distance_m) for r in travelled_distance_sorted(fixes, 5).collect()}
     finally:
         spark.conf.unset("spark.sql.execution.arrow.maxRecordsPerBatch")
