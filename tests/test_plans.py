@@ -72,3 +72,14 @@ def test_visits_never_window_a_whole_vehicle(spark, small):
     plan = physical(fixes.fix_visits(spark, small))
     assert "EvalPython" not in plan and "NestedLoopJoin" not in plan
     assert "hashpartitioning(vehicle" in plan and "_slice" in plan
+
+
+def test_spread_only_touches_under_split_inputs(spark):
+    from cairn.sources.tables import spread
+
+    cores = spark.sparkContext.defaultParallelism
+    narrow = spark.range(0, 1000, numPartitions=1)
+    wide = spark.range(0, 1000, numPartitions=cores)
+    assert spread(narrow).rdd.getNumPartitions() == cores
+    assert spread(narrow).count() == 1000
+    assert spread(wide) is wide
