@@ -49,10 +49,11 @@ def state_variants(huts: DataFrame) -> DataFrame:
     first, combined map-side, so only one row per distinct value is matched
     against the 100-entry name and code table, which is broadcast.
     """
-    spark = huts.sparkSession
-    names = spark.createDataFrame(
-        [(n.lower(), n) for n, _ in US_STATES] + [(c.lower(), n) for n, c in US_STATES],
-        "folded string, likely_state string",
+    pairs = [(n.lower(), n) for n, _ in US_STATES] + [(c.lower(), n) for n, c in US_STATES]
+    names = huts.sparkSession.range(1).select(
+        F.inline(
+            F.array(*[F.struct(F.lit(f).alias("folded"), F.lit(n).alias("likely_state")) for f, n in pairs])
+        )
     )
     counts = huts.groupBy("state").agg(F.count(F.lit(1)).alias("rows"))
     exact = F.col("state").isin([n for n, _ in US_STATES])
