@@ -205,12 +205,15 @@ def sequence_rank(
     keeps the ``_slice`` column.
     """
     key = ["vehicle", "_slice"]
-    sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds))
+    sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds)).where(F.col("_slice").isNotNull())
     w = Window.partitionBy(*key).orderBy(*order)
     local = sliced.withColumn("_local", F.row_number().over(w) - 1)
-    # Spark computes these counts straight from the input, combined map-side:
-    # only one partial count per (vehicle, slice) and task is shuffled.
-    counts = local.groupBy(*key).agg(F.count(F.lit(1)).alias("_n"))
+    # The slice's row count is its last row number plus one.  Taking it from
+    # the windowed rows, through a struct that carries every column, keeps
+    # this branch's input identical to the main branch's, so Spark reuses
+    # the one shuffle instead of reading and parsing the input again.
+    last = F.max(F.struct("_local", *[c for c in sliced.columns if c not in key]))
+    counts = local.groupBy(*key).agg((last["_local"] + 1).alias("_n"))
     wv = Window.partitionBy("vehicle").orderBy("_slice").rowsBetween(*_BEFORE)
     offsets = counts.select(*key, F.coalesce(F.sum("_n").over(wv), F.lit(0)).alias("_offset"))
     ranked = local.join(offsets, key)

@@ -74,6 +74,15 @@ def test_visits_never_window_a_whole_vehicle(spark, small):
     assert "hashpartitioning(vehicle" in plan and "_slice" in plan
 
 
+def test_visits_parse_payloads_once(spark, small):
+    spark.conf.set("spark.sql.adaptive.enabled", "false")
+    try:
+        plan = physical(fixes.fix_visits(spark, small))
+    finally:
+        spark.conf.set("spark.sql.adaptive.enabled", "true")
+    assert plan.count("from_json(") == 1 and "ReusedExchange" in plan
+
+
 def test_spread_only_touches_under_split_inputs(spark):
     from cairn.sources.tables import spread
 
