@@ -134,7 +134,10 @@ def test_late_report_finds_the_dropped_fix(spark, scratch):
     os.makedirs(topic)
     for i, batch in enumerate(SEQUENCE):
         write_topic_file(topic, f"part-{i:03d}.parquet", batch, i)
+    keys = ("spark.sql.shuffle.partitions", "spark.sql.streaming.numRecentProgressUpdates")
+    before = {k: spark.conf.get(k, None) for k in keys}
     dropped, batches = late_fix_report(spark, topic, os.path.join(scratch, "late"))
+    assert {k: spark.conf.get(k, None) for k in keys} == before
     rows = dropped.collect()
     assert [(r.batch_id, r.vehicle, r.speed) for r in rows] == [(4, "a", 90.0)]
     assert rows[0].late_watermark == dt.datetime(2024, 1, 1, 0, 0, 30)
