@@ -279,3 +279,17 @@ FROM counts c
 LEFT JOIN names n ON n.folded = lower(strip_accents(regexp_replace(trim(c.state), '\\s+', ' ', 'g')))
 WHERE c.state IS NULL OR c.state NOT IN (SELECT likely_state FROM names)
 """
+
+# The six fields of each published fix: missing times stamped with {now}
+# (a placeholder filled by the caller), heading wrapped into [0, 360) before
+# rounding, coordinates to 6 places and motion to 2, half away from zero on
+# each value's shortest decimal spelling.
+PUBLISHED_FIX_FIELDS_SQL = """
+SELECT vehicle,
+       CAST(round(CAST(CAST(latitude AS VARCHAR) AS DECIMAL(38, 18)), 6) AS DOUBLE) AS latitude,
+       CAST(round(CAST(CAST(longitude AS VARCHAR) AS DECIMAL(38, 18)), 6) AS DOUBLE) AS longitude,
+       CAST(round(CAST(CAST(speed AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS speed,
+       CAST(round(CAST(CAST(heading - 360.0 * floor(heading / 360.0) AS VARCHAR) AS DECIMAL(38, 18)), 2) AS DOUBLE) AS heading,
+       strftime(COALESCE(timezone('UTC', "timestamp"), TIMESTAMP '{now}'), '%Y-%m-%dT%H:%M:%S.%g+00:00') AS "timestamp"
+FROM readings
+"""

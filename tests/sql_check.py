@@ -35,9 +35,9 @@ def _norm(v):
 
 def _coarse(v):
     if isinstance(v, float):
-        return f"{v:.3f}"
+        return (False, f"{v:.3f}")
     if isinstance(v, tuple):
-        return tuple(_coarse(x) for x in v)
+        return (False, tuple(_coarse(x) for x in v))
     return (v is None, str(v))
 
 

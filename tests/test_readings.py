@@ -12,7 +12,7 @@ from cairn.plans import readings as plans
 from cairn.plans import plain_sql as sql
 from cairn.schemas import READING_SCHEMA
 from cairn.sources.topics import Broker, key_value_text, read_topic
-from tests.sql_check import assert_same_rows, duck, duck_rows, spark_rows
+from tests.sql_check import assert_same_rows, duck, duck_rows, normalized, spark_rows
 
 UTC = dt.timezone.utc
 T0 = dt.datetime(2026, 3, 2, tzinfo=UTC)
@@ -209,3 +209,18 @@ def test_sorted_walks_carry_state_across_arrow_batches(spark, small):
     assert ranged.keys() == sliced.keys()
     for k in sliced:
         assert ranged[k][0] == sliced[k][0] and ranged[k][1] == pytest.approx(sliced[k][1], rel=1e-9)
+
+
+@pytest.mark.parametrize("sf", ["sf0.01", "odd"])
+def test_published_values_match_sql(spark, data_dir, sf, scratch):
+    folder = f"{data_dir}/{sf}"
+    now = dt.datetime(2026, 3, 9, 12, 0, 0, 250000, tzinfo=UTC)
+    messages = plans.fix_publish(spark, folder, now=now, broker=Broker.parse(scratch))
+    got = []
+    for m in messages.collect():
+        v = json.loads(m.value)
+        assert list(v) == ["vehicle", "latitude", "longitude", "speed", "heading", "timestamp"]
+        got.append(tuple(v.values()))
+    con = duck(folder, ["readings"])
+    want = con.execute(sql.PUBLISHED_FIX_FIELDS_SQL.format(now="2026-03-09 12:00:00.250")).fetchall()
+    assert_same_rows(normalized(got), normalized(want))
