@@ -19,11 +19,13 @@ WORD = re.compile(r"\w+")
 
 def uniforms(terms: np.ndarray, count: int) -> np.ndarray:
     """``count`` uniform numbers in (0, 1) for each 64-bit term hash, always the same ones."""
-    salts = np.random.default_rng(count).integers(0, 2**63, count, dtype=np.uint64)
+    # Each 64-bit mix gives two numbers of 24 bits.
+    salts = np.random.default_rng(count).integers(0, 2**63, (count + 1) // 2, dtype=np.uint64)
     mixed = terms[:, None] ^ salts
     for shift, factor in ((30, 0xBF58476D1CE4E5B9), (27, 0x94D049BB133111EB)):
         mixed = (mixed ^ (mixed >> np.uint64(shift))) * np.uint64(factor)
-    return ((mixed ^ (mixed >> np.uint64(31))) >> np.uint64(40)).astype(np.float32) / np.float32(2**24) + np.float32(2**-26)
+    halves = (mixed ^ (mixed >> np.uint64(31))).view(np.uint32)[:, :count]
+    return (halves >> np.uint32(8)).astype(np.float32) * np.float32(2**-24) + np.float32(2**-26)
 
 
 def fingerprints(texts: list[str], samples: int = SAMPLES) -> np.ndarray:

@@ -18,7 +18,7 @@ LONGEST_GRAM = 4
 SAMPLE_PER_LANGUAGE = 500
 SMOOTHING = 0.5
 UNKNOWN = "und"
-# Words whose scores a task remembers before it starts afresh.
+# Each task keeps the scores of the first so many words it meets, which include all frequent ones.
 REMEMBERED_WORDS = 200_000
 
 
@@ -73,10 +73,9 @@ class Scorer(dict):
         self.model = model
 
     def __missing__(self, word: str) -> np.ndarray:
-        if len(self) >= REMEMBERED_WORDS:
-            self.clear()
         score = self.model.word_score(word)
-        self[word] = score
+        if len(self) < REMEMBERED_WORDS:
+            self[word] = score
         return score
 
     def predict(self, text: str | None) -> tuple[str, float]:

@@ -14,11 +14,13 @@ from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from cairn.llm.positions import with_positions
+from cairn.llm.staging import staged
 
 TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 2
-REMEMBERED_WORDS = 200_000
+# Each task keeps the ids of the first so many words it meets, which include all frequent ones.
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
 
 
@@ -26,7 +28,7 @@ class Encoder(dict):
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
     The vocabulary never joins characters across a space or line break, so a
-    text is encoded word by word and each frequent word once a task.
+    text is encoded word by word and each frequent word only once a task.
     """
 
     def __init__(self, path: str):
@@ -35,9 +37,7 @@ class Encoder(dict):
 
     def __missing__(self, word: str) -> bytes:
         ids = np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, dtype="<u4").tobytes()
-        if len(word) <= LONGEST_REMEMBERED:
-            if len(self) >= REMEMBERED_WORDS:
-                self.clear()
+        if len(word) <= LONGEST_REMEMBERED and len(self) < REMEMBERED_WORDS:
             self[word] = ids
         return ids
 
@@ -118,7 +118,8 @@ def assign_sequences(pieces: DataFrame, order: list[str], length: str = "length"
     ``capacity`` numbers.  The patterns found there are matched to the pieces
     by their rank among those of equal length.
     """
-    ranked = with_positions(pieces, length, order)
+    # Written first, because ranking reads its input twice and tokenising is dear.
+    ranked = with_positions(staged(pieces, "pieces"), length, order)
     histogram = {r[length]: r["count"] for r in ranked.groupBy(length).count().collect()}
     placed = sorted(pack_histogram(histogram, capacity))
     shared = pieces.sparkSession.sparkContext.broadcast(np.array(placed or [(0, 0, 0, 0, 0)], dtype=np.int64))
