@@ -5,6 +5,7 @@ from __future__ import annotations
 import re
 from collections import Counter
 from collections.abc import Iterator
+from itertools import repeat
 
 import numpy as np
 import pandas as pd
@@ -43,7 +44,10 @@ class LanguageModel:
     def __init__(self, counts: dict[tuple[int, str], dict[str, int]]):
         self.languages = sorted({language for by in counts.values() for language in by})
         column = {language: i for i, language in enumerate(self.languages)}
-        self.terms = {key: i for i, key in enumerate(counts)}
+        # Row numbers of the words (0) and of the n-grams of each length.
+        self.rows: list[dict[str, int]] = [{} for _ in range(LONGEST_GRAM + 1)]
+        for row, (kind, term) in enumerate(counts):
+            self.rows[kind][term] = row
         table = np.full((len(counts), len(self.languages)), SMOOTHING)
         for row, by in enumerate(counts.values()):
             for language, count in by.items():
@@ -53,37 +57,57 @@ class LanguageModel:
             table[kinds == kind] /= table[kinds == kind].sum(axis=0)
         self.scores = np.log(table).astype(np.float32)
 
-    def word_score(self, word: str) -> np.ndarray:
-        """Log-likelihood of a word by language; zeros if not even its letters are known."""
-        known = self.terms.get((0, word))
+    def evidence(self, word: str) -> list[int]:
+        """The rows that speak for a word: its own, or those of its longest known n-grams."""
+        known = self.rows[0].get(word)
         if known is not None:
-            return self.scores[known]
+            return [known]
         for length in range(LONGEST_GRAM, 0, -1):
-            rows = [self.terms[length, gram] for gram in grams(word, length) if (length, gram) in self.terms]
+            table = self.rows[length]
+            rows = [table[gram] for gram in grams(word, length) if gram in table]
             if rows:
-                return self.scores[rows].mean(axis=0)
-        return np.zeros(len(self.languages), dtype=np.float32)
+                return rows
+        return []
 
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        """Mean log-likelihood of each word's evidence by language; zeros without any."""
+        rows = [self.evidence(word) for word in words]
+        sizes = np.array([len(r) for r in rows])
+        scores = np.zeros((len(words), len(self.languages)), dtype=np.float32)
+        found = np.flatnonzero(sizes)
+        if found.size:
+            starts = np.r_[0, np.cumsum(sizes[found])[:-1]]
+            taken = self.scores[[row for r in rows for row in r]]
+            scores[found] = np.add.reduceat(taken, starts, axis=0) / sizes[found, None]
+        return scores
 
-class Scorer(dict):
-    """Remembers word scores, so each frequent word is looked up once a task."""
+
+class Scorer:
+    """Predicts languages and remembers word scores, so a frequent word is looked up once a task."""
 
     def __init__(self, model: LanguageModel):
-        super().__init__()
         self.model = model
-
-    def __missing__(self, word: str) -> np.ndarray:
-        score = self.model.word_score(word)
-        if len(self) < REMEMBERED_WORDS:
-            self[word] = score
-        return score
+        self.rows: dict[str, int] = {}
+        self.table = np.empty((REMEMBERED_WORDS, len(model.languages)), dtype=np.float32)
+
+    def word_scores(self, words: list[str]) -> np.ndarray:
+        rows = np.fromiter(map(self.rows.get, words, repeat(-1)), dtype=np.int64, count=len(words))
+        scores = self.table[rows]
+        fresh = np.flatnonzero(rows < 0)
+        if fresh.size:
+            scores[fresh] = self.model.word_scores([words[i] for i in fresh])
+            kept = fresh[: REMEMBERED_WORDS - len(self.rows)]
+            at = len(self.rows)
+            self.table[at : at + kept.size] = scores[kept]
+            self.rows.update(zip([words[i] for i in kept], range(at, at + kept.size)))
+        return scores
 
     def predict(self, text: str | None) -> tuple[str, float]:
         """The likeliest language and its share of the likelihood."""
         counts = Counter(words_of(text or ""))
         if not self.model.languages or not any(char.isalpha() for word in counts for char in word):
             return UNKNOWN, 0.0
-        total = np.array(list(counts.values()), dtype=np.float64) @ np.array([self[word] for word in counts], dtype=np.float64)
+        total = np.fromiter(counts.values(), dtype=np.float64, count=len(counts)) @ self.word_scores(list(counts)).astype(np.float64)
         best = int(np.argmax(total))
         return self.model.languages[best], float(1 / np.exp(total - total[best]).sum())
 
