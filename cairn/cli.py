@@ -22,6 +22,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "hut_report_table": catalogue.hut_report_table,
     "enabled_by_state": catalogue.enabled_by_state,
     "hut_enabled": catalogue.hut_enabled,
+    "enabled_profile": catalogue.enabled_profile,
     "hut_state_variants": catalogue.hut_state_variants,
     "hut_publish_table": catalogue.hut_publish_table,
     "exports_report": exports.exports_report,
@@ -38,6 +39,7 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "nearby_window_stats": fixes.nearby_window_stats,
     "vehicle_distance": fixes.vehicle_distance,
     "fix_visits": fixes.fix_visits,
+    "fix_late_drops": fixes.fix_late_drops,
     "reading_project": readings.reading_project,
     "reading_track": readings.reading_track,
     "fix_publish": readings.fix_publish,
@@ -49,6 +51,9 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "fix_publish_stream": streams.fix_publish_stream,
 }
 
+# Jobs that can follow a live topic.
+SUBSCRIBERS = {"fix_raw_stream", "fix_nearby_stream", "fix_monitor", "hut_topic_tail"}
+
 
 def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser = argparse.ArgumentParser(prog="cairn", description="Run a cairn job over a folder of tables.")
@@ -57,22 +62,20 @@ def parse_args(argv: list[str] | None = None) -> argparse.Namespace:
     parser.add_argument("--output", help="write the result here as Parquet")
     parser.add_argument("--show", type=int, default=20, help="rows to print when not writing")
     parser.add_argument("--follow", action="store_true", help="keep the fix monitor running")
+    parser.add_argument("--topic", help="stream from this topic of the broker instead of the captured table")
+    parser.add_argument("--broker", help="broker address (default: the session's cairn.broker)")
+    parser.add_argument("--starting", default="earliest", help="where a stream first starts: earliest, latest or Kafka offsets")
     return parser.parse_args(argv)
 
 
 def run(spark: SparkSession, args: argparse.Namespace) -> DataFrame | None:
+    settings = {}
+    if args.job in SUBSCRIBERS:
+        settings["source"] = streams.Subscription(args.topic, args.broker, args.starting)
     if args.job == "fix_monitor" and args.follow:
-        from cairn.operators.proximity import AnchorIndex
-        from cairn.session import run_folder
-        from cairn.streaming.monitor import start_monitor
-
-        out = args.output or run_folder(spark, "fix_monitor")
-        monitor = start_monitor(
-            streams.fix_records_stream(spark, args.folder), AnchorIndex(fixes.base_points(spark, args.folder)), out
-        )
-        monitor.wait()
+        streams.fix_monitor(spark, args.folder, folder_out=args.output, trigger=None, **settings)
         return None
-    result = JOBS[args.job](spark, args.folder)
+    result = JOBS[args.job](spark, args.folder, **settings)
     if args.output:
         result.write.mode("overwrite").parquet(args.output)
     else:

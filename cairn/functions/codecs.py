@@ -6,6 +6,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from cairn.schemas import FIX_SCHEMA
 
@@ -18,6 +19,8 @@ _DECODE_OPTIONS = {
     "mode": "PERMISSIVE",
     "timestampFormat": FIX_TIME_PARSE_FORMAT,
     "timeZone": "UTC",
+    # Text such as "NaN" or "Infinity" in a number field is not a number.
+    "allowNonNumericNumbers": "false",
 }
 
 _ENCODE_OPTIONS = {
@@ -43,15 +46,15 @@ def encode_delimited(cols: Sequence[Column | str], sep: str = "|") -> Column:
     return F.concat_ws(sep, *[F.coalesce(_as_col(c).cast("string"), F.lit("null")) for c in cols])
 
 
-def decode_fix_json(payload: Column | str) -> Column:
-    """Parse a JSON fix into a struct of the six fix fields.
+def decode_fix_json(payload: Column | str, fields: Sequence[str] = tuple(FIX_SCHEMA.names)) -> Column:
+    """Parse a JSON fix into a struct of the six fix fields, or those of them named.
 
     Parsing is permissive: a payload that is not a JSON object yields a struct
     of nulls, a mistyped field is null while the others stay, unknown fields
     are ignored and names match case-sensitively.  A bare number in the time
     field is read as whole epoch seconds.
     """
-    return F.from_json(_as_col(payload).cast("string"), FIX_SCHEMA, _DECODE_OPTIONS)
+    return F.from_json(_as_col(payload).cast("string"), StructType([FIX_SCHEMA[f] for f in fields]), _DECODE_OPTIONS)
 
 
 def encode_fix_json(

@@ -16,18 +16,18 @@ RECORD_ID = ("partition", "offset")
 DECODED_COLUMNS = [*RECORD_ID, *FIX_COLUMNS]
 
 
-def decode_fixes(records: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+def decode_fixes(records: DataFrame, keep: Sequence[str] = (), fields: Sequence[str] = FIX_COLUMNS) -> DataFrame:
     """One typed fix per topic record; undecodable payloads give null fields.
 
     Re-sent records stay separate rows.  ``keep`` names extra record columns
-    to carry along.  Works on batch and streaming records.
+    to carry along and ``fields`` the fix fields to parse.  Works on batch and streaming records.
 
     The payload is parsed once per record: the struct is unpacked by a
     one-element ``inline``, which later filters on the fields cannot be
     pushed beneath (a plain projection would be inlined into such filters
     and parse every payload twice).
     """
-    return records.select(*keep, *RECORD_ID, F.inline(F.array(decode_fix_json("value"))))
+    return records.select(*keep, *RECORD_ID, F.inline(F.array(decode_fix_json("value", fields))))
 
 
 def decode_fix_keys_by_example(records: DataFrame) -> DataFrame:
@@ -77,7 +77,7 @@ def arrival_lag(records: DataFrame, watermark_delay_s: float = 5.0) -> DataFrame
     mergeable sketches, combined map-side like the counts, so a vehicle that
     sends a large share of the topic does not pile into one task.
     """
-    fixes = decode_fixes(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",))
+    fixes = decode_fixes(records.withColumnRenamed("timestamp", "broker_time"), keep=("broker_time",), fields=("vehicle", "timestamp"))
     lag = (F.unix_micros("broker_time") - F.unix_micros("timestamp")) / F.lit(1_000_000.0)
     timed = fixes.where(F.col("timestamp").isNotNull()).select("vehicle", lag.alias("lag_s"))
     return timed.groupBy("vehicle").agg(

@@ -201,8 +201,8 @@ def sequence_rank(
 
     ``order`` starts with the time column (non-null).  Ranks are counted per
     (vehicle, time slice) and offset by the row counts of the vehicle's
-    earlier slices, so no task holds a whole vehicle.  Adds ``name`` and
-    keeps the ``_slice`` column.
+    earlier slices, so no task holds a whole vehicle.  Adds ``name``, the row's
+    ``_slice`` and ``_edge``, whether it is the first or last of that slice.
     """
     key = ["vehicle", "_slice"]
     sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds)).where(F.col("_slice").isNotNull())
@@ -215,6 +215,7 @@ def sequence_rank(
     last = F.max(F.struct("_local", *[c for c in sliced.columns if c not in key]))
     counts = local.groupBy(*key).agg((last["_local"] + 1).alias("_n"))
     wv = Window.partitionBy("vehicle").orderBy("_slice").rowsBetween(*_BEFORE)
-    offsets = counts.select(*key, F.coalesce(F.sum("_n").over(wv), F.lit(0)).alias("_offset"))
+    offsets = counts.select(*key, "_n", F.coalesce(F.sum("_n").over(wv), F.lit(0)).alias("_offset"))
     ranked = local.join(offsets, key)
-    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_local", "_offset")
+    ranked = ranked.withColumn("_edge", F.col("_local").isin(0, F.col("_n") - 1))
+    return ranked.withColumn(name, (F.col("_offset") + F.col("_local")).cast("bigint")).drop("_local", "_offset", "_n")

@@ -9,8 +9,8 @@ Plan: every fix gets its position in its vehicle's series (``sequence_rank``,
 computed per time slice); the (fix, point) pairs within the radius come from
 the cell join; inside each (vehicle, point, slice) consecutive positions form
 islands (position minus row number is constant along an island); islands
-that touch across a slice boundary are merged on the much smaller island
-table.  No step groups a whole vehicle, or a whole (vehicle, point), in one
+that reach the first or last position of their slice may continue in the next
+one, so only those are merged, in order; all others are complete visits.  No step groups a whole vehicle, or a whole (vehicle, point), in one
 task.
 """
 
@@ -33,7 +33,7 @@ def anchor_visits(fixes: DataFrame, index: AnchorIndex, slice_seconds: int = DEF
         & F.col("longitude").isNotNull()
     ).select("vehicle", *order, "latitude", "longitude")
     ranked = sequence_rank(rows, order, slice_seconds, "_pos")
-    pairs = anchor_pairs(ranked, index, keep=["vehicle", "timestamp", "_pos", "_slice"])
+    pairs = anchor_pairs(ranked, index, keep=["vehicle", "timestamp", "_pos", "_slice", "_edge"])
     w = Window.partitionBy("vehicle", "anchor_id", "_slice").orderBy("_pos")
     islands = (
         pairs.withColumn("_island", F.col("_pos") - F.row_number().over(w))
@@ -44,12 +44,15 @@ def anchor_visits(fixes: DataFrame, index: AnchorIndex, slice_seconds: int = DEF
             F.min("timestamp").alias("start"),
             F.max("timestamp").alias("end"),
             F.count(F.lit(1)).alias("fixes"),
+            F.bool_or("_edge").alias("_edge"),
         )
     )
-    wi = Window.partitionBy("vehicle", "anchor_id").orderBy("_first")
+    # An island inside its slice is a group of its own; the others share theirs.
+    islands = islands.withColumn("_alone", F.when(~F.col("_edge"), F.col("_first")))
+    wi = Window.partitionBy("vehicle", "anchor_id", "_alone").orderBy("_first")
     opens = (F.lag("_last").over(wi).isNull()) | (F.col("_first") != F.lag("_last").over(wi) + 1)
     numbered = islands.withColumn("_visit", F.sum(opens.cast("int")).over(wi.rowsBetween(Window.unboundedPreceding, 0)))
-    visits = numbered.groupBy("vehicle", "anchor_id", "_visit").agg(
+    visits = numbered.groupBy("vehicle", "anchor_id", "_alone", "_visit").agg(
         F.min("start").alias("start"), F.max("end").alias("end"), F.sum("fixes").cast("bigint").alias("fixes")
     )
     return visits.select(

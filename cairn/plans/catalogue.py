@@ -3,13 +3,15 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from cairn.operators import catalogue as ops
 from cairn.operators import states
 from cairn.schemas import HUT_SCHEMA, bind_schema
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, written_once
 from cairn.sources.topics import Broker, publish, resolve_broker
 
 HUT_TOPIC = "hut-catalog"
@@ -37,11 +39,27 @@ def enabled_by_state(
 def hut_enabled(spark: SparkSession, folder: str) -> DataFrame:
     """The enabled subset of the catalogue, all 17 columns unchanged.
 
-    Callers that run several counts over it wrap it in ``operators.catalogue.cached``.
+    ``enabled_profile`` runs several counts over it while it is kept in memory.
     """
     return ops.filter_enabled(huts_table(spark, folder))
 
 
+def enabled_profile(
+    spark: SparkSession, folder: str, columns: Sequence[str] = ("state", "system", "dogs", "snowmachine")
+) -> DataFrame:
+    """How many enabled huts hold each value of several columns: ``field, value, count``.
+
+    The enabled subset is read once, kept in memory across the counts, and
+    released when they are written.
+    """
+    with ops.cached(hut_enabled(spark, folder).select(*columns)) as enabled:
+        counts = [
+            enabled.groupBy(F.col(c).alias("value")).agg(F.count("*").alias("count")).select(F.lit(c).alias("field"), "value", "count")
+            for c in columns
+        ]
+        return written_once(reduce(DataFrame.unionByName, counts), "enabled-profile")
+
+
 def hut_state_variants(spark: SparkSession, folder: str) -> DataFrame:
     """State values the exact match rejects, their row counts and likely states."""
     return states.state_variants(huts_table(spark, folder))
@@ -61,5 +79,4 @@ def hut_publish_table(
     """
     target = resolve_broker(spark, broker)
     messages = ops.state_messages(huts_table(spark, folder), state)
-    publish(messages, target, topic)
-    return messages
+    return publish(messages, target, topic)

@@ -10,6 +10,7 @@ from cairn.operators import sorted_tracks, tracks, visits
 from cairn.schemas import ANCHOR_SCHEMA, bind_schema
 from cairn.sources.tables import read_table, spread, table_path
 from cairn.sources.topics import read_topic_log
+from cairn.streaming.late import late_fixes
 
 FIX_TABLE = "fix_messages"
 ANCHOR_TABLE = "base_points"
@@ -36,7 +37,7 @@ def fix_decode_by_example(spark: SparkSession, folder: str) -> DataFrame:
 
 def fix_vehicle_speed(spark: SparkSession, folder: str) -> DataFrame:
     """Fix count and mean speed per vehicle over the whole topic."""
-    return fx.speed_stats(fix_decode(spark, folder), ["vehicle"])
+    return fx.speed_stats(fx.decode_fixes(fix_records(spark, folder), fields=("vehicle", "speed")), ["vehicle"])
 
 
 def fix_arrival_lag(spark: SparkSession, folder: str, watermark_delay_s: float = 5.0) -> DataFrame:
@@ -46,7 +47,13 @@ def fix_arrival_lag(spark: SparkSession, folder: str, watermark_delay_s: float =
 
 def fix_window_stats(spark: SparkSession, folder: str, size: str = "30 seconds") -> DataFrame:
     """Count and mean speed per vehicle per tumbling event-time window."""
-    return fx.window_speed_stats(fix_decode(spark, folder), size)
+    fields = ("vehicle", "speed", "timestamp")
+    return fx.window_speed_stats(fx.decode_fixes(fix_records(spark, folder), fields=fields), size)
+
+
+def fix_late_drops(spark: SparkSession, folder: str, slot: str = "1 hour", size: str = "30 seconds", delay: str = "5 seconds") -> DataFrame:
+    """The fixes a windowed stream drops as late when it takes one arrival hour at a time."""
+    return late_fixes(fix_records(spark, folder), slot, size, delay)
 
 
 def anchor_index(spark: SparkSession, folder: str, radius_m: float = px.DEFAULT_RADIUS_M) -> px.AnchorIndex:

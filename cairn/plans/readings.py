@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from cairn.operators import readings as rd
 from cairn.operators import sorted_tracks, tracks
 from cairn.schemas import READING_SCHEMA, bind_schema
-from cairn.sources.tables import read_table
+from cairn.sources.tables import read_table, written_once
 from cairn.sources.topics import Broker, publish, resolve_broker
 
 FIX_TOPIC = "gps-fixes"
@@ -66,8 +66,7 @@ def fix_publish(
     """Publish every reading as a JSON fix; returns the messages written."""
     target = resolve_broker(spark, broker)
     messages = rd.fix_messages(rd.publishable(readings_table(spark, folder), now_literal(now)))
-    publish(messages, target, topic)
-    return messages
+    return publish(messages, target, topic)
 
 
 def fix_publish_track(
@@ -85,16 +84,21 @@ def fix_publish_track(
     and heading stay the reading's own.
     """
     target = resolve_broker(spark, broker)
-    readings = rd.stamp_times(readings_table(spark, folder), now_literal(now))
-    track = _tracks(readings, slice_seconds, strategy, keep=("speed", "heading"))
-    placed = track.select(
-        "vehicle",
-        F.col("track_latitude").alias("latitude"),
-        F.col("track_longitude").alias("longitude"),
-        "speed",
-        "heading",
-        "timestamp",
-    )
+    readings, stamp = readings_table(spark, folder), now_literal(now)
+    # All readings stamped with the same instant share one place on the track:
+    # only the first and last of a vehicle's take part in rebuilding it.
+    unstamped = readings.where(F.col("timestamp").isNull())
+    row = F.struct(*readings.columns)
+    ends = unstamped.groupBy("vehicle").agg(F.min_by(row, "reading_id").alias("first"), F.max_by(row, "reading_id").alias("last"))
+    ends = ends.select(F.explode(F.array_distinct(F.array("first", "last"))).alias("row")).select("row.*")
+    series = readings.where(F.col("timestamp").isNotNull()).withColumn("stamped", F.lit(False))
+    series = series.unionByName(rd.stamp_times(ends, stamp).withColumn("stamped", F.lit(True)))
+    track = written_once(_tracks(series, slice_seconds, strategy, keep=("speed", "heading", "stamped")), "track")
+    place = [F.col("track_latitude").alias("latitude"), F.col("track_longitude").alias("longitude")]
+    fields = ["vehicle", "latitude", "longitude", "speed", "heading", "timestamp"]
+    timed = track.where(~F.col("stamped")).select("*", *place).select(*fields)
+    now_at = track.where("stamped").groupBy("vehicle", "timestamp").agg(F.min_by(F.struct(*place), "reading_id").alias("at"))
+    stamped = unstamped.select("vehicle", "speed", "heading").join(now_at, "vehicle").select("*", "at.*").select(*fields)
+    placed = timed.unionByName(stamped)
     messages = rd.fix_messages(rd.publishable(placed))
-    publish(messages, target, topic)
-    return messages
+    return publish(messages, target, topic)

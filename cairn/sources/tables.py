@@ -6,6 +6,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from cairn.session import run_folder
+
 
 def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
@@ -22,9 +24,9 @@ def spread(df: DataFrame) -> DataFrame:
     A table held in one or two large row groups scans as one or two tasks,
     leaving CPU-heavy steps such as payload parsing on a couple of cores.
     Only when the scan would keep at most half of the cores busy are rows
-    dealt round-robin to ``defaultParallelism`` partitions; an input that
-    already splits into enough tasks is left untouched, so large inputs never
-    pay for the extra shuffle.  Counting partitions only plans the scan.
+    dealt round-robin to ``defaultParallelism`` partitions, so the extra
+    shuffle moves at most half a scan split a core.  Counting partitions only
+    plans the scan.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if 2 * df.rdd.getNumPartitions() > target:
@@ -32,6 +34,18 @@ def spread(df: DataFrame) -> DataFrame:
     return df.repartition(target)
 
 
+def written_once(df: DataFrame, name: str) -> DataFrame:
+    """Compute ``df`` once, into a new folder of this run, and read it from there."""
+    path = run_folder(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
+def path_exists(spark: SparkSession, location: str) -> bool:
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
+    return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)
+
+
 def is_single_file(spark: SparkSession, location: str) -> bool:
     """True when ``location`` names one file rather than a folder."""
     jvm = spark.sparkContext._jvm

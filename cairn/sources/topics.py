@@ -23,8 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from cairn.schemas import TOPIC_RECORD_SCHEMA
-from cairn.session import is_local, run_folder
-from cairn.sources.tables import stream_parquet
+from cairn.sources.tables import path_exists, stream_parquet, written_once
 
 # Session setting naming the broker: ``kafka://host:port[,host:port]`` or the
 # URI of a folder used by the file transport.
@@ -57,14 +56,10 @@ class Broker:
         return {"kafka.bootstrap.servers": self.address, **self.options}
 
 
-def resolve_broker(
-    spark: SparkSession, broker: Broker | str | None = None, allow_local_default: bool = True
-) -> Broker:
+def resolve_broker(spark: SparkSession, broker: Broker | str | None = None) -> Broker:
     """The broker to use: the argument, else the session's ``cairn.broker``.
 
-    In local mode, when neither is given, a file broker in a fresh folder
-    under the session's checkpoint folder is used (as in tests).  Elsewhere a missing address
-    raises before anything is read.
+    Without either, this raises before anything is read.
     """
     if isinstance(broker, Broker):
         return broker
@@ -73,8 +68,6 @@ def resolve_broker(
     configured = spark.conf.get(BROKER_CONF, None)
     if configured:
         return Broker.parse(configured)
-    if allow_local_default and is_local(spark):
-        return Broker.parse(f"{run_folder(spark, 'broker')}/topics")
     raise ValueError(f"no broker address configured; set {BROKER_CONF} or pass a broker")
 
 
@@ -92,14 +85,33 @@ def read_topic_log(spark: SparkSession, location: str) -> DataFrame:
     return spark.read.schema(TOPIC_RECORD_SCHEMA).parquet(location)
 
 
-def stream_topic_log(spark: SparkSession, location: str, **options) -> DataFrame:
-    """Stream a file-transport topic log from its earliest record.
+def stream_topic_log(
+    spark: SparkSession, location: str, starting: str = "earliest", positions: str | None = None, **options
+) -> DataFrame:
+    """Stream a file-transport topic log.
 
     ``location`` may be a folder of Parquet files or a single file; new files
-    dropped into the folder arrive as new micro-batches.  Options such as
-    ``maxFilesPerTrigger`` pass through to the file source.
+    dropped into the folder arrive as new micro-batches.  ``starting`` is
+    ``earliest`` or ``latest``.  The latter delivers only records beyond those
+    present at the first start; the last offset of each partition then is kept
+    in the folder ``positions``, so a restart continues from the same point.
+    Options such as ``maxFilesPerTrigger`` pass through to the file source.
     """
-    return stream_parquet(spark, location, TOPIC_RECORD_SCHEMA, **options)
+    records = stream_parquet(spark, location, TOPIC_RECORD_SCHEMA, **options)
+    if starting == "earliest":
+        return records
+    if starting != "latest" or not positions:
+        raise ValueError("a topic log starts at earliest, or at latest with a folder to keep positions in")
+    if not path_exists(spark, positions):
+        last_offsets(spark, location).write.parquet(positions)
+    last = spark.read.schema("partition int, last long").parquet(positions)
+    fresh = F.col("last").isNull() | (F.col("offset") > F.col("last"))
+    return records.join(last, "partition", "left").where(fresh).select(*TOPIC_RECORD_SCHEMA.names)
+
+
+def last_offsets(spark: SparkSession, location: str) -> DataFrame:
+    """The greatest offset of each partition of a topic log."""
+    return read_topic_log(spark, location).groupBy("partition").agg(F.max("offset").alias("last"))
 
 
 def read_topic(spark: SparkSession, broker: Broker, topic: str, starting: str = "earliest") -> DataFrame:
@@ -117,12 +129,18 @@ def read_topic(spark: SparkSession, broker: Broker, topic: str, starting: str =
 
 
 def stream_topic(
-    spark: SparkSession, broker: Broker, topic: str, starting: str = "earliest", **options
+    spark: SparkSession,
+    broker: Broker,
+    topic: str,
+    starting: str = "earliest",
+    positions: str | None = None,
+    **options,
 ) -> DataFrame:
     """Subscribe to a topic as a stream.
 
-    ``starting`` is the Kafka ``startingOffsets`` setting.  The file transport
-    always starts from the earliest record it has not yet delivered.
+    ``starting`` is the Kafka ``startingOffsets`` setting: ``earliest``,
+    ``latest`` or offsets by partition.  The file transport knows the first
+    two (see ``stream_topic_log``).
     """
     broker = _require(broker)
     if broker.kind == "kafka":
@@ -131,9 +149,7 @@ def stream_topic(
         for k, v in options.items():
             reader = reader.option(k, v)
         return reader.load()
-    if starting != "earliest":
-        raise ValueError("the file transport only starts from the earliest record")
-    return stream_topic_log(spark, broker.topic_location(topic), **options)
+    return stream_topic_log(spark, broker.topic_location(topic), starting, positions, **options)
 
 
 def key_value_text(records: DataFrame) -> DataFrame:
@@ -144,18 +160,18 @@ def key_value_text(records: DataFrame) -> DataFrame:
 # -- publishing ------------------------------------------------------------
 
 
-def _as_records(messages: DataFrame, topic: str) -> DataFrame:
+def _as_records(messages: DataFrame, topic: str, first_offset: int) -> DataFrame:
     """Give messages the record columns a broker would assign.
 
     Each Spark task writes its messages as one partition of the topic, with
-    offsets unique within the write.
+    offsets that rise from ``first_offset``.
     """
     return messages.select(
         F.col("key").cast("binary").alias("key"),
         F.col("value").cast("binary").alias("value"),
         F.lit(topic).alias("topic"),
         F.spark_partition_id().alias("partition"),
-        F.monotonically_increasing_id().alias("offset"),
+        (F.monotonically_increasing_id() + F.lit(first_offset)).alias("offset"),
         F.current_timestamp().alias("timestamp"),
         F.lit(0).alias("timestampType"),
     )
@@ -169,13 +185,25 @@ def message_frame(value: Column, key: Column | None = None) -> list[Column]:
     ]
 
 
-def publish(messages: DataFrame, broker: Broker, topic: str) -> None:
+def publish(messages: DataFrame, broker: Broker, topic: str) -> DataFrame:
     """Write a bounded table of ``key``/``value`` messages to a topic.
 
-    Delivery is at least once, as with Kafka: a retried task may write its
-    messages again.
+    The messages are computed once, into a table of this run that is sent and
+    returned.  Delivery is at least once, as with Kafka: a retried task may
+    send its messages again.
     """
     broker = _require(broker)
+    messages = written_once(messages, "messages")
+    send(messages, broker, topic)
+    return messages
+
+
+def send(messages: DataFrame, broker: Broker, topic: str) -> None:
+    """Append messages to a topic.
+
+    The file transport continues after the topic's greatest offset, so
+    (partition, offset) names one record; it takes one writer at a time.
+    """
     if broker.kind == "kafka":
         (
             messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
@@ -185,7 +213,11 @@ def publish(messages: DataFrame, broker: Broker, topic: str) -> None:
             .save()
         )
         return
-    _as_records(messages, topic).write.mode("append").parquet(broker.topic_location(topic))
+    location, first = broker.topic_location(topic), 0
+    if path_exists(messages.sparkSession, location):
+        last = last_offsets(messages.sparkSession, location).agg(F.max("last")).first()[0]
+        first = 0 if last is None else last + 1
+    _as_records(messages, topic, first).write.mode("append").parquet(location)
 
 
 def publish_stream(
@@ -193,30 +225,26 @@ def publish_stream(
     broker: Broker,
     topic: str,
     checkpoint: str,
+    copies: str,
     query_name: str | None = None,
     trigger: dict | None = None,
 ) -> StreamingQuery:
     """Continuously publish a stream of messages; progress is checkpointed.
 
+    Each micro-batch is computed once, into the folder ``copies``, and sent
+    from there; that folder then holds every message of the stream once.
     After a restart the stream resumes from its checkpoint, so no message is
-    lost; a message may be written twice, as with Kafka.
+    lost; the topic may receive one twice, as with Kafka.
     """
     broker = _require(broker)
-    if broker.kind == "kafka":
-        writer = (
-            messages.select(F.col("key").cast("string"), F.col("value").cast("string"))
-            .writeStream.format("kafka")
-            .options(**broker.kafka_options())
-            .option("topic", topic)
-        )
-    else:
-        location = broker.topic_location(topic)
 
-        def append_batch(batch: DataFrame, _batch_id: int) -> None:
-            _as_records(batch, topic).write.mode("append").parquet(location)
+    def send_batch(batch: DataFrame, batch_id: int) -> None:
+        copy = f"{copies}/batch={batch_id}"
+        # A batch that failed before it was committed runs again under its number.
+        batch.write.mode("overwrite").parquet(copy)
+        send(batch.sparkSession.read.schema(batch.schema).parquet(copy), broker, topic)
 
-        writer = messages.writeStream.foreachBatch(append_batch)
-    writer = writer.option("checkpointLocation", checkpoint)
+    writer = messages.writeStream.foreachBatch(send_batch).option("checkpointLocation", checkpoint)
     if query_name:
         writer = writer.queryName(query_name)
     if trigger:

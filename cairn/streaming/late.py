@@ -1,126 +1,44 @@
 """Which fixes a windowed stream drops as late, and how many per micro-batch.
 
-A streaming window aggregate drops an input row when the row's window had
-already closed: its end is at or before the watermark used for late rows in
-that micro-batch, which is the watermark of the *previous* micro-batch.
-Spark reports only a per-batch count, and for aggregates that count is of
-partially aggregated rows, not of input rows.
-
-This report runs the real windowed stream over a topic log one file per
-micro-batch, reads each batch's watermark and consumed file from the query's
-progress, and then finds the exact dropped fixes with a batch join of the
-records against that small per-file table.
+A streaming window aggregate drops a row when the row's window had already
+closed: its end is at or before the watermark that held in the *previous*
+micro-batch.  That watermark is the greatest event time of all batches before
+it, less the delay.  So what a stream drops follows from which fixes arrive
+together, and is found here in batch: one aggregation of the greatest event
+time per arrival slot, a running maximum over the slots, and a join back.
 """
 
 from __future__ import annotations
 
-import datetime as dt
-import re
-
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from cairn.operators import fixes as fx
-from cairn.sources.tables import raw_path_col
-from cairn.sources.topics import read_topic_log, stream_topic_log
-from cairn.streaming.monitor import windowed_speed_stream
-from cairn.streaming.sinks import AVAILABLE_NOW, await_all, start_stream, state_partitions
-
-BATCH_SCHEMA = T.StructType(
-    [
-        T.StructField("batch_id", T.LongType()),
-        T.StructField("file_path", T.StringType()),
-        T.StructField("late_watermark", T.TimestampType()),
-        T.StructField("reported_dropped", T.LongType()),
-    ]
-)
-
-
-def _files_in_arrival_order(spark: SparkSession, location: str) -> list[str]:
-    """Data files in ``location`` in the order the file source takes them.
-
-    The file source takes files oldest first by modification time; files
-    written with distinct times (as a broker log's segments are) have one
-    order.  Only file metadata is listed, never data.
-    """
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(location)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    found = []
-    for st in fs.listStatus(root):
-        name = st.getPath().getName()
-        if st.isFile() and not name.startswith(("_", ".")):
-            found.append((st.getModificationTime(), st.getPath().toUri().getRawPath()))
-    return [p for _, p in sorted(found)]
-
-
-def _instant(text: str | None) -> dt.datetime | None:
-    if not text:
-        return None
-    return dt.datetime.fromisoformat(text.replace("Z", "+00:00"))
 
 
-def _log_offset(offset) -> int:
-    """Index of the last file-log entry a file-source offset covers (-1: none)."""
-    if isinstance(offset, dict):
-        return int(offset["logOffset"]) if "logOffset" in offset else -1
-    found = re.search(r"logOffset\W*(\d+)", str(offset or ""))
-    return int(found.group(1)) if found else -1
+def late_fixes(records: DataFrame, slot: str = "1 hour", size: str = "30 seconds", delay: str = "5 seconds") -> DataFrame:
+    """The fixes dropped by a stream whose micro-batches hold one arrival slot each.
 
-
-def late_fix_report(
-    spark: SparkSession,
-    topic_location: str,
-    folder_out: str,
-    size: str = "30 seconds",
-    delay: str = "5 seconds",
-    partitions: int | None = None,
-) -> tuple[DataFrame, DataFrame]:
-    """Run the windowed stream and return ``(dropped_fixes, batches)``.
-
-    ``batches`` has one row per micro-batch that consumed a file: its id,
-    the file, the late-row watermark in force and Spark's reported drop
-    count.  ``dropped_fixes`` holds every decoded fix that batch dropped,
-    with its window and batch id.
+    A record's arrival is its broker time; slots without records make no
+    batch.  Every batch has one row per dropped fix, or a single row with null
+    fix columns if it drops none: ``batch_id``, ``arrival`` (start of its
+    slot), ``late_watermark``, ``received``, ``dropped``, then the fix and its
+    ``window``.  How the records are stored does not matter.
     """
-    files = _files_in_arrival_order(spark, topic_location)
-    records = stream_topic_log(spark, topic_location, maxFilesPerTrigger=1)
-    windows = windowed_speed_stream(fx.decode_fixes(records), size, delay)
-    # Keep the progress of every micro-batch (one per file, plus the batches
-    # that only advance the watermark) for the length of this run.
-    retention = "spark.sql.streaming.numRecentProgressUpdates"
-    before = spark.conf.get(retention, None)
-    spark.conf.set(retention, str(max(100, 2 * len(files) + 10)))
-    try:
-        with state_partitions(spark, partitions):
-            q = start_stream(
-                windows, "late_fix_report", f"{folder_out}/checkpoint", sink="noop", trigger=AVAILABLE_NOW
-            )
-        await_all([q])
-    finally:
-        if before is None:
-            spark.conf.unset(retention)
-        else:
-            spark.conf.set(retention, before)
-    rows, previous_watermark = [], None
-    for p in sorted(q.recentProgress, key=lambda p: p["batchId"]):
-        source = (p.get("sources") or [{}])[0]
-        first, last = _log_offset(source.get("startOffset")), _log_offset(source.get("endOffset"))
-        reported = sum((o.get("numRowsDroppedByWatermark") or 0) for o in (p.get("stateOperators") or []))
-        for index in range(first + 1, last + 1):
-            if index < len(files):
-                rows.append((p["batchId"], files[index], _instant(previous_watermark), reported))
-        previous_watermark = (p.get("eventTime") or {}).get("watermark")
-    # One row per topic file: small by construction, so it is broadcast.
-    batches = spark.createDataFrame(rows, BATCH_SCHEMA)
-    # Files are matched on their percent-encoded path, without scheme or host.
-    located = read_topic_log(spark, topic_location).withColumn(
-        "file_path", raw_path_col(F.col("_metadata.file_path"))
-    )
-    fixes = fx.decode_fixes(located, keep=("file_path",))
-    windowed = fixes.where(F.col("timestamp").isNotNull()).withColumn("window", F.window("timestamp", size))
-    dropped = windowed.join(F.broadcast(batches), "file_path").where(
-        F.col("late_watermark").isNotNull() & (F.col("window.end") <= F.col("late_watermark"))
+    arrived = records.withColumn("arrival", F.window("timestamp", slot)["start"])
+    fixes = fx.decode_fixes(arrived, keep=("arrival",)).withColumn("window", F.window("timestamp", size))
+    slots = fixes.groupBy("arrival").agg(F.count("*").alias("received"), F.max("timestamp").alias("newest"))
+    # One row per slot, so the running maximum is over a small table.
+    order = Window.orderBy("arrival")
+    earlier = F.max("newest").over(order.rowsBetween(Window.unboundedPreceding, -2))
+    batches = slots.select(
+        (F.row_number().over(order) - 1).cast("long").alias("batch_id"),
+        "arrival",
+        (earlier - F.expr(f"INTERVAL {delay}")).alias("late_watermark"),
+        "received",
     )
-    return dropped.select("batch_id", "late_watermark", *fx.DECODED_COLUMNS, "window"), batches
+    late = fixes.join(batches.select("arrival", "late_watermark"), "arrival").where(F.col("window.end") <= F.col("late_watermark"))
+    counts = late.groupBy("arrival").agg(F.count("*").alias("dropped"))
+    counted = batches.join(counts, "arrival", "left").withColumn("dropped", F.coalesce("dropped", F.lit(0)))
+    columns = ["batch_id", "arrival", "late_watermark", "received", "dropped", *fx.DECODED_COLUMNS, "window"]
+    return counted.join(late.drop("late_watermark"), "arrival", "left").select(*columns)

@@ -14,15 +14,18 @@ touching the others, and a restart resumes each from its committed offsets.
 
 from __future__ import annotations
 
+import json
 import logging
+import threading
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
-from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from cairn.operators import fixes as fx
 from cairn.operators import proximity as px
-from cairn.streaming.sinks import await_all, late_rows_per_batch, start_stream, state_partitions
+from cairn.sources.tables import path_exists
+from cairn.streaming.sinks import await_all, start_stream, state_partitions
 
 log = logging.getLogger(__name__)
 
@@ -36,19 +39,76 @@ def windowed_speed_stream(
     return fx.window_speed_stats(fixes.withWatermark("timestamp", delay), size)
 
 
+LATE_ROWS_SCHEMA = "batch_id long, input_rows long, watermark string, dropped long"
+# How long to wait for the report of a finished query's last micro-batch.
+REPORT_TIMEOUT_S = 60
+
+
+class LateRowLog(StreamingQueryListener):
+    """Records what the window branch drops as late, one small file per micro-batch.
+
+    Each file is written as soon as its batch is reported, so the record
+    covers every batch of a run of any length and goes on after a restart.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str):
+        self.spark, self.folder = spark, folder
+        self.run_id: str | None = None
+        self.complete = threading.Event()
+
+    def onQueryStarted(self, event) -> None:
+        if event.name == WINDOWS:
+            self.run_id = str(event.runId)
+
+    def onQueryProgress(self, event) -> None:
+        p = event.progress
+        if str(p.runId) != self.run_id:
+            return
+        dropped = sum(o.numRowsDroppedByWatermark or 0 for o in p.stateOperators)
+        watermark = (p.eventTime or {}).get("watermark")
+        if dropped:
+            log.warning("batch %s dropped %s late rows (watermark %s)", p.batchId, dropped, watermark)
+        path = f"{self.folder}/batch-{p.batchId:012d}.json"
+        if not path_exists(self.spark, path):
+            row = {"batch_id": p.batchId, "input_rows": p.numInputRows, "watermark": watermark, "dropped": dropped}
+            target = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+            out = target.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).create(target)
+            out.write(bytearray(json.dumps(row).encode()))
+            out.close()
+
+    def onQueryIdle(self, event) -> None:
+        pass
+
+    def onQueryTerminated(self, event) -> None:
+        if str(event.runId) == self.run_id:
+            self.complete.set()
+
+
+def late_rows(spark: SparkSession, folder: str) -> DataFrame:
+    """The late rows of a monitor run under ``folder``, one row per micro-batch.
+
+    Holds ``batch_id``, ``input_rows``, the ``watermark`` in force and the rows
+    ``dropped`` as late, which Spark counts after partial aggregation.
+    """
+    return spark.read.schema(LATE_ROWS_SCHEMA).json(f"{folder}/late_rows")
+
+
 @dataclass
 class MonitorRun:
-    """The three started queries and where each writes."""
+    """The three started queries, where each writes, and the record of late rows."""
 
     queries: dict[str, StreamingQuery]
+    late_log: LateRowLog
     outputs: dict[str, str] = field(default_factory=dict)
 
     def wait(self, timeout_s: float | None = None) -> None:
-        await_all(list(self.queries.values()), timeout_s)
-
-    def late_rows(self) -> list[dict]:
-        """Rows the window branch dropped as late, per micro-batch."""
-        return late_rows_per_batch(self.queries[WINDOWS])
+        """Wait until all branches stop and their last micro-batch is on record."""
+        try:
+            await_all(list(self.queries.values()), timeout_s)
+            if not self.late_log.complete.wait(REPORT_TIMEOUT_S):
+                raise TimeoutError("the last micro-batch was not reported")
+        finally:
+            self.late_log.spark.streams.removeListener(self.late_log)
 
 
 def start_monitor(
@@ -65,7 +125,7 @@ def start_monitor(
     """Start the three branches over a stream of fix topic records.
 
     Outputs and checkpoints live under ``folder`` (``<folder>/<branch>`` and
-    ``<folder>/checkpoints/<branch>``); starting again with the same folder
+    ``<folder>/checkpoints/<branch>``), late-row counts in ``<folder>/late_rows``; starting again with the same folder
     resumes every branch where it stopped.  ``partitions`` sets the window
     branch's state partitions on its first start (default: total cores) and
     ``state_store`` its state store provider (see ``sinks.ROCKSDB_STATE_STORE``).
@@ -76,9 +136,11 @@ def start_monitor(
         NEARBY: px.near_any(decoded, anchors),
         WINDOWS: windowed_speed_stream(decoded, size, delay),
     }
-    run = MonitorRun(queries={})
+    spark = records.sparkSession
+    run = MonitorRun(queries={}, late_log=LateRowLog(spark, f"{folder}/late_rows"))
+    spark.streams.addListener(run.late_log)
     try:
-        with state_partitions(records.sparkSession, partitions, state_store):
+        with state_partitions(spark, partitions, state_store):
             for name, df in branches.items():
                 out = f"{folder}/{name}"
                 run.outputs[name] = out
@@ -88,25 +150,6 @@ def start_monitor(
     except Exception:
         for q in run.queries.values():
             q.stop()
+        spark.streams.removeListener(run.late_log)
         raise
     return run
-
-
-LATE_ROWS_SCHEMA = "batch_id long, input_rows long, watermark string, dropped long"
-
-
-def record_late_rows(spark, run: MonitorRun, path: str) -> DataFrame:
-    """Log and store the window branch's late-row counts per micro-batch.
-
-    One row per micro-batch: ``batch_id``, ``input_rows``, the ``watermark``
-    in force and the rows ``dropped`` as late (Spark counts these after
-    partial aggregation).  Written as Parquet to ``path``.
-    """
-    entries = run.late_rows()
-    for entry in entries:
-        if entry["dropped"]:
-            log.warning("batch %s dropped %s late rows (watermark %s)", entry["batch_id"], entry["dropped"], entry["watermark"])
-    rows = [(e["batch_id"], e["input_rows"], e["watermark"], e["dropped"]) for e in entries]
-    table = spark.createDataFrame(rows, LATE_ROWS_SCHEMA)
-    table.write.mode("overwrite").parquet(path)
-    return spark.read.parquet(path)

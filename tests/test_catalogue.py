@@ -1,3 +1,5 @@
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -143,3 +145,12 @@ def test_state_variants_match_sql(spark, data_dir):
         folder = f"{data_dir}/{sf}"
         con = duck(folder, ["huts"])
         assert_same_rows(spark_rows(plans.hut_state_variants(spark, folder)), duck_rows(con, sql.HUT_STATE_VARIANTS_SQL))
+
+
+def test_enabled_profile_releases_its_cache(spark, small):
+    before = spark.sparkContext._jsc.getPersistentRDDs().size()
+    rows = plans.enabled_profile(spark, small).collect()
+    enabled = plans.hut_enabled(spark, small).collect()
+    for field in ("state", "system", "dogs", "snowmachine"):
+        assert {r.value: r["count"] for r in rows if r.field == field} == Counter(r[field] for r in enabled)
+    assert spark.sparkContext._jsc.getPersistentRDDs().size() == before

@@ -204,3 +204,10 @@ def test_visits_match_brute_force(spark, data_dir, sf, slice_seconds):
 def test_visits_match_sql(spark, small):
     con = duck(small, ["fix_messages", "base_points"])
     assert_same_rows(spark_rows(plans.fix_visits(spark, small)), duck_rows(con, sql.FIX_VISITS_SQL))
+
+
+def test_number_words_are_not_numbers(spark):
+    # Payloads made up for the test.
+    values = ['{"vehicle":"v","speed":"NaN"}', '{"vehicle":"v","speed":"Infinity"}', '{"vehicle":"v","speed":"-INF"}', '{"vehicle":"v","speed":7}']
+    df = spark.createDataFrame([(0, i, v.encode()) for i, v in enumerate(values)], "partition int, offset long, value binary")
+    assert [r.speed for r in fx.decode_fixes(df, fields=("vehicle", "speed")).orderBy("offset").collect()] == [None, None, None, 7.0]

@@ -140,12 +140,32 @@ def test_publish_track_places_readings_on_track(spark, small, scratch):
     assert flat == pytest.approx([x for pair in placed for x in pair], abs=1.1e-6)
 
 
-def test_publish_needs_a_broker(spark, small):
-    from cairn.sources.topics import resolve_broker
+def test_publishing_jobs_need_a_broker(spark, scratch):
+    from cairn.plans import catalogue, exports, streams
 
     spark.conf.unset("cairn.broker")
-    with pytest.raises(ValueError):
-        resolve_broker(spark, None, allow_local_default=False)
+    # The folder is empty: reading it would fail in another way.
+    for job in (plans.fix_publish, plans.fix_publish_track, catalogue.hut_publish_table, exports.exports_publish, streams.fix_publish_stream):
+        with pytest.raises(ValueError, match="no broker"):
+            job(spark, scratch)
+
+
+def test_publish_track_with_many_unstamped_readings(spark, scratch):
+    # Readings made up for the test: thousands without a time, before and after timed ones.
+    now = dt.datetime(2026, 3, 2, 0, 0, 30, tzinfo=UTC)
+    rows = [(i, "v", 1.0 + i, 2.0, 30.0 + i % 7, float(i % 360), None) for i in range(3000)]
+    rows += [(4000 + i, "v", 5.0, 6.0, 40.0, 45.0, T0 + dt.timedelta(seconds=10 * i)) for i in range(8)]
+    rows += [(5000 + i, "w", 7.0 + i, 8.0, 20.0, 10.0, None) for i in range(5)]
+    df = readings(spark, rows)
+    df.write.parquet(f"{scratch}/readings.parquet")
+    messages = plans.fix_publish_track(spark, scratch, now=now, broker=f"{scratch}/topics")
+    got = sorted((r.f.latitude, r.f.longitude) for r in messages.select(decode_fix_json("value").alias("f")).collect())
+    raw = [r.asDict() for r in df.collect()]
+    for r in raw:
+        r["timestamp"] = r["timestamp"] or now.replace(tzinfo=None)
+    want = sorted((round(lat, 6), round(lon, 6)) for lat, lon in loop_track(raw).values())
+    assert len(got) == len(rows)
+    assert [x for p in got for x in p] == pytest.approx([x for p in want for x in p], abs=1.1e-6)
 
 
 def test_track_matches_recursive_sql(spark, data_dir):

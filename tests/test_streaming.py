@@ -12,7 +12,7 @@ from cairn.plans import plain_sql as sql
 from cairn.plans import streams
 from cairn.sources.topics import stream_topic_log
 from cairn.streaming import monitor
-from cairn.streaming.sinks import AVAILABLE_NOW, await_all, late_rows_per_batch, start_stream
+from cairn.streaming.sinks import AVAILABLE_NOW, await_all, start_stream
 from tests.sql_check import assert_same_rows, duck, duck_rows, spark_rows
 
 UTC = dt.timezone.utc
@@ -67,7 +67,7 @@ def test_watermark_sequence(spark, scratch):
     )
     s0, s30 = dt.datetime(2024, 1, 1), dt.datetime(2024, 1, 1, 0, 0, 30)
     assert got == [(s0, "a", 5, 40.0), (s30, "a", 2, 60.0), (s30, "b", 2, 40.0)]
-    assert sum(b["dropped"] for b in late_rows_per_batch(q)) == 1
+    assert sum(o["numRowsDroppedByWatermark"] for p in q.recentProgress for o in p["stateOperators"]) == 1
 
 
 def test_restart_resumes_without_loss_or_repeats(spark, scratch):
@@ -118,31 +118,33 @@ def test_stream_jobs_match_sql(spark, data_dir, job, statement, tables):
     assert_same_rows(spark_rows(job(spark, folder)), duck_rows(duck(folder, tables), statement))
 
 
-def test_publish_stream_equals_batch_publish(spark, small):
+def test_publish_stream_equals_batch_publish(spark, small, scratch):
     from cairn.plans import readings
 
     now = dt.datetime(2026, 3, 9, tzinfo=UTC)
-    streamed = streams.fix_publish_stream(spark, small, now=now)
-    batch = readings.fix_publish(spark, small, now=now)
+    streamed = streams.fix_publish_stream(spark, small, now=now, broker=f"{scratch}/topics")
+    batch = readings.fix_publish(spark, small, now=now, broker=f"{scratch}/topics")
     assert streamed.exceptAll(batch).count() == 0 and batch.exceptAll(streamed).count() == 0
 
 
-def test_late_report_finds_the_dropped_fix(spark, scratch):
-    from cairn.streaming.late import late_fix_report
+def test_late_fixes_agree_with_the_stream(spark, scratch):
+    from cairn.streaming.late import late_fixes
 
     topic = os.path.join(scratch, "topic")
     os.makedirs(topic)
     for i, batch in enumerate(SEQUENCE):
         write_topic_file(topic, f"part-{i:03d}.parquet", batch, i)
-    keys = ("spark.sql.shuffle.partitions", "spark.sql.streaming.numRecentProgressUpdates")
-    before = {k: spark.conf.get(k, None) for k in keys}
-    dropped, batches = late_fix_report(spark, topic, os.path.join(scratch, "late"))
-    assert {k: spark.conf.get(k, None) for k in keys} == before
-    rows = dropped.collect()
-    assert [(r.batch_id, r.vehicle, r.speed) for r in rows] == [(4, "a", 90.0)]
-    assert rows[0].late_watermark == dt.datetime(2024, 1, 1, 0, 0, 30)
-    per_batch = {r.batch_id: r.reported_dropped for r in batches.collect()}
-    assert per_batch[4] == 1 and sum(per_batch.values()) == 1
+    # One arrival hour for each file, as the stream takes one file at a time.
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"part-(\d+)", 1).cast("long")
+    records = spark.read.parquet(topic).withColumn("timestamp", F.timestamp_seconds(number * 3600))
+    expected = None
+    for files in (1, 2, 8):
+        rows = late_fixes(records.repartition(files)).collect()
+        assert sorted(r.batch_id for r in rows) == list(range(len(SEQUENCE)))
+        dropped = [(r.batch_id, r.vehicle, r.speed, r.late_watermark) for r in rows if r.dropped]
+        assert dropped == [(4, "a", 90.0, dt.datetime(2024, 1, 1, 0, 0, 30))]
+        expected = expected or sorted(map(str, rows))
+        assert sorted(map(str, rows)) == expected
 
 
 def test_monitor_restart_keeps_every_fix_once(spark, small, scratch):
@@ -191,10 +193,25 @@ def test_monitor_records_late_rows(spark, scratch):
         write_topic_file(topic, f"part-{i:03d}.parquet", batch, i)
     anchors = px.AnchorIndex(spark.createDataFrame([(1, 0.0, 0.0)], ANCHOR_SCHEMA))
     out = os.path.join(scratch, "monitor")
-    run = monitor.start_monitor(stream_topic_log(spark, topic, maxFilesPerTrigger=1), anchors, out, trigger=AVAILABLE_NOW)
-    run.wait()
-    late = monitor.record_late_rows(spark, run, f"{out}/late_rows")
-    assert late.agg(F.sum("dropped")).first()[0] == 1
+    # The window branch alone, restarted half-way like the monitor, tells what to expect.
+    expected = {}
+    retention = "spark.sql.streaming.numRecentProgressUpdates"
+    for files in ("part-00[0-2].parquet", "part-*.parquet"):
+        records = stream_topic_log(spark, topic, maxFilesPerTrigger=1, pathGlobFilter=files)
+        alone = start_stream(
+            monitor.windowed_speed_stream(fx.decode_fixes(records)), "alone", f"{scratch}/ck", sink="noop", trigger=AVAILABLE_NOW
+        )
+        await_all([alone])
+        expected |= {p["batchId"]: p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in alone.recentProgress}
+        # Spark itself remembers a single update of the monitor's queries.
+        spark.conf.set(retention, "1")
+        try:
+            monitor.start_monitor(records, anchors, out, trigger=AVAILABLE_NOW).wait()
+        finally:
+            spark.conf.unset(retention)
+    late = monitor.late_rows(spark, out).collect()
+    assert {r.batch_id: r.dropped for r in late} == expected and sum(expected.values()) > 0
+    assert sum(r.input_rows for r in late) == sum(len(b) for b in SEQUENCE)
     assert spark.read.parquet(f"{out}/raw").count() == sum(len(b) for b in SEQUENCE)
 
 

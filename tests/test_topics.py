@@ -1,12 +1,16 @@
+import subprocess
+import sys
 
 import pytest
 from pyspark.sql import functions as F
 
+from cairn.plans import streams
 from cairn.sources.topics import (
     Broker,
     key_value_text,
     message_frame,
     publish,
+    publish_stream,
     read_topic,
     resolve_broker,
     stream_topic,
@@ -22,10 +26,10 @@ def test_broker_parsing():
         Broker.parse("  ")
 
 
-def test_broker_required_outside_local_defaults(spark):
+def test_broker_is_required(spark):
     spark.conf.unset("cairn.broker")
     with pytest.raises(ValueError):
-        resolve_broker(spark, None, allow_local_default=False)
+        resolve_broker(spark, None)
     with pytest.raises(ValueError):
         publish(spark.range(1).select(*message_frame(F.lit("x"))), None, "t")
     spark.conf.set("cairn.broker", "kafka://h:9092")
@@ -52,17 +56,59 @@ def test_batch_publish_then_stream_tail(spark, scratch):
     q = start_stream(tail, "tail", f"{scratch}/ck", sink="parquet", path=f"{scratch}/tail", trigger=AVAILABLE_NOW)
     await_all([q])
     assert spark.read.parquet(f"{scratch}/tail").count() == 5
-    with pytest.raises(ValueError):
-        stream_topic(spark, broker, "huts", starting="latest")
 
 
-def test_console_sink_does_not_truncate(spark, scratch):
-    long_value = "x" * 300
+def test_record_ids_never_repeat(spark, scratch):
     broker = Broker.parse(scratch)
-    publish(spark.range(1).select(*message_frame(F.lit(long_value))), broker, "t")
-    q = start_stream(key_value_text(stream_topic(spark, broker, "t")), "console_tail", f"{scratch}/ck2", trigger=AVAILABLE_NOW)
-    await_all([q])
-    assert q.lastProgress["sink"]["description"].startswith("org.apache.spark.sql.execution.streaming")
+    messages = spark.range(40).repartition(4).select(*message_frame(F.col("id").cast("string")))
+    first, second = publish(messages, broker, "t"), publish(messages, broker, "t")
+    source = f"{scratch}/in"
+    for _ in range(3):
+        messages.coalesce(1).write.mode("append").parquet(source)
+    stream = spark.readStream.schema(messages.schema).option("maxFilesPerTrigger", 1).parquet(source)
+    await_all([publish_stream(stream, broker, "t", f"{scratch}/ck", f"{scratch}/copies", trigger=AVAILABLE_NOW)])
+    log = read_topic(spark, broker, "t")
+    assert log.count() == 200 and log.select("topic", "partition", "offset").distinct().count() == 200
+    assert first.count() == second.count() == 40
+    assert spark.read.parquet(f"{scratch}/copies").count() == 120
+
+
+def test_stream_from_latest_record(spark, scratch):
+    broker = Broker.parse(f"{scratch}/topics")
+
+    def send(text):
+        publish(spark.range(3).select(*message_frame(F.lit(text))), broker, "huts")
+
+    def tail():
+        source = streams.Subscription("huts", broker, "latest")
+        return sorted(r.value for r in streams.hut_topic_tail(spark, scratch, f"{scratch}/tail", source).collect())
+
+    send("before")
+    assert tail() == []
+    send("after")
+    assert tail() == ["after"] * 3
+    send("later")
+    assert tail() == ["after"] * 3 + ["later"] * 3
+
+
+CONSOLE_TAIL = """
+import sys
+from pyspark.sql import SparkSession
+from cairn.sources.topics import Broker, key_value_text, stream_topic
+from cairn.streaming.sinks import AVAILABLE_NOW, await_all, start_stream
+
+spark = SparkSession.builder.master("local[1]").config("spark.ui.enabled", "false").getOrCreate()
+stream = key_value_text(stream_topic(spark, Broker.parse(sys.argv[1]), "t"))
+await_all([start_stream(stream, "tail", sys.argv[1] + "/ck", trigger=AVAILABLE_NOW)])
+"""
+
+
+def test_console_sink_shows_all_rows_in_full(spark, scratch):
+    rows = spark.range(30).select(*message_frame(F.concat(F.lit("x" * 300), F.col("id").cast("string"))))
+    publish(rows, Broker.parse(scratch), "t")
+    # The JVM prints to its own standard output, so it runs in a process of its own.
+    shown = subprocess.run([sys.executable, "-c", CONSOLE_TAIL, scratch], capture_output=True, text=True, check=True, timeout=120).stdout
+    assert all(f"{'x' * 300}{i}" in shown for i in range(30))
 
 
 def test_kafka_transport_reaches_the_connector(spark):
