@@ -20,7 +20,7 @@ TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 2
 # Each task keeps the ids of the first so many words it meets, which include all frequent ones.
-REMEMBERED_WORDS = 400_000
+REMEMBERED_WORDS = 800_000
 LONGEST_REMEMBERED = 64
 
 
