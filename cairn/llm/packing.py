@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -20,15 +21,18 @@ TOKENIZER = "word_bpe_49k.json"
 CAPACITY = 4096
 END_ID = 2
 # Each task keeps the ids of the first so many words it meets, which include all frequent ones.
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 400_000
 LONGEST_REMEMBERED = 64
+CLOSING_MARK = re.compile(r"(?<=[a-z])([.,])(?=[ \n])")
 
 
 class Encoder(dict):
     """Token ids of texts, as little-endian unsigned 32-bit numbers.
 
-    The vocabulary never joins characters across a space or line break, so a
-    text is encoded word by word and each frequent word only once a task.
+    The vocabulary never joins characters across a space or line break, nor a
+    letter with punctuation that is not an apostrophe, and knows no upper case.
+    So a text is encoded word by word, without case and closing marks, and each
+    frequent word only once a task.
     """
 
     def __init__(self, path: str):
@@ -42,7 +46,10 @@ class Encoder(dict):
         return ids
 
     def encode(self, text: str) -> bytes:
-        return b"".join([self[word] for word in text.replace("\n", " ").split(" ")])
+        # Special tokens such as <|endoftext|> are matched before case is dropped.
+        if text.isascii() and "<|" not in text:
+            text = text.lower()
+        return b"".join([self[word] for word in CLOSING_MARK.sub(r" \1", text).replace("\n", " ").split(" ")])
 
 
 @lru_cache(maxsize=1)
@@ -66,9 +73,11 @@ def token_pieces(
 
     def cut(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for frame in (frame.iloc[at : at + 1000] for frame in frames for at in range(0, len(frame), 1000)):
-            rows = []
+            rows, last, ids = [], None, b""
             for key, content in zip(frame["doc_id"], frame["text"]):
-                ids = encoder(path).encode(content) + end
+                # A repeated document often follows itself.
+                if content != last:
+                    last, ids = content, encoder(path).encode(content) + end
                 for at in range(0, len(ids), step):
                     piece = ids[at : at + step]
                     rows.append((key, at // 4, len(piece) // 4, len(ids) // 4, piece))
