@@ -156,4 +156,5 @@ def language_of(docs: DataFrame, model: LanguageModel, text: str = "text") -> Co
         for texts in batches:
             yield pd.DataFrame([scorer.predict(text) for text in texts], columns=["lang", "score"])
 
-    return predict(F.col(text))
+    # Otherwise a filter on the result would score every text once more.
+    return predict.asNondeterministic()(F.col(text))
