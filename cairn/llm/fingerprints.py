@@ -104,10 +104,11 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
     ``edited_sha256``, ``fingerprint``, ``edited_fingerprint``, ``near_edited``
     and ``near_next``: the estimated similarity to the copy and to the next
     text.  A null text counts as empty, and empty texts are equal to each
-    other.  Ids must be integers and not null; rows that repeat an id follow
+    other.  A null id comes after all others.  Rows that repeat an id follow
     each other in an order that is not fixed.  Other columns are ignored.
     """
-    rows = docs.select(F.col(doc_id).cast("long").alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
+    no_id = F.lit(-(2**63))
+    rows = docs.select(F.coalesce(F.col(doc_id).cast("long"), no_id).alias("doc_id"), F.coalesce(F.col(text), F.lit("")).alias("text"))
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         held = None
@@ -134,7 +135,8 @@ def edited_fingerprints(docs: DataFrame, doc_id: str = "doc_id", text: str = "te
                 }
             )
 
-    return with_successor(rows, "doc_id").mapInPandas(
+    found = with_successor(rows, "doc_id").mapInPandas(
         compare,
         "doc_id long, n_chars long, edited_sha256 string, fingerprint string, edited_fingerprint string, near_edited double, near_next double",
     )
+    return found.withColumn("doc_id", F.nullif("doc_id", no_id))

@@ -90,9 +90,8 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
     """How many words of every document a weighted mix of the sources takes."""
-    docs = read_table(spark, folder, "documents").select("doc_id", "source", "text")
-    taken, _ = mixing.mix_sources(docs, MIX_WEIGHTS)
-    return taken.select("doc_id", "size", "source_size", "target", "taken")
+    taken, _ = mixing.mix_sources(read_table(spark, folder, "documents"), MIX_WEIGHTS, keep=["doc_id"])
+    return taken.select("doc.doc_id", "size", "source_size", "target", "taken")
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

@@ -85,30 +85,39 @@ def mixed_blocks(docs: DataFrame, sources: list, aims: list[float], most: int, s
 
 
 def mix_sources(
-    docs: DataFrame, weights: list[float], share: float = 1.5, most: int = 2, source: str = "source", text: str = "text", seed: int = 0
+    docs: DataFrame,
+    weights: list[float],
+    keep: list[str],
+    share: float = 1.5,
+    most: int = 2,
+    source: str = "source",
+    text: str = "text",
+    seed: int = 0,
 ) -> tuple[DataFrame, DataFrame]:
     """Mix the sources of ``docs`` by weight.
 
     Sources in code point order, null last, take ``weights`` in turn and share
     ``share`` times all words; none is used more than ``most`` times over.
-    Returns two tables.  The first is ``docs`` with ``row``, ``size``,
-    ``source_size``, ``target`` (its source's) and ``taken``: the words the
-    mix takes of the row, repeats counted, never above ``most * size``.  The
-    second holds the mix (see ``mixed_blocks``), joined by ``row``.
+    Returns two tables.  The first has one row per row of ``docs``: ``doc``
+    (its columns named in ``keep``), ``row``, ``size``, ``source_size``,
+    ``target`` (its source's) and ``taken``: the words the mix takes of the
+    row, repeats counted, never above ``most * size``.  The second holds the
+    mix (see ``mixed_blocks``), joined by ``row``.
 
     A document without words takes part with size 0.  Repeated rows count
     separately.  An empty table gives an empty mix.  The number of distinct
     sources, not that of documents, must fit the driver.
     """
     # The row number keeps repeated documents apart and is fixed by writing it.
-    keep = [F.col(f"`{c}`") for c in docs.columns if c != text]
-    known = staged(docs.select(*keep, F.monotonically_increasing_id().alias("row"), word_count(F.col(text)).alias("size")), "mix-sizes")
-    sources = known.groupBy(source).agg(F.sum("size").alias("size")).collect()
-    sources.sort(key=lambda s: (s[source] is None, s[source] or ""))
+    doc = F.struct(*[F.col(f"`{c}`") for c in keep]).alias("doc")
+    number, size = F.monotonically_increasing_id().alias("row"), word_count(F.col(text)).alias("size")
+    known = staged(docs.select(doc, F.col(source).alias("source"), number, size), "mix-sizes")
+    sources = known.groupBy("source").agg(F.sum("size").alias("size")).collect()
+    sources.sort(key=lambda s: (s["source"] is None, s["source"] or ""))
     aims = targets([s["size"] for s in sources], [weights[i % len(weights)] for i in range(len(sources))], share, most)
-    table = [(s[source], i, s["size"], aim) for i, (s, aim) in enumerate(zip(sources, aims))]
+    table = [(s["source"], i, s["size"], aim) for i, (s, aim) in enumerate(zip(sources, aims))]
     shares = docs.sparkSession.createDataFrame(table, "source_name string, source_no int, source_size long, target double")
-    located = known.join(F.broadcast(shares), F.col(source).eqNullSafe(F.col("source_name"))).drop("source_name")
+    located = known.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("source_name"))).drop("source", "source_name")
     mix = staged(mixed_blocks(located.select("row", "source_no", "size"), sources, aims, most, seed), "mix")
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
     return located.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0))).drop("source_no"), mix

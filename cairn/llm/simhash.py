@@ -112,8 +112,9 @@ def simhash_groups(docs: DataFrame, shingle: int, distance: int, doc_id: str = "
     bits.  Returns one row per row of ``docs``: ``doc_id``, ``print`` (the
     fingerprint as a signed long) and ``component``, the smallest id reachable
     over links.  Null and empty texts have fingerprint 0 and link like any
-    other.  Ids must be integers and not null; rows that repeat an id are
-    linked with each other.  Other columns are ignored.
+    other.  Ids may be of any type that sorts, and may repeat.  A null id takes
+    part but names no group: one of such rows alone has a null ``component``.
+    Other columns are ignored.
 
     Equal fingerprints are merged before any comparison, so a text copied many
     times takes part once.
@@ -124,7 +125,10 @@ def simhash_groups(docs: DataFrame, shingle: int, distance: int, doc_id: str = "
         return pd.Series([simhash(t, shingle) for t in texts], dtype="int64")
 
     prints = staged(docs.select(F.col(doc_id).alias("doc_id"), fingerprint(F.col(text)).alias("print")), "simhash")
-    nodes = staged(prints.groupBy("print").agg(F.min("doc_id").alias("node"), F.count("*").alias("copies")), "simhash-nodes")
-    smallest = components(close_links(nodes, distance))
-    classes = nodes.join(smallest, "node", "left").select("print", "copies", F.coalesce("component", "node").alias("component"))
+    nodes = staged(prints.groupBy("print").agg(F.min("doc_id").alias("first"), F.count("*").alias("copies")), "simhash-nodes")
+    reach = components(close_links(nodes.select("print", F.col("print").alias("node")), distance))
+    grouped = nodes.join(reach.withColumnRenamed("node", "print"), "print", "left").withColumn("component", F.coalesce("component", "print"))
+    # Groups of several fingerprints take the smallest id of all of them.
+    names = grouped.groupBy("component").agg(F.min("first").alias("name"))
+    classes = grouped.join(names, "component").select("print", "copies", F.col("name").alias("component"))
     return join_counted(prints, classes, "print", "copies", prints.count())

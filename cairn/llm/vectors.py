@@ -7,12 +7,12 @@ from functools import lru_cache
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from cairn.llm.components import components
 from cairn.llm.runs import links_in_runs, spanning_links, whole_runs
-from cairn.llm.staging import staged
+from cairn.llm.staging import join_counted, staged
 
 ROTATIONS = 4
 BANDS = 10
@@ -149,14 +149,17 @@ def candidate_groups(vectors: DataFrame, threshold: float) -> DataFrame:
 
 
 def exact_links(vectors: DataFrame, clusters: DataFrame, threshold: float) -> DataFrame:
-    """Exact cosines within each cluster: ``id``, links counted in a block, and a linked ``parent``."""
+    """Exact cosines within each cluster: ``id``, links counted in a block, and a linked ``parent``.
+
+    A link counts as often as the other vector occurs (``copies``).
+    """
 
     def compare(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in whole_runs(frames, "block"):
             for _, frame in batch.groupby("block", sort=False):
                 frame = frame.drop_duplicates("id")
                 crossing = frame["part"].iloc[0] != frame["other"].iloc[0]
-                ids, parts = frame["id"].to_numpy(), frame["part"].to_numpy()
+                ids, parts, copies = frame["id"].to_numpy(), frame["part"].to_numpy(), frame["copies"].to_numpy(np.float64)
                 unit = next(iter(unit_vectors(frame["vector"])[1].values()))[1]
 
                 def near(i, others):
@@ -170,17 +173,24 @@ def exact_links(vectors: DataFrame, clusters: DataFrame, threshold: float) -> Da
                         close &= parts[at : at + 1000, None] != parts
                     else:
                         close[np.arange(len(close)), at + np.arange(len(close))] = False
-                    counts[at : at + 1000] = close.sum(axis=1)
+                    counts[at : at + 1000] = close @ copies
                 parent = ids.copy()
                 a, b = spanning_links(len(ids), near)
                 parent[b] = ids[a]
                 yield pd.DataFrame({"id": ids, "links": counts, "parent": parent})
 
-    rows = vectors.join(clusters, "id").select("cluster", "id", "vector")
+    rows = vectors.join(clusters, "id").select("cluster", "id", "vector", "copies")
     blocks = split_blocks(rows, "cluster", clusters.groupBy("cluster").agg(F.count("*").alias("n")))
     return blocks.drop("cluster").repartition("block").sortWithinPartitions("block").mapInPandas(compare, "id long, links long, parent long")
 
 
+def comparable(vector: Column) -> Column:
+    """Whether a vector has a direction: not null, empty or zero, all components finite."""
+    low, high, infinity = F.array_min(vector), F.array_max(vector), F.lit(float("inf"))
+    whole = F.size(F.array_compact(vector)) == F.size(vector)
+    return F.coalesce(whole & (low > -infinity) & (high < infinity) & ((low != 0) | (high != 0)), F.lit(False))
+
+
 def similar_vectors(
     table: DataFrame, threshold: float, vec_id: str = "vec_id", vector: str = "embedding", label: str = "label"
 ) -> DataFrame:
@@ -190,8 +200,11 @@ def similar_vectors(
     linked directly) and ``component`` (smallest id reachable, itself
     included).  A null label, and a vector that is null, empty, zero or holds a
     null or non-finite component, links with nothing, as do vectors of
-    different lengths.  Ids must be integers and not null; one that repeats
-    counts as one vector.  Other columns are ignored.
+    different lengths.  A null id links with nothing either; one that repeats
+    with an equal vector counts once.  Other columns are ignored.
+
+    Equal vectors of a label are merged before any comparison, so a vector
+    copied many times takes part once, with its number of copies.
 
     Vectors meet in buckets of a few code bits, where only codes travel: 64
     dimensions take 48 bytes instead of 256.  Estimates from the codes discard
@@ -200,12 +213,21 @@ def similar_vectors(
     it shares no bucket directly or over common neighbours.
     """
     rows = table.select(F.col(vec_id).alias("id"), F.col(label).cast("string").alias("label"), F.col(vector).alias("vector"))
-    usable = rows.filter("label is not null and vector is not null")
-    clusters = staged(candidate_groups(usable, threshold), "vector-clusters")
-    exact = staged(exact_links(usable, clusters, threshold), "vector-links")
+    usable = F.col("id").isNotNull() & F.col("label").isNotNull() & comparable(F.col("vector"))
+    # Two 64-bit hashes tell any number of different vectors apart.
+    content = F.struct(F.xxhash64("label", "vector").alias("a"), F.xxhash64(F.lit(SEED), "label", "vector").alias("b"))
+    keyed = rows.withColumn("content", F.when(usable, content))
+    members = keyed.filter("content is not null").select("id", "content")
+    classes = staged(members.distinct().groupBy("content").agg(F.min("id").alias("id"), F.count("*").alias("copies")), "vector-classes")
+    single = keyed.filter("content is not null").join(classes, ["id", "content"]).select("id", "label", "vector", "copies")
+    clusters = staged(candidate_groups(single, threshold), "vector-clusters")
+    exact = staged(exact_links(single, clusters, threshold), "vector-links")
     reach = components(exact.select(F.col("id").alias("a"), F.col("parent").alias("b")))
     counts = exact.groupBy("id").agg(F.sum("links").alias("links"))
-    linked = counts.join(reach.withColumnRenamed("node", "id"), "id", "left")
-    return rows.select("id").join(linked, "id", "left").select(
-        F.col("id").alias("vec_id"), F.coalesce("links", F.lit(0)).alias("n_links"), F.coalesce("component", "id").alias("component")
+    linked = classes.join(counts, "id", "left").join(reach.withColumnRenamed("node", "id"), "id", "left")
+    found = linked.select(
+        "content", "copies", (F.coalesce("links", F.lit(0)) + F.col("copies") - 1).alias("n_links"), F.coalesce("component", "id").alias("component")
     )
+    alone = keyed.filter("content is null").select(F.col("id").alias("vec_id"), F.lit(0).cast("long").alias("n_links"), F.col("id").alias("component"))
+    together = join_counted(members, found, "content", "copies", members.count())
+    return together.select(F.col("id").alias("vec_id"), "n_links", "component").unionByName(alone)

@@ -26,10 +26,16 @@ def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Data
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of each near-duplicate group."""
-    groups = simhash.simhash_groups(docs, SHINGLE_WORDS, SIMHASH_DISTANCE)
-    kept = groups.filter("doc_id = component").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").dropDuplicates(["doc_id"]).select(*docs.columns)
+    """Keep the document with the smallest id of each near-duplicate group.
+
+    A missing id counts as the largest.  Different texts under one id are
+    different documents.
+    """
+    identity = F.struct(F.coalesce("doc_id", F.lit(2**63 - 1)).alias("id"), F.xxhash64("text").alias("text"))
+    known = docs.withColumn("_identity", identity)
+    groups = simhash.simhash_groups(known, SHINGLE_WORDS, SIMHASH_DISTANCE, doc_id="_identity")
+    kept = groups.filter("doc_id = component").select(F.col("doc_id").alias("_identity"))
+    return known.join(kept, "_identity", "left_semi").dropDuplicates(["_identity"]).select(*docs.columns)
 
 
 def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -43,10 +49,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
     A document appears as often as the mix takes its words, rounded.
     """
-    taken, _ = mixing.mix_sources(docs.select("doc_id", "source", "text"), MIX_WEIGHTS)
+    taken, _ = mixing.mix_sources(docs, MIX_WEIGHTS, keep=docs.columns)
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    times = taken.filter("taken > 0").select("doc_id", copies.alias("_copies")).filter("_copies > 0")
-    return docs.join(times, "doc_id").withColumn("_copy", F.explode(F.sequence(F.lit(1), "_copies"))).select(*docs.columns)
+    used = taken.filter("taken > 0").select("doc", copies.alias("copies")).filter("copies > 0")
+    return used.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

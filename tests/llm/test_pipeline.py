@@ -29,6 +29,17 @@ def test_stages_on_odd_rows(spark, corpus, texts):
     assert {r.doc_id for r in after["packing"]} == set(copies)
 
 
+def test_missing_and_repeated_ids(spark):
+    words = "several words of one and the same text"
+    rows = [(1, words, "en", "a", 0), (1, "an unlike text that shares its id", "en", "a", 0), (None, words, "en", "a", 0), (None, "a text whose id is not known", None, None, None)]
+    docs = spark.createDataFrame(rows * 2, "doc_id long, text string, lang string, source string, n_chars long")
+    single = sorted(r.text for r in pipeline.drop_near_duplicates(spark, docs, "").collect())
+    assert single == sorted({r[1] for r in rows})
+    copies = Counter(r.text for r in pipeline.mix_sources(spark, docs, "").collect())
+    assert set(copies) <= {r[1] for r in rows} and max(copies.values()) <= 8
+    assert sum(len(t.split()) * n for t, n in copies.items()) <= 2 * sum(len(r[1].split()) for r in rows * 2)
+
+
 def test_empty_table(spark, empty):
     assert pipeline.run(spark, empty).count() == 0
 
