@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.llm.positions import with_positions
-from cairn.llm.staging import staged
+from cairn.llm.staging import join_counted, staged
 
 ROUNDS = 10
 
@@ -30,7 +30,8 @@ def balanced_shards(rows: DataFrame, links: DataFrame, shards: int, rounds: int
     total = rows.count()
     quota = [total // shards + (shard < total % shards) for shard in range(shards)]
     shared = links.filter("link is not null").groupBy("link").agg(F.count("*").alias("members")).filter("members > 1")
-    members = staged(links.select("row", "link").join(shared, "link").distinct(), "members")
+    linked = join_counted(links.select("row", "link"), shared.withColumn("carriers", F.col("members")), "link", "carriers", total)
+    members = staged(linked.distinct(), "members")
     # A group too large for one shard settles on several, chosen by row.
     homes = F.ceil(F.col("members") / max(1, quota[-1])).cast("int")
     first = with_positions(members.select("row").distinct().select(F.lit(0).alias("all"), "row", F.xxhash64("row").alias("mix")), "all", ["mix", "row"])
@@ -41,10 +42,10 @@ def balanced_shards(rows: DataFrame, links: DataFrame, shards: int, rounds: int
         by_votes = Window.partitionBy("link").orderBy(F.desc("votes"), F.xxhash64("link", "shard"))
         ranked = tally.withColumn("rank", F.row_number().over(by_votes))
         homes_of = ranked.filter(F.col("rank") <= homes).groupBy("link").agg(F.sort_array(F.collect_list("shard")).alias("homes"), F.max("votes").alias("pull"))
-        leaving = ranked.filter(F.col("rank") > homes).join(homes_of, "link").select("link", "shard", "homes", (F.col("pull") - F.col("votes")).alias("gain"))
+        leaving = ranked.filter(F.col("rank") > homes).join(homes_of, "link").select("link", "shard", "votes", "homes", (F.col("pull") - F.col("votes")).alias("gain"))
         target = F.element_at("homes", (F.pmod(F.xxhash64("row"), F.size("homes")) + 1).cast("int"))
         wishes = (
-            state.join(leaving, ["link", "shard"])
+            join_counted(state, leaving, ["link", "shard"], "votes", total)
             .select("row", "shard", target.alias("to"), "gain")
             .groupBy("row", "shard")
             .agg(F.max_by("to", F.struct("gain", "to")).alias("to"), F.max("gain").alias("gain"))

@@ -24,7 +24,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def join_counted(rows: DataFrame, table: DataFrame, key: str, count: str, total: int) -> DataFrame:
+def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], count: str, total: int) -> DataFrame:
     """Inner join of many ``rows`` to one row per key, for keys of any frequency.
 
     ``table`` holds one row per ``key`` and, in ``count``, how many of the
