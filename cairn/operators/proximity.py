@@ -15,10 +15,14 @@ copied to each) so that one busy cell cannot pile into one task.
 
 from __future__ import annotations
 
+import math
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.functions.geo import ball_cell_ranges, cell_edge_m, haversine_m, point_cell
+from cairn.functions.geo import EARTH_RADIUS_M, ball_cell_ranges, cell_edge_m, haversine_m, point_cell
+from cairn.sources.tables import written_once
 
 DEFAULT_RADIUS_M = 10.0
 
@@ -28,6 +32,9 @@ BROADCAST_CELL_ROWS = 2_000_000
 # Number of sub-keys a cell is split into when the join shuffles.
 DEFAULT_SALT = 16
 
+# Growth of the radius between two searches for the nearest anchor.
+WIDENING = 8
+
 _CELL = ["_cx", "_cy", "_cz"]
 _JOIN_KEYS = [*_CELL, "_salt"]
 
@@ -161,3 +168,23 @@ def anchor_counts(pairs: DataFrame, anchors: DataFrame, index: AnchorIndex | Non
             F.coalesce(F.col("vehicles"), F.lit(0)).cast("bigint").alias("vehicles"),
         )
     )
+
+
+def nearest_anchors(points: DataFrame, anchors: DataFrame, key: str) -> DataFrame:
+    """Each point with its nearest anchor, however far, and ``distance_m``.
+
+    ``key`` is unique.  Points look for anchors within the default radius
+    first; those that find none try again with a radius ``WIDENING`` times
+    greater, up to half the Earth's girth.  So only points far from everything
+    meet many anchors.  Of equally near anchors the lowest id is taken.  Points
+    without a coordinate, and all points if there is no anchor, are left out.
+    """
+    left, radius, found = written_once(points, "points"), DEFAULT_RADIUS_M, []
+    while True:
+        pairs = anchor_pairs(left, AnchorIndex(anchors, radius), keep=[key])
+        nearest = pairs.groupBy(key).agg(F.min(F.struct("distance_m", "anchor_id")).alias("nearest"))
+        found.append(written_once(left.join(nearest, key).select(*points.columns, "nearest.anchor_id", "nearest.distance_m"), "nearest"))
+        left = written_once(left.join(found[-1], key, "left_anti"), "points")
+        if radius > math.pi * EARTH_RADIUS_M or left.isEmpty():
+            return reduce(DataFrame.unionByName, found)
+        radius *= WIDENING
