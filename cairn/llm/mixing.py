@@ -6,6 +6,7 @@ import math
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -115,8 +116,10 @@ def mix_sources(
     sources = known.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sources.sort(key=lambda s: (s["source"] is None, s["source"] or ""))
     aims = targets([s["size"] for s in sources], [weights[i % len(weights)] for i in range(len(sources))], share, most)
-    table = [(s["source"], i, s["size"], aim) for i, (s, aim) in enumerate(zip(sources, aims))]
-    shares = docs.sparkSession.createDataFrame(table, "source_name string, source_no int, source_size long, target double")
+    # An Arrow table, unlike a list of rows, needs no Python worker to become a DataFrame.
+    columns = [[s["source"] for s in sources], range(len(sources)), [s["size"] for s in sources], aims]
+    types = {"source_name": pa.string(), "source_no": pa.int32(), "source_size": pa.int64(), "target": pa.float64()}
+    shares = docs.sparkSession.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types)))
     located = known.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("source_name"))).drop("source", "source_name")
     mix = staged(mixed_blocks(located.select("row", "source_no", "size"), sources, aims, most, seed), "mix")
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
