@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from cairn.session import run_folder
@@ -40,17 +40,20 @@ def join_counted(rows: DataFrame, table: DataFrame, key: str | list[str], count:
 
 
 def sample_rows(df: DataFrame, row_id: str, size: int, within: str | None = None) -> DataFrame:
-    """At most ``size`` rows (of each value of ``within``), picked by a hash of ``row_id``.
+    """At most ``size`` rows (of each non-null value of ``within``), picked by a hash of ``row_id``.
 
-    Only ids are compared; the rows themselves are fetched by a broadcast of
-    the chosen ids, whose number is bounded by ``size``.
+    The rows with the smallest hashes are taken.  Counts by the hash's
+    magnitude first show which magnitudes can hold them, so only a small
+    multiple of ``size`` ids is ever sorted, however many tasks read ``df``.
+    The rows themselves are fetched by a broadcast of the chosen ids.
     """
-    keys = df.select(row_id, *([within] if within else []), F.xxhash64(row_id).alias("_pick"))
-    if within:
-        from pyspark.sql import Window
-
-        order = Window.partitionBy(within).orderBy("_pick", row_id)
-        keys = keys.withColumn("_nth", F.row_number().over(order)).filter(F.col("_nth") <= size)
-    else:
-        keys = keys.orderBy("_pick", row_id).limit(size)
-    return df.join(F.broadcast(keys.select(row_id).distinct()), row_id, "left_semi")
+    group = F.col(within) if within else F.lit(0)
+    keys = df.select(row_id, group.alias("_group"), F.shiftrightunsigned(F.xxhash64(row_id), 1).alias("_pick"))
+    keys = keys.withColumn("_magnitude", F.floor(F.log2(F.col("_pick").cast("double") + 1)))
+    counts = keys.groupBy("_group", "_magnitude").agg(F.count("*").alias("_rows"))
+    smaller = F.sum("_rows").over(Window.partitionBy("_group").orderBy("_magnitude")) - F.col("_rows")
+    needed = counts.withColumn("_smaller", smaller).filter(F.col("_smaller") < size).groupBy("_group").agg(F.max("_magnitude").alias("_last"))
+    near = keys.join(F.broadcast(needed), "_group").filter("_magnitude <= _last")
+    nth = F.row_number().over(Window.partitionBy("_group").orderBy("_pick", row_id))
+    chosen = near.withColumn("_nth", nth).filter(F.col("_nth") <= size).select(row_id).distinct()
+    return df.join(F.broadcast(chosen), row_id, "left_semi")
