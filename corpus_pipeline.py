@@ -56,9 +56,14 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Lay every document's tokens out in sequences of 4096."""
-    pieces = packing.token_pieces(docs)
-    return packing.assign_sequences(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), ["doc_id", "start"])
+    """Lay every document's tokens out in sequences of 4096.
+
+    Places are found from the lengths alone and joined to the ``ids``, so the
+    tokens themselves are moved only once.
+    """
+    pieces = staged(packing.token_pieces(docs).withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    places = packing.assign_sequences(pieces.select("piece", "doc_id", "start", "length"), ["doc_id", "start"])
+    return pieces.join(places.select("piece", "sequence_id", "offset"), "piece").drop("piece")
 
 
 STAGES = [

@@ -1,8 +1,11 @@
 """The corpus pipeline: each stage's decisions take effect on what the one before it kept."""
 
+import os
 from collections import Counter
 
+import numpy as np
 from pyspark.sql import functions as F
+from tokenizers import Tokenizer
 
 import corpus_pipeline as pipeline
 from cairn.llm.staging import staged
@@ -44,6 +47,17 @@ def test_empty_table(spark, empty):
     assert pipeline.run(spark, empty).count() == 0
 
 
+def test_packed_pieces_hold_their_tokens(spark):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json"))
+    texts = {1: "a short text", 2: "many words " * 5000, 3: ""}
+    docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
+    rows = sorted(pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r.doc_id, r.start))
+    for doc, text in texts.items():
+        ids = np.frombuffer(b"".join(r.ids for r in rows if r.doc_id == doc), "<u4").tolist()
+        assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
+    assert all(len(r.ids) == 4 * r.length and r.offset + r.length <= 4096 for r in rows)
+
+
 def test_run_matches_the_stages(spark, corpus):
     placed = pipeline.run(spark, corpus)
     assert placed.groupBy("sequence_id").agg(F.sum("length").alias("n")).filter("n > 4096").count() == 0
