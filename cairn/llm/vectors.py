@@ -15,7 +15,8 @@ from cairn.llm.runs import links_in_runs, spanning_links, whole_runs
 from cairn.llm.staging import join_counted, staged
 
 ROTATIONS = 4
-BANDS = 10
+# A pair at cosine 0.93 shares no band about once in 17,000.
+BANDS = 40
 BAND_BITS = 12
 # Width of the confidence bound in standard deviations: a pair at the
 # threshold is rejected unseen about once in 30,000.
@@ -25,18 +26,23 @@ BLOCK = 20_000
 SEED = 7
 
 
+def random_rotations(dims: int, count: int, seed: int | list[int]) -> np.ndarray:
+    rng = np.random.default_rng(seed)
+    return np.stack([np.linalg.qr(rng.standard_normal((dims, dims)))[0] for _ in range(count)])
+
+
 @lru_cache(maxsize=16)
 def rotations(dims: int) -> np.ndarray:
     """Random orthogonal matrices, the same in every task."""
-    rng = np.random.default_rng(SEED + dims)
-    return np.stack([np.linalg.qr(rng.standard_normal((dims, dims)))[0] for _ in range(ROTATIONS)])
+    return random_rotations(dims, ROTATIONS, SEED + dims)
 
 
 @lru_cache(maxsize=16)
-def band_bits(dims: int) -> np.ndarray:
-    """The code bits that make up each band."""
-    rng = np.random.default_rng(SEED - 1)
-    return rng.permutation(np.resize(np.arange(ROTATIONS * dims), max(ROTATIONS * dims, BANDS * BAND_BITS)))[: BANDS * BAND_BITS].reshape(BANDS, BAND_BITS)
+def band_axes(dims: int) -> np.ndarray:
+    """A direction for each bit of each band, from as many further rotations as that takes."""
+    bits = BANDS * BAND_BITS
+    axes = np.concatenate(random_rotations(dims, -(-bits // dims), [SEED, dims]), axis=1)
+    return axes[:, np.random.default_rng(SEED).permutation(axes.shape[1])[:bits]]
 
 
 def unit_vectors(vectors: pd.Series) -> tuple[np.ndarray, dict[int, tuple[np.ndarray, np.ndarray]]]:
@@ -101,13 +107,12 @@ def bucketed(vectors: DataFrame) -> DataFrame:
         for frame in frames:
             for dims, (rows, unit) in unit_vectors(frame["vector"])[1].items():
                 bits, factors = encode(unit)
-                flat = bits.reshape(len(rows), -1)
-                packed = np.packbits(flat, axis=1)
+                packed = np.packbits(bits.reshape(len(rows), -1), axis=1)
+                values = (unit @ band_axes(dims) > 0).reshape(len(rows), BANDS, BAND_BITS) @ (1 << np.arange(BAND_BITS))
                 codes = [c.tobytes() + f.tobytes() for c, f in zip(packed, factors.astype("<f4"))]
                 labels, ids = frame["label"].to_numpy()[rows], frame["id"].to_numpy()[rows]
-                for band, chosen in enumerate(band_bits(dims)):
-                    value = flat[:, chosen] @ (1 << np.arange(BAND_BITS))
-                    yield pd.DataFrame({"label": labels, "dims": dims, "band": band, "value": value, "id": ids, "code": codes})
+                for band in range(BANDS):
+                    yield pd.DataFrame({"label": labels, "dims": dims, "band": band, "value": values[:, band], "id": ids, "code": codes})
 
     rows = vectors.mapInPandas(spread, "label string, dims int, band int, value int, id long, code binary")
     return rows.select(F.xxhash64("label", "dims", "band", "value").alias("bucket"), "dims", "id", "code")
