@@ -7,17 +7,15 @@ import math
 import numpy as np
 import pandas as pd
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from cairn.llm.positions import with_positions
 from cairn.llm.staging import staged
 
 GOLDEN = (math.sqrt(5) - 1) / 2
-# The schedule has about this many slots, however large the corpus is, but no
-# block is shorter than SHORTEST_BLOCK words.
-SLOTS = 1 << 20
-SHORTEST_BLOCK = 32
+# Words of a block, however large the corpus is, so that small sources keep their place in it.
+BLOCK = 32
 
 
 def word_count(text: Column) -> Column:
@@ -43,12 +41,19 @@ def targets(sizes: list[int], weights: list[float], share: float, most: float) -
     return result
 
 
-def schedule(docs: DataFrame, aims: list[float], block: int) -> DataFrame:
+def local_table(spark: SparkSession, columns: dict[str, tuple[list, pa.DataType]]) -> DataFrame:
+    """An Arrow table, unlike a list of rows, needs no Python worker to become a DataFrame."""
+    return spark.createDataFrame(pa.table({name: pa.array(values, kind) for name, (values, kind) in columns.items()}))
+
+
+def schedule(docs: DataFrame, aims: list[int]) -> DataFrame:
     """``slot``, ``source_no`` and ``nth``: which block of which source comes when.
 
     Slot i takes the source under the point frac(i * golden ratio) on the line
     of cumulative targets.  Such points fill every stretch of the line evenly,
-    so at any time each source has had its share to within a few blocks.
+    so at any time each source has had its share to within a few blocks.  In
+    the end each has exactly the blocks that its target fills, the last one
+    perhaps in part: slots beyond that go to sources that are short of some.
     """
     total = sum(aims)
     edges = np.cumsum(aims) / total if total else np.array([1.0])
@@ -58,9 +63,16 @@ def schedule(docs: DataFrame, aims: list[float], block: int) -> DataFrame:
         points = ((slots.to_numpy() + 0.5) * GOLDEN) % 1.0
         return pd.Series(np.searchsorted(edges[:-1], points, side="right").astype(np.int32))
 
-    slots = docs.sparkSession.range(math.ceil(total / block)).toDF("slot")
-    numbered = with_positions(slots.withColumn("source_no", source("slot")), "source_no", ["slot"])
-    return numbered.withColumnRenamed("position", "nth")
+    count, blocks = math.ceil(total / BLOCK), [math.ceil(aim / BLOCK) for aim in aims]
+    slots = docs.sparkSession.range(count).toDF("slot")
+    numbered = with_positions(slots.withColumn("source_no", source("slot")), "source_no", ["slot"]).withColumnRenamed("position", "nth")
+    due = F.col("nth") < F.coalesce(F.get(F.array(*[F.lit(n).cast("long") for n in blocks or [0]]), F.col("source_no")), F.lit(0))
+    given = {r["source_no"]: r["count"] for r in numbered.groupBy("source_no").count().collect()}
+    short = [(no, nth) for no, n in enumerate(blocks) for nth in range(given.get(no, 0), n)]
+    spare = sorted(r["slot"] for r in numbered.filter(~due).select("slot").collect())
+    free = [*spare, *range(count, count + len(short))][: len(short)]
+    columns = {"slot": (free, pa.int64()), "source_no": ([no for no, _ in short], pa.int32()), "nth": ([nth for _, nth in short], pa.int64())}
+    return numbered.filter(due).select(*columns).unionByName(local_table(docs.sparkSession, columns))
 
 
 def mixed_blocks(docs: DataFrame, sources: list, aims: list[float], most: int, seed: int = 0) -> DataFrame:
@@ -69,18 +81,20 @@ def mixed_blocks(docs: DataFrame, sources: list, aims: list[float], most: int, s
     ``docs`` has ``row`` (unique), ``source_no`` (index into ``sources``) and
     ``size`` in words.  Each source's documents are shuffled by a hash of
     ``row`` and ``seed``, laid end to end up to ``most`` times, and cut into
-    blocks of equal word counts; its n-th slot takes its n-th block.
+    blocks of equal word counts until its target is met; its n-th slot takes
+    its n-th block.
     """
-    block = max(SHORTEST_BLOCK, math.ceil(sum(aims) / SLOTS))
+    whole = [round(aim) for aim in aims]
+    ends = F.array(*[F.lit(n).cast("long") for n in whole or [0]])
     lengths = F.array(*[F.lit(int(s["size"])) for s in sources]) if sources else F.array(F.lit(0))
     laid = with_positions(docs.filter("size > 0").withColumn("mix", F.xxhash64("row", F.lit(seed))), "source_no", ["mix", "row"], "size")
     passes = laid.withColumn("pass", F.explode(F.sequence(F.lit(0), F.lit(most - 1))))
     placed = passes.withColumn("begin", F.col("before") + F.col("pass") * F.get(lengths, F.col("source_no")))
-    last = F.floor((F.col("begin") + F.col("size") - 1) / block)
-    cut = placed.withColumn("nth", F.explode(F.sequence(F.floor(F.col("begin") / block), last)))
-    start = F.greatest("begin", F.col("nth") * block)
-    end = F.least(F.col("begin") + F.col("size"), (F.col("nth") + 1) * block)
-    return cut.join(schedule(docs, aims, block), ["source_no", "nth"]).select(
+    used = placed.withColumn("end", F.least(F.col("begin") + F.col("size"), F.get(ends, F.col("source_no")))).filter("begin < end")
+    cut = used.withColumn("nth", F.explode(F.sequence(F.floor(F.col("begin") / BLOCK), F.floor((F.col("end") - 1) / BLOCK))))
+    start = F.greatest("begin", F.col("nth") * BLOCK)
+    end = F.least("end", (F.col("nth") + 1) * BLOCK)
+    return cut.join(schedule(docs, whole), ["source_no", "nth"]).select(
         "slot", "row", "pass", (start - F.col("begin")).alias("first_word"), (end - start).alias("words")
     )
 
@@ -116,10 +130,13 @@ def mix_sources(
     sources = known.groupBy("source").agg(F.sum("size").alias("size")).collect()
     sources.sort(key=lambda s: (s["source"] is None, s["source"] or ""))
     aims = targets([s["size"] for s in sources], [weights[i % len(weights)] for i in range(len(sources))], share, most)
-    # An Arrow table, unlike a list of rows, needs no Python worker to become a DataFrame.
-    columns = [[s["source"] for s in sources], range(len(sources)), [s["size"] for s in sources], aims]
-    types = {"source_name": pa.string(), "source_no": pa.int32(), "source_size": pa.int64(), "target": pa.float64()}
-    shares = docs.sparkSession.createDataFrame(pa.table([pa.array(c, t) for c, t in zip(columns, types.values())], names=list(types)))
+    columns = {
+        "source_name": ([s["source"] for s in sources], pa.string()),
+        "source_no": (range(len(sources)), pa.int32()),
+        "source_size": ([s["size"] for s in sources], pa.int64()),
+        "target": (aims, pa.float64()),
+    }
+    shares = local_table(docs.sparkSession, columns)
     located = known.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("source_name"))).drop("source", "source_name")
     mix = staged(mixed_blocks(located.select("row", "source_no", "size"), sources, aims, most, seed), "mix")
     taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
