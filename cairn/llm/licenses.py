@@ -2,7 +2,12 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+from collections import Counter
+from functools import reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 # Standard notices as their licences recommend them, and the short licence texts.
@@ -50,19 +55,71 @@ def normalised(text: Column) -> Column:
 
 
 def word_pairs(text: Column) -> Column:
-    """The neighbouring word pairs of a normalised passage, repeats included."""
-    words = F.split(F.trim(text), " ")
-    return F.zip_with(F.slice(words, 1, F.size(words) - 1), F.slice(words, 2, F.size(words)), lambda a, b: F.concat_ws(" ", a, b))
+    """The neighbouring word pairs of a text over all its lines, each with the ``line`` it begins in."""
+    lines = F.split(normalised(text), "\n")
+    words = F.flatten(
+        F.transform(lines, lambda line, i: F.transform(F.filter(F.split(line, " "), lambda w: w != ""), lambda w: F.struct(w.alias("word"), (i + 1).alias("line"))))
+    )
+    following = F.slice(words, 2, F.greatest(F.size(words) - 1, F.lit(0)))
+    pairs = F.zip_with(words, following, lambda a, b: F.struct(F.concat(a["word"], F.lit(" "), b["word"]).alias("pair"), a["line"].alias("line")))
+    return F.filter(pairs, lambda p: p["pair"].isNotNull())
+
 
+def telling_words(patterns: list[list[str]], share: float) -> list[str]:
+    """Words of which every passage that can match a pattern holds at least one.
+
+    A match lacks at most ``1 - share`` of the pattern's pairs, so it is enough
+    that the words occur in more pairs than that.
+    """
+    chosen: list[str] = []
+    for pattern in patterns:
+        may_lack = len(pattern) - math.ceil(len(pattern) * share - 1e-9)
+        while len(left := [p for p in pattern if not any(word in p.split(" ") for word in chosen)]) >= len(pattern) - may_lack:
+            counts = Counter(word for pair in left for word in set(pair.split(" ")))
+            chosen.append(max(counts, key=lambda word: (min(len(word), 7), counts[word], word)))
+    return chosen
+
+
+def best_stretches(hits: Column, n: Column, share: float, min_dice: float) -> Column:
+    """The best stretch from each start: ``first`` and ``last`` pair, ``dice``, ``shared`` and ``line``.
+
+    ``hits`` are the places of a template's pairs in a document, in order.  One
+    counts in a stretch unless the template's number of such pairs is already
+    reached there, that is, unless ``back`` lies in the stretch too.
+    """
+    fewest, most = F.ceil(n * share - 1e-9).cast("int"), F.floor(n / share + 1e-9).cast("int")
+    places = F.sequence(F.lit(0), F.greatest(F.size(hits) - 1, F.lit(0)))
+    starts = F.filter(places, lambda i: F.get(hits, i + fewest - 1)["pos"] - F.get(hits, i)["pos"] < most)
 
-def shared_pairs(one: str, other: str) -> Column:
-    """How many word pairs two columns share, each counted as often as both hold it."""
+    def best(i: Column) -> Column:
+        first = F.get(hits, i)["pos"]
 
-    def times(column: str, pair: Column) -> Column:
-        return F.size(F.filter(column, lambda p: p == pair))
+        def longer(so_far: Column, hit: Column) -> Column:
+            shared = so_far["count"] + F.when(hit["back"] < first, 1).otherwise(0)
+            dice = 2 * shared / (n + hit["pos"] - first + 1)
+            better = dice >= so_far["dice"]
+            return F.struct(
+                shared.alias("count"),
+                F.when(better, dice).otherwise(so_far["dice"]).alias("dice"),
+                F.when(better, shared).otherwise(so_far["shared"]).alias("shared"),
+                F.when(better, hit["pos"]).otherwise(so_far["last"]).alias("last"),
+            )
 
-    both = F.array_intersect(one, other)
-    return F.aggregate(both, F.lit(0), lambda total, pair: total + F.least(times(one, pair), times(other, pair)))
+        none = F.struct(F.lit(0).alias("count"), F.lit(0.0).alias("dice"), F.lit(0).alias("shared"), F.lit(-1).alias("last"))
+        found = F.aggregate(F.slice(hits, i + 1, most), none, longer)
+        return F.struct(found.alias("best"), first.alias("first"), F.get(hits, i)["line"].alias("line"))
+
+    return F.filter(F.transform(starts, best), lambda s: s["best"]["dice"] >= min_dice)
+
+
+def best_apart(found: Column) -> Column:
+    """Of stretches sorted best first, those that no better one taken before overlaps."""
+
+    def take(taken: Column, one: Column) -> Column:
+        overlaps = F.exists(taken, lambda t: (t["first"] <= one["last"] + 1) & (one["first"] <= t["last"] + 1))
+        return F.when(overlaps, taken).otherwise(F.concat(taken, F.array(one)))
+
+    return F.aggregate(found, F.slice(found, 1, 0), take)
 
 
 def license_matches(
@@ -70,44 +127,47 @@ def license_matches(
 ) -> DataFrame:
     """Passages of ``docs`` whose word pairs match a licence template.
 
-    ``templates`` has ``license`` and ``text``.  A passage is a line, or the
-    whole text where it has several lines.  Passage and template match when the
-    Dice coefficient of their word pairs (repeats count) is at least ``min_dice``
-    (above 0).  Returns one row per match: ``doc_id``, ``line`` (from 1; 0 for
-    the whole text), ``license`` and ``dice``.
-    Null and empty texts and passages of fewer than two words match nothing;
-    equal rows each report their own matches; other columns are ignored.
-
-    Dice can reach ``min_dice`` only if the shorter side has at least
-    ``min_dice / (2 - min_dice)`` times the pairs of the longer.  Each template
-    is therefore listed under every size it can match, and passages meet only
-    those templates by an equality join on size.  The rest is one scan.
+    ``templates`` has ``license`` and ``text``.  A passage is any stretch of
+    consecutive words, within a line or over several.  It matches a template
+    when the Dice coefficient of their word pairs (repeats count) is at least
+    ``min_dice`` (above 0).  Of matches that overlap, the best counts, and of
+    equally good ones that with more shared pairs.  Returns one row per match:
+    ``doc_id``, ``line`` (where it begins, from 1; 0 if it is the whole of a
+    text of several lines), ``license`` and ``dice``.
+    Null and empty texts match nothing; equal rows each report their own
+    matches; other columns are ignored.
+
+    Only documents with one of a few telling words are split into word pairs,
+    and only pairs that occur in a template are compared further.
     """
     share = min_dice / (2 - min_dice)
-    wanted = (
-        templates.select("license", word_pairs(F.regexp_replace(normalised(F.col("text")), r"\s+", " ")).alias("pattern"))
-        .withColumn("n", F.size("pattern"))
-        .filter("n > 0")
-        .withColumn("pairs", F.explode(F.sequence(F.ceil(F.col("n") * share - 1e-9), F.floor(F.col("n") / share + 1e-9))))
-        .withColumn("pairs", F.col("pairs").cast("int"))
-    )
-    bounds = wanted.agg(F.min("pairs"), F.max("pairs")).first()
-    fewest, most = bounds[0] or 0, bounds[1] or -1
-    clean = docs.select(F.col(doc_id).alias("doc_id"), normalised(F.col(text)).alias("clean"))
-    lines = F.split("clean", "\n")
-    whole = F.when(F.size(lines) > 1, F.regexp_replace("clean", r"\s+", " ")).otherwise("")
-    passages = F.concat(F.array(whole), lines)
-    found = (
-        clean.select("doc_id", F.posexplode(passages).alias("line", "passage"))
-        .withColumn("pairs", word_count(F.col("passage")) - 1)
-        .filter(F.col("pairs").between(fewest, most))
-        .withColumn("found", word_pairs(F.col("passage")))
+    known = [(r["license"], r["pattern"]) for r in templates.select("license", word_pairs(F.col("text"))["pair"].alias("pattern")).collect() if r["pattern"]]
+    counted = [(pair, no, license, len(pattern), times) for no, (license, pattern) in enumerate(known) for pair, times in Counter(pattern).items()]
+    patterns = docs.sparkSession.createDataFrame(counted, "pair string, template int, license string, n int, times int")
+    words = telling_words([pattern for _, pattern in known], share)
+    lower = F.lower(F.col(text))
+    # Short words are parts of many others.
+    short = "|".join(word for word in words if len(word) < 4)
+    whole_word = [F.regexp_like(lower, F.lit(rf"(?<![\p{{L}}\p{{N}}])(?:{short})(?![\p{{L}}\p{{N}}])"))] if short else []
+    likely = docs.filter(reduce(or_, [*[F.contains(lower, F.lit(word)) for word in words if len(word) >= 4], *whole_word], F.lit(False)))
+    split = likely.select(
+        F.monotonically_increasing_id().alias("row"), F.col(doc_id).alias("doc_id"), F.regexp_like(F.col(text), F.lit("\n")).alias("lines"), word_pairs(F.col(text)).alias("pairs")
     )
-    matched = found.join(F.broadcast(wanted), "pairs")
-    dice = 2 * shared_pairs("found", "pattern") / (F.col("pairs") + F.col("n"))
-    return matched.select("doc_id", "line", "license", dice.alias("dice")).filter(F.col("dice") >= min_dice)
-
-
-def word_count(text: Column) -> Column:
-    trimmed = F.trim(text)
-    return F.length(trimmed) - F.length(F.replace(trimmed, F.lit(" "), F.lit(""))) + F.when(trimmed == "", 0).otherwise(1)
+    pairs = split.select("row", "doc_id", "lines", F.size("pairs").alias("total"), F.posexplode("pairs").alias("pos", "at"))
+    hits = pairs.select("row", "doc_id", "lines", "total", "pos", "at.pair", "at.line").join(F.broadcast(patterns), "pair").repartition("row")
+    before = Window.partitionBy("row", "template", "pair").orderBy("pos").rowsBetween(-max([c[-1] for c in counted], default=1), -1)
+    recent = hits.withColumn("recent", F.collect_list("pos").over(before))
+    back = F.coalesce(F.get("recent", F.size("recent") - F.col("times")), F.lit(-1))
+    document = ["row", "doc_id", "lines", "total"]
+    placed = recent.groupBy(*document, "template", "license", "n").agg(F.sort_array(F.collect_list(F.struct("pos", back.alias("back"), "line"))).alias("hits"))
+    found = placed.select(*document, "license", F.explode(best_stretches(F.col("hits"), F.col("n"), share, min_dice)).alias("s"))
+    stretches = found.select(*document, "license", "s.first", "s.line", "s.best.last", "s.best.dice", "s.best.shared")
+    # Stretches that overlap, directly or over others, are judged together.
+    in_order = Window.partitionBy("row").orderBy("first", "last", "license", "dice", "shared")
+    reached = F.max("last").over(in_order.rowsBetween(Window.unboundedPreceding, -1))
+    apart = stretches.withColumn("apart", F.when(F.col("first") > reached + 1, 1).otherwise(0))
+    passages = apart.withColumn("passage", F.sum("apart").over(in_order.rowsBetween(Window.unboundedPreceding, 0)))
+    ranked = F.sort_array(F.collect_list(F.struct((-F.col("dice")).alias("loss"), (-F.col("shared")).alias("few"), "first", "license", "last", "line")))
+    best = passages.groupBy(*document, "passage").agg(ranked.alias("found")).select(*document, F.explode(best_apart(F.col("found"))).alias("m"))
+    whole = F.col("lines") & (F.col("m.first") == 0) & (F.col("m.last") == F.col("total") - 1)
+    return best.select("doc_id", F.when(whole, 0).otherwise(F.col("m.line")).alias("line"), "m.license", (-F.col("m.loss")).alias("dice"))
