@@ -10,8 +10,99 @@ from operator import or_
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-# Standard notices as their licences recommend them, and the short licence texts.
+# What follows "Licensed under" in a short notice.  A name without its version
+# has its own entry, so that it is not taken for one of the versions.
+NAMES = [
+    ("MIT", "the MIT License"),
+    ("ISC", "the ISC License"),
+    ("BSD", "the BSD License"),
+    ("BSD-2-Clause", "the BSD 2-Clause License"),
+    ("BSD-3-Clause", "the BSD 3-Clause License"),
+    ("Apache", "the Apache License"),
+    *[("Apache-" + v, f"the Apache License, Version {v}") for v in ("1.0", "1.1", "2.0")],
+    ("MPL", "the Mozilla Public License"),
+    *[("MPL-" + v, f"the Mozilla Public License, version {v}") for v in ("1.0", "1.1", "2.0")],
+    *[("EPL-" + v, f"the Eclipse Public License, version {v}") for v in ("1.0", "2.0")],
+    *[
+        entry
+        for short, name, versions in [
+            ("GPL", "GNU General Public License", ("1", "2", "3")),
+            ("LGPL", "GNU Lesser General Public License", ("2.1", "3")),
+            ("LGPL", "GNU Library General Public License", ("2",)),
+            ("AGPL", "GNU Affero General Public License", ("3",)),
+        ]
+        for entry in [
+            (short, f"the {name}"),
+            *[(f"{short}-{float(v)}", f"the {name}{mark}{v}") for v in versions for mark in (", version ", " v")],
+            *[(f"{short}-{float(v)}", f"the {name} v{v}.0") for v in versions if "." not in v],
+        ]
+    ],
+    *[
+        entry
+        for code, name in [
+            ("BY", "Attribution"),
+            ("BY-SA", "Attribution-ShareAlike"),
+            ("BY-ND", "Attribution-NoDerivatives"),
+            ("BY-NC", "Attribution-NonCommercial"),
+            ("BY-NC-SA", "Attribution-NonCommercial-ShareAlike"),
+            ("BY-NC-ND", "Attribution-NonCommercial-NoDerivatives"),
+        ]
+        for entry in [
+            (f"CC-{code}", f"a Creative Commons {name} License"),
+            *[
+                (f"CC-{code}-{v}", text)
+                for v, port in [("2.0", "Generic"), ("2.5", "Generic"), ("3.0", "Unported"), ("4.0", "International")]
+                for text in (f"CC {code} {v}", f"a Creative Commons {name} {v} {port} License")
+            ],
+        ]
+    ],
+    ("CC0-1.0", "CC0 1.0 Universal"),
+]
+BSD_CONDITIONS = (
+    "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the "
+    "following conditions are met: 1. Redistributions of source code must retain the above copyright notice, this list of "
+    "conditions and the following disclaimer. 2. Redistributions in binary form must reproduce the above copyright notice, "
+    "this list of conditions and the following disclaimer in the documentation and/or other materials provided with the "
+    "distribution. "
+)
+BSD_ENDORSEMENT = (
+    "3. Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote "
+    "products derived from this software without specific prior written permission. "
+)
+BSD_DISCLAIMER = (
+    'THIS SOFTWARE IS PROVIDED BY THE COPYRIGHT HOLDERS AND CONTRIBUTORS "AS IS" AND ANY EXPRESS OR IMPLIED WARRANTIES, '
+    "INCLUDING, BUT NOT LIMITED TO, THE IMPLIED WARRANTIES OF MERCHANTABILITY AND FITNESS FOR A PARTICULAR PURPOSE ARE "
+    "DISCLAIMED."
+)
+GNU_NOTICE = (
+    "This {what} is free software: you can redistribute it and/or modify it under the terms of the GNU {name} License as "
+    "published by the Free Software Foundation, either version {version} of the License, or (at your option) any later version."
+)
+# Standard notices as their licences recommend them, the short licence texts,
+# and the headings by which the long ones begin.
 LICENSE_TEMPLATES = [
+    *[(license, f"Licensed under {name}.") for license, name in NAMES],
+    *[(license, f"This work is licensed under {name}.") for license, name in NAMES],
+    ("BSD-2-Clause", BSD_CONDITIONS + BSD_DISCLAIMER),
+    ("BSD-3-Clause", BSD_CONDITIONS + BSD_ENDORSEMENT + BSD_DISCLAIMER),
+    ("GPL-2.0", GNU_NOTICE.format(what="program", name="General Public", version="2")),
+    ("LGPL-2.1", GNU_NOTICE.format(what="library", name="Lesser General Public", version="2.1")),
+    ("LGPL-3.0", GNU_NOTICE.format(what="library", name="Lesser General Public", version="3")),
+    ("AGPL-3.0", GNU_NOTICE.format(what="program", name="Affero General Public", version="3")),
+    (
+        "MPL-2.0",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+    ),
+    ("Unlicense", "This is free and unencumbered software released into the public domain."),
+    ("GPL-2.0", "GNU General Public License Version 2, June 1991 Copyright (C) 1989, 1991 Free Software Foundation, Inc."),
+    ("GPL-3.0", "GNU General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("LGPL-2.1", "GNU Lesser General Public License Version 2.1, February 1999 Copyright (C) 1991, 1999 Free Software Foundation, Inc."),
+    ("LGPL-3.0", "GNU Lesser General Public License Version 3, 29 June 2007 Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("AGPL-3.0", "GNU Affero General Public License Version 3, 19 November 2007 Copyright (C) 2007 Free Software Foundation, Inc."),
+    ("Apache-2.0", "Apache License Version 2.0, January 2004 http://www.apache.org/licenses/ Terms and conditions for use, reproduction, and distribution"),
+    ("MPL-2.0", "Mozilla Public License Version 2.0 1. Definitions 1.1. Contributor means each individual or legal entity"),
+    ("CC0-1.0", "Creative Commons Legal Code CC0 1.0 Universal"),
     ("MIT", "Released under the MIT License."),
     ("MIT", "This project is licensed under the MIT License - see the LICENSE file for details."),
     (
