@@ -11,7 +11,7 @@ import pandas as pd
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from cairn.llm.staging import sample_rows
+from cairn.llm.staging import sample_rows, staged
 
 # Kind, pattern, and the shortest accepted credential.  The credential is the
 # second group of an assignment, else the whole match.
@@ -24,7 +24,7 @@ CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
 # Character classes that formats are learnt over; any other character is its own class.
 CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
 CLASS_OF = {char: (i, len(chars)) for i, chars in enumerate(CLASSES) for char in chars}
-SAMPLE_DOCUMENTS = 20_000
+SAMPLE_CREDENTIALS = 5_000
 MERGE_CONFIDENCE = 0.05
 
 
@@ -141,11 +141,12 @@ class Format:
         return self.score(value) >= self.lowest
 
 
-def learn_formats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> list[Format]:
+def learn_formats(docs: DataFrame, text: str = "text", credentials: int = SAMPLE_CREDENTIALS) -> list[Format]:
     """One format per kind of credential, learnt from those the patterns label.
 
-    The examples come from at most ``documents`` documents, picked by a hash of
-    their ids; the automata are a classifier, and this bounds their size.
+    All documents are searched, so a rare kind is learnt too.  Of each kind, at
+    most ``credentials`` different ones, picked by a hash, become examples; the
+    automata are a classifier, and this bounds their size.
     """
 
     def label(frames: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -153,9 +154,10 @@ def learn_formats(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", d
             rows = {(kind, value) for t in frame["text"] for kind, _, _, value in known_spans(t or "")}
             yield pd.DataFrame(sorted(rows), columns=["kind", "value"])
 
-    sample = sample_rows(docs.select(F.col(doc_id).alias("id"), F.col(text).alias("text")), "id", documents)
+    found = docs.select(F.col(text).alias("text")).mapInPandas(label, "kind string, value string").distinct()
+    labelled = staged(found.withColumn("id", F.xxhash64("kind", "value")), "credentials")
     examples = defaultdict(list)
-    for row in sample.select("text").mapInPandas(label, "kind string, value string").distinct().collect():
+    for row in sample_rows(labelled, "id", credentials, within="kind").collect():
         examples[row["kind"]].append(row["value"])
     return [Format(sorted(examples[kind])) for kind, _, _ in KINDS if examples[kind]]
 
@@ -178,13 +180,13 @@ def scan(text: str | None, formats: list[Format]) -> list[tuple[str, int, int]]:
     return sorted([*known, *more], key=lambda span: span[1]) if more else known
 
 
-def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> Column:
+def secret_spans(docs: DataFrame, text: str = "text", credentials: int = SAMPLE_CREDENTIALS) -> Column:
     """A column expression over ``docs``: its text's secrets, as an array of (kind, start, end).
 
     Null and empty texts have none.  Positions count code points and the end is
     exclusive.  Whole texts are scanned, of any length.
     """
-    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(docs, doc_id, text, documents))
+    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(docs, text, credentials))
 
     @F.pandas_udf("array<struct<kind:string,start:bigint,end:bigint>>")
     def find(texts: pd.Series) -> pd.Series:
@@ -193,13 +195,13 @@ def secret_spans(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", do
     return find(F.col(text))
 
 
-def without_secrets(docs: DataFrame, doc_id: str = "doc_id", text: str = "text", documents: int = SAMPLE_DOCUMENTS) -> Column:
+def without_secrets(docs: DataFrame, text: str = "text", credentials: int = SAMPLE_CREDENTIALS) -> Column:
     """A column expression over ``docs``: its text with ``[secret]`` in place of each secret.
 
     Overlapping secrets share one mark.  Texts without secrets, null and empty
     ones included, are unchanged.
     """
-    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(docs, doc_id, text, documents))
+    formats = docs.sparkSession.sparkContext.broadcast(learn_formats(docs, text, credentials))
 
     @F.pandas_udf("string")
     def hide(texts: pd.Series) -> pd.Series:
