@@ -20,7 +20,13 @@ KINDS = [
     ("access", re.compile(r"AKIA[A-Z0-9]{14,}"), 18),
     ("hex", re.compile(r"[0-9a-f]{16,}"), 16),
 ]
-CANDIDATE = re.compile(r"[A-Za-z0-9+/_=-]{16,}")
+# The characters and least length of an assigned credential; a full stop at the end is the sentence's.
+CANDIDATE = re.compile(r"[A-Za-z0-9+/_.=-]{11,}[A-Za-z0-9+/_=-]")
+PART = re.compile(r"[A-Za-z0-9+/_=-]{12,}")
+# How often plain writing goes on with the same kind of character: small or capital letters, digits, or marks.
+SAME_KIND = 0.9
+# Letters of words are as hard to guess as a choice among so many equally frequent ones.
+WORD_LETTERS = 18
 # Character classes that formats are learnt over; any other character is its own class.
 CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
 CLASS_OF = {char: (i, len(chars)) for i, chars in enumerate(CLASSES) for char in chars}
@@ -57,6 +63,7 @@ class Format:
         for example in examples:
             self._add(example)
         self._merge_states()
+        # All but the least likely 1% of the examples reach this score.
         scores = sorted(self.score(example) for example in examples)
         self.lowest = scores[len(scores) // 100] if scores else math.inf
 
@@ -136,9 +143,15 @@ class Format:
             return -math.inf
         return (total + math.log(self.ends[state] / self.seen[state])) / (len(value) + 1)
 
-    def fits(self, value: str) -> bool:
-        """Whether a value is as likely as all but the least likely 1% of the examples."""
-        return self.score(value) >= self.lowest
+
+def plain_score(value: str) -> float:
+    """Mean log-likelihood of a character in plain writing: words and numbers, perhaps joined by marks."""
+    total, last = 0.0, None
+    for char in value:
+        kind, size = ("a", WORD_LETTERS) if char.islower() else ("A", WORD_LETTERS) if char.isupper() else ("0", 10) if char.isdigit() else ("-", 7)
+        total += math.log((SAME_KIND if kind == last or last is None else (1 - SAME_KIND) / 3) / size)
+        last = kind
+    return total / len(value)
 
 
 def learn_formats(docs: DataFrame, text: str = "text", credentials: int = SAMPLE_CREDENTIALS) -> list[Format]:
@@ -166,17 +179,22 @@ def scan(text: str | None, formats: list[Format]) -> list[tuple[str, int, int]]:
     """All credentials of a text as (kind, start, end) in code points, by start.
 
     Pattern matches come first in doubt: a candidate that overlaps one is part
-    of it.  Other runs of 16 or more credential characters that mix digits and
-    letters are reported as ``format`` if a learnt format fits them.
+    of it.  Other runs of 12 or more credential characters are reported as
+    ``format`` if a learnt format fits them and makes them likelier than plain
+    writing does.  Where a run with dots does not fit, its parts are tried.
     """
+
+    def fits(value: str) -> bool:
+        plain = plain_score(value)
+        return any(fit.lowest <= (score := fit.score(value)) and score > plain for fit in formats)
+
     known = [(kind, start, end) for kind, start, end, _ in known_spans(text or "")]
     more = []
     for match in CANDIDATE.finditer(text or ""):
-        value = match.group()
-        if value.isalpha() or value.isdigit() or any(start < match.end() and match.start() < end for _, start, end in known):
-            continue
-        if any(char.isdigit() for char in value) and any(fit.fits(value) for fit in formats):
-            more.append(("format", match.start(), match.end()))
+        parts = [match] if fits(match.group()) else PART.finditer(text, match.start(), match.end()) if "." in match.group() else []
+        for part in parts:
+            if not any(start < part.end() and part.start() < end for _, start, end in known) and (part is match or fits(part.group())):
+                more.append(("format", part.start(), part.end()))
     return sorted([*known, *more], key=lambda span: span[1]) if more else known
 
 
