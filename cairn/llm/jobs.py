@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import fingerprints, language, licenses, mixing, packing, secret_scan, sharding, simhash, url_filter, vectors
+from cairn.llm import divergence, fingerprints, language, licenses, mixing, packing, secret_scan, sharding, simhash, url_filter, vectors
 from cairn.llm.staging import staged
 from cairn.sources.tables import read_table
 
@@ -109,3 +109,8 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     model = language.learn_languages(docs.filter(~held_out), "doc_id", "text", "lang")
     found = docs.select("doc_id", held_out.alias("held_out"), language.language_of(docs, model).alias("found"))
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
+
+
+def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
+    """How far the sources of each language diverge, and the terms that mark each source."""
+    return divergence.source_divergence(read_table(spark, folder, "documents"))
