@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from cairn.llm import divergence, fingerprints, language, licenses, mixing, packing, secret_scan, sharding, simhash, url_filter, vectors
+from cairn.llm import divergence, fingerprints, language, licenses, mixing, packing, secret_scan, sharding, simhash, toxicity, url_filter, vectors
 from cairn.llm.staging import staged
 from cairn.sources.tables import read_table
 
@@ -111,6 +111,15 @@ def identify_languages(spark: SparkSession, folder: str) -> DataFrame:
     return found.select("doc_id", "held_out", F.col("found.lang").alias("lang_pred"), F.col("found.score").alias("score"))
 
 
+def score_toxicity(spark: SparkSession, folder: str) -> DataFrame:
+    """How likely every document is toxic; a fifth of the labels is held out from learning."""
+    held_out = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    model = toxicity.learn_toxicity(docs, read_table(spark, folder, "labels").filter(~held_out))
+    scored = docs.select("doc_id", held_out.alias("held_out"), toxicity.toxicity_of(docs, model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
 def audit_sources(spark: SparkSession, folder: str) -> DataFrame:
     """How far the sources of each language diverge, and the terms that mark each source."""
     return divergence.source_divergence(read_table(spark, folder, "documents"))
