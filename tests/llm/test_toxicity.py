@@ -54,12 +54,11 @@ def test_labels_of_one_kind_and_none(spark):
     assert docs.limit(0).select(toxicity.toxicity_of(docs, model)).count() == 0
 
 
-def test_voters_that_agree_do_not_count_in_full():
-    labels = np.array([1] * 50 + [0] * 450)
+def test_a_voter_repeated_many_times_does_not_decide():
     rng = np.random.default_rng(4)
-    single = np.where(labels == 1, rng.random(500) < 0.6, rng.random(500) < 0.05)[:, None]
-    noise = rng.random(500) < 0.02
-    alone = toxicity.label_model(np.column_stack([single, noise]), labels, np.ones(500))
-    repeated = toxicity.label_model(np.column_stack([single, *[noise] * 30]), labels, np.ones(500))
-    assert np.mean((alone > 0.5) == (labels == 1)) > 0.97
-    assert np.mean((repeated > 0.5) == (labels == 1)) > 0.97
+    labels = np.array([1] * 50 + [0] * 450)
+    useful = rng.random((500, 6)) < np.where(labels == 1, 0.6, 0.05)[:, None]
+    noise = (rng.random(500) < 0.1)[:, None]
+    for copies in (1, 30):
+        likely = toxicity.label_model(np.column_stack([useful, *[noise] * copies]), labels, np.ones(500))
+        assert np.mean((likely > 0.5) == (labels == 1)) > 0.99
