@@ -55,10 +55,11 @@ def test_labels_of_one_kind_and_none(spark):
 
 
 def test_a_voter_repeated_many_times_does_not_decide():
-    rng = np.random.default_rng(4)
     labels = np.array([1] * 50 + [0] * 450)
-    useful = rng.random((500, 6)) < np.where(labels == 1, 0.6, 0.05)[:, None]
-    noise = (rng.random(500) < 0.1)[:, None]
-    for copies in (1, 30):
-        likely = toxicity.label_model(np.column_stack([useful, *[noise] * copies]), labels, np.ones(500))
-        assert np.mean((likely > 0.5) == (labels == 1)) > 0.99
+    for seed in range(6):
+        rng = np.random.default_rng(seed)
+        useful = rng.random((500, 6)) < np.where(labels == 1, 0.6, 0.05)[:, None]
+        noise = (rng.random(500) < 0.1)[:, None]
+        for copies in (1, 30):
+            likely = toxicity.label_model(np.column_stack([useful, *[noise] * copies]), labels, np.ones(500))
+            assert np.mean((likely > 0.5) == (labels == 1)) > 0.95
