@@ -20,6 +20,7 @@ import threading
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery, StreamingQueryListener
 
 from cairn.operators import fixes as fx
@@ -35,8 +36,16 @@ RAW, NEARBY, WINDOWS = "raw", "nearbyEvents", "windowAgg"
 def windowed_speed_stream(
     fixes: DataFrame, size: str = "30 seconds", delay: str = "5 seconds"
 ) -> DataFrame:
-    """Finalised per-vehicle window statistics over a stream of decoded fixes."""
-    return fx.window_speed_stats(fixes.withWatermark("timestamp", delay), size)
+    """Finalised per-vehicle window statistics over a stream of decoded fixes.
+
+    Every record first enters its window by its place in the topic.  A late one
+    is dropped there, before fixes are merged into statistics, so Spark's count
+    of dropped rows is one of fixes; and a record delivered twice counts once.
+    The state holds the places of the records of open windows only.
+    """
+    timed = fixes.withWatermark("timestamp", delay).where(F.col("timestamp").isNotNull())
+    entered = timed.withColumn("window", F.window("timestamp", size)).dropDuplicates(["window", *fx.RECORD_ID])
+    return fx.speed_stats(entered, ["window", "vehicle"]).select("window", "vehicle", "count", "avg_speed")
 
 
 LATE_ROWS_SCHEMA = "batch_id long, input_rows long, watermark string, dropped long"
@@ -87,8 +96,8 @@ class LateRowLog(StreamingQueryListener):
 def late_rows(spark: SparkSession, folder: str) -> DataFrame:
     """The late rows of a monitor run under ``folder``, one row per micro-batch.
 
-    Holds ``batch_id``, ``input_rows``, the ``watermark`` in force and the rows
-    ``dropped`` as late, which Spark counts after partial aggregation.
+    Holds ``batch_id``, ``input_rows``, the ``watermark`` in force and the number
+    of fixes ``dropped`` as late.
     """
     return spark.read.schema(LATE_ROWS_SCHEMA).json(f"{folder}/late_rows")
 

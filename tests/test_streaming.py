@@ -202,7 +202,7 @@ def test_monitor_records_late_rows(spark, scratch):
             monitor.windowed_speed_stream(fx.decode_fixes(records)), "alone", f"{scratch}/ck", sink="noop", trigger=AVAILABLE_NOW
         )
         await_all([alone])
-        expected |= {p["batchId"]: p["stateOperators"][0]["numRowsDroppedByWatermark"] for p in alone.recentProgress}
+        expected |= {p["batchId"]: sum(o["numRowsDroppedByWatermark"] for o in p["stateOperators"]) for p in alone.recentProgress}
         # Spark itself remembers a single update of the monitor's queries.
         spark.conf.set(retention, "1")
         try:
@@ -215,6 +215,56 @@ def test_monitor_records_late_rows(spark, scratch):
     assert spark.read.parquet(f"{out}/raw").count() == sum(len(b) for b in SEQUENCE)
 
 
+def test_every_late_fix_counts(spark, scratch):
+    from cairn.operators import proximity as px
+    from cairn.schemas import ANCHOR_SCHEMA
+
+    topic = os.path.join(scratch, "topic")
+    os.makedirs(topic)
+    # Five late fixes of one vehicle and window, and one of another vehicle.
+    late = [("a", second, 1.0) for second in range(5)] + [("b", 7, 2.0), ("a", 200, 3.0)]
+    for i, batch in enumerate([[("a", 0, 10.0)], [("a", 100, 20.0)], [("a", 101, 20.0)], late]):
+        write_topic_file(topic, f"part-{i:03d}.parquet", batch, i)
+    anchors = px.AnchorIndex(spark.createDataFrame([(1, 0.0, 0.0)], ANCHOR_SCHEMA))
+    monitor.start_monitor(stream_topic_log(spark, topic, maxFilesPerTrigger=1), anchors, scratch, trigger=AVAILABLE_NOW).wait()
+    assert {r.batch_id: r.dropped for r in monitor.late_rows(spark, scratch).collect() if r.dropped} == {3: 6}
+
+
+def test_monitor_result_does_not_depend_on_the_restart(spark, scratch):
+    from cairn.plans.fixes import fix_late_drops
+
+    parts = os.path.join(scratch, "parts")
+    os.makedirs(parts)
+    for i, batch in enumerate([*SEQUENCE, [("a", 14, 1.0), ("a", 15, 2.0), ("b", 70, 3.0)], [("a", 131, 4.0), ("b", 1, 5.0)]]):
+        write_topic_file(parts, f"part-{i:03d}.parquet", batch, i)
+    # One arrival hour for each file; the topic itself is stored in another order.
+    number = F.regexp_extract(F.col("_metadata.file_path"), r"part-(\d+)", 1).cast("long")
+    arrived = spark.read.parquet(parts).withColumn("timestamp", F.timestamp_seconds(1_767_225_600 + number * 3600))
+    arrived.orderBy(F.desc("offset")).write.parquet(f"{scratch}/fix_messages.parquet")
+    spark.createDataFrame([(1, 0.0, 0.0)], "anchor_id long, latitude double, longitude double").write.parquet(f"{scratch}/base_points.parquet")
+
+    dropped = fix_late_drops(spark, scratch).where("dropped > 0")
+    late = {r.batch_id: r.dropped for r in dropped.collect()}
+    fixes = fx.decode_fixes(arrived)
+    on_time = fixes.join(dropped.select("partition", "offset"), ["partition", "offset"], "left_anti")
+    closed = F.col("window.end") <= F.lit(T0 + dt.timedelta(seconds=131 - 5))
+    expected = spark_rows(fx.window_speed_stats(on_time).where(closed))
+    assert sum(late.values()) == 4 and len(expected) == 5
+    for stop, files in ((None, 1), (0, 1), (5, 3), (8, 1)):
+        out = f"{scratch}/{stop}"
+        assert spark_rows(streams.fix_monitor_restart(spark, scratch, slot="1 hour", stop_after=stop, files=files, folder_out=out)) == expected
+        assert {r.batch_id: r.dropped for r in monitor.late_rows(spark, out).collect() if r.dropped} == late
+        raw = spark.read.parquet(f"{out}/{monitor.RAW}")
+        assert raw.count() == raw.select("offset").distinct().count() == fixes.count()
+
+
+def test_restarted_monitor_over_days(spark, small):
+    found = streams.fix_monitor_restart(spark, small)
+    con = duck(small, ["fix_messages", "base_points"])
+    # No fix is two days late, so the windows are those of a single run.
+    assert_same_rows(spark_rows(found), duck_rows(con, sql.FINALIZED_WINDOW_STATS_SQL))
+
+
 def test_monitor_failing_branch_stops_the_rest(spark, scratch):
     from cairn.operators import proximity as px
     from cairn.schemas import ANCHOR_SCHEMA
