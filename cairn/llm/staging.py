@@ -12,7 +12,7 @@ from cairn.session import run_folder
 FREQUENT_KEYS = 1000
 
 
-def staged(df: DataFrame, name: str) -> DataFrame:
+def staged(df: DataFrame, name: str, compression: str = "snappy") -> DataFrame:
     """Write ``df`` under the session's shared checkpoint folder and read it back.
 
     Cuts the lineage with a table every executor can reach, so a lost executor
@@ -20,7 +20,7 @@ def staged(df: DataFrame, name: str) -> DataFrame:
     the same for every later reader.
     """
     path = run_folder(df.sparkSession, name)
-    df.write.parquet(path)
+    df.write.parquet(path, compression=compression)
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 

@@ -53,9 +53,9 @@ def test_packed_pieces_hold_their_tokens(spark):
     docs = spark.createDataFrame([(i, t, "en", "a", len(t)) for i, t in texts.items()], "doc_id long, text string, lang string, source string, n_chars long")
     rows = sorted(pipeline.pack_sequences(spark, docs, "").collect(), key=lambda r: (r.doc_id, r.start))
     for doc, text in texts.items():
-        ids = np.frombuffer(b"".join(r.ids for r in rows if r.doc_id == doc), "<u4").tolist()
+        ids = np.frombuffer(b"".join(r.ids for r in rows if r.doc_id == doc), "<u2").tolist()
         assert ids == [*tokenizer.encode(text, add_special_tokens=False).ids, 2]
-    assert all(len(r.ids) == 4 * r.length and r.offset + r.length <= 4096 for r in rows)
+    assert all(len(r.ids) == 2 * r.length and r.offset + r.length <= 4096 for r in rows)
 
 
 def test_run_matches_the_stages(spark, corpus):
