@@ -89,9 +89,9 @@ def find_secrets(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def mix_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """How many words of every document a weighted mix of the sources takes."""
+    """How many words of every document a weighted mix of the sources takes, and where it first does."""
     taken, _ = mixing.mix_sources(read_table(spark, folder, "documents"), MIX_WEIGHTS, keep=["doc_id"])
-    return taken.select("doc.doc_id", "size", "source_size", "target", "taken")
+    return taken.select("doc.doc_id", "size", "source_size", "target", "taken", F.get("slots", F.lit(0)).alias("first_slot"))
 
 
 def pack_documents(spark: SparkSession, folder: str) -> DataFrame:

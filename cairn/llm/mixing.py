@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import math
+from itertools import accumulate
 
 import numpy as np
 import pandas as pd
@@ -13,7 +14,8 @@ from pyspark.sql import functions as F
 from cairn.llm.positions import with_positions
 from cairn.llm.staging import staged
 
-GOLDEN = (math.sqrt(5) - 1) / 2
+# The golden ratio's part below 1, in units of 2**-64.  Whole numbers keep the points exact at any slot.
+GOLDEN = 0x9E3779B97F4A7C15
 # Words of a block, however large the corpus is, so that small sources keep their place in it.
 BLOCK = 32
 
@@ -56,12 +58,12 @@ def schedule(docs: DataFrame, aims: list[int]) -> DataFrame:
     perhaps in part: slots beyond that go to sources that are short of some.
     """
     total = sum(aims)
-    edges = np.cumsum(aims) / total if total else np.array([1.0])
+    edges = np.array([min(2**64 * up_to // max(total, 1), 2**64 - 1) for up_to in accumulate(aims[:-1])], dtype=np.uint64)
 
     @F.pandas_udf("int")
     def source(slots: pd.Series) -> pd.Series:
-        points = ((slots.to_numpy() + 0.5) * GOLDEN) % 1.0
-        return pd.Series(np.searchsorted(edges[:-1], points, side="right").astype(np.int32))
+        points = slots.to_numpy().astype(np.uint64) * np.uint64(GOLDEN) + np.uint64(GOLDEN // 2)
+        return pd.Series(np.searchsorted(edges, points, side="right").astype(np.int32))
 
     count, blocks = math.ceil(total / BLOCK), [math.ceil(aim / BLOCK) for aim in aims]
     slots = docs.sparkSession.range(count).toDF("slot")
@@ -115,9 +117,11 @@ def mix_sources(
     ``share`` times all words; none is used more than ``most`` times over.
     Returns two tables.  The first has one row per row of ``docs``: ``doc``
     (its columns named in ``keep``), ``row``, ``size``, ``source_size``,
-    ``target`` (its source's) and ``taken``: the words the mix takes of the
-    row, repeats counted, never above ``most * size``.  The second holds the
-    mix (see ``mixed_blocks``), joined by ``row``.
+    ``target`` (its source's), ``taken``: the words the mix takes of the row,
+    repeats counted, never above ``most * size``; and ``slots``: where the mix
+    first uses the row, for each time it does.  Documents in the order of their
+    slots keep every stretch of the mix near the targets.  The second table
+    holds the mix (see ``mixed_blocks``), joined by ``row``.
 
     A document without words takes part with size 0.  Repeated rows count
     separately.  An empty table gives an empty mix.  The number of distinct
@@ -139,5 +143,8 @@ def mix_sources(
     shares = local_table(docs.sparkSession, columns)
     located = known.join(F.broadcast(shares), F.col("source").eqNullSafe(F.col("source_name"))).drop("source", "source_name")
     mix = staged(mixed_blocks(located.select("row", "source_no", "size"), sources, aims, most, seed), "mix")
-    taken = mix.groupBy("row").agg(F.sum("words").alias("taken"))
+    uses = mix.groupBy("row", "pass").agg(F.sum("words").alias("words"), F.min("slot").alias("slot"))
+    # At most ``most`` uses of a row.
+    order = F.array_sort(F.collect_list(F.struct("pass", "slot")))["slot"]
+    taken = uses.groupBy("row").agg(F.sum("words").alias("taken"), order.alias("slots"))
     return located.join(taken, "row", "left").withColumn("taken", F.coalesce("taken", F.lit(0))).drop("source_no"), mix
