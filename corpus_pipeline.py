@@ -47,21 +47,25 @@ def hide_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Repeat or leave out whole documents so that sources meet their target weights.
 
-    A document appears as often as the mix takes its words, rounded.
+    A document appears as often as the mix takes its words, rounded, and in the
+    order of the mix, so every stretch of the result holds the sources as
+    weighted.
     """
     taken, _ = mixing.mix_sources(docs, MIX_WEIGHTS, keep=docs.columns)
     copies = F.round(F.col("taken") / F.col("size")).cast("int")
-    used = taken.filter("taken > 0").select("doc", copies.alias("copies")).filter("copies > 0")
-    return used.select("doc", F.explode(F.sequence(F.lit(1), "copies"))).select("doc.*")
+    used = taken.filter("taken > 0").select("doc", F.explode(F.slice("slots", F.lit(1), copies)).alias("slot"))
+    return used.repartitionByRange("slot").sortWithinPartitions("slot").select("doc.*")
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Lay every document's tokens out in sequences of 4096.
 
-    Places are found from the lengths alone and joined to the ``ids``, so the
-    tokens themselves are moved only once.
+    A null text is an empty document: its only token is the closing one.
+    ``ids`` are little-endian unsigned 16-bit numbers.  Places are found from
+    the lengths alone and joined to them, so the tokens are moved only once.
     """
-    pieces = staged(packing.token_pieces(docs).withColumn("piece", F.monotonically_increasing_id()), "token-pieces")
+    numbered = packing.token_pieces(docs, id_bytes=2).withColumn("piece", F.monotonically_increasing_id())
+    pieces = staged(numbered, "token-pieces", compression="zstd")
     places = packing.assign_sequences(pieces.select("piece", "doc_id", "start", "length"), ["doc_id", "start"])
     return pieces.join(places.select("piece", "sequence_id", "offset"), "piece").drop("piece")
 
