@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import catalogue, exports, fixes, readings, streams
+from cairn.plans import catalogue, exports, fixes, landing, readings, streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "hut_report_table": catalogue.hut_report_table,
@@ -49,6 +49,13 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "fix_monitor": streams.fix_monitor,
     "hut_topic_tail": streams.hut_topic_tail,
     "fix_publish_stream": streams.fix_publish_stream,
+    "fix_monitor_restart": streams.fix_monitor_restart,
+    "reading_monitor": streams.reading_monitor,
+    "hut_relay": streams.hut_relay,
+    "exports_load": exports.exports_load,
+    "fix_land": landing.fix_land,
+    "hut_topic_catalogue": landing.hut_topic_catalogue,
+    "vehicle_last_seen": landing.vehicle_last_seen,
 }
 
 # Jobs that can follow a live topic.

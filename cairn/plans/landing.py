@@ -16,7 +16,7 @@ from cairn.operators.proximity import nearest_anchors
 from cairn.plans.fixes import FIX_TABLE, base_points, fix_records
 from cairn.plans.streams import HUT_TABLE
 from cairn.session import run_folder
-from cairn.sources.tables import table_path
+from cairn.sources.tables import table_path, written_once
 from cairn.sources.topics import read_topic_log
 
 
@@ -28,7 +28,8 @@ def _land(clean: DataFrame, aside: DataFrame, out: str) -> DataFrame:
 
 def fix_land(spark: SparkSession, folder: str, folder_out: str | None = None) -> DataFrame:
     """Each complete fix of the topic once, with the number of its copies."""
-    judged = landing.judged_fixes(fix_records(spark, folder))
+    # Written before it is split, so that payloads are parsed once for both tables.
+    judged = written_once(landing.judged_fixes(fix_records(spark, folder)), "judged-fixes")
     aside = judged.where(F.col("reason").isNotNull()).select("partition", "offset", "broker_time", "value", "reason")
     clean = landing.merge_copies(judged.where(F.col("reason").isNull()))
     return _land(clean, aside, folder_out or run_folder(spark, FIX_TABLE))

@@ -1,4 +1,10 @@
+import inspect
+
 from cairn import cli
+from cairn.plans import catalogue, exports, fixes, landing, readings, streams
+
+# Readers of single tables that jobs share.
+HELPERS = {"huts_table", "readings_table", "fix_records", "base_points", "anchor_index", "read_exports"}
 
 
 def test_cli_writes_a_job_result(spark, small, scratch):
@@ -9,4 +15,10 @@ def test_cli_writes_a_job_result(spark, small, scratch):
 
 
 def test_cli_lists_every_plan_job():
-    assert {"fix_monitor", "reading_track", "hut_report_table", "fix_nearby"} <= set(cli.JOBS)
+    jobs = set()
+    for module in (catalogue, exports, fixes, landing, readings, streams):
+        for name, function in inspect.getmembers(module, inspect.isfunction):
+            takes = list(inspect.signature(function).parameters)[:2]
+            if function.__module__ == module.__name__ and takes in (["spark", "folder"], ["spark", "location"]):
+                jobs.add(name)
+    assert set(cli.JOBS) == {name for name in jobs - HELPERS if not name.startswith("_")}
