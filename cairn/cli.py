@@ -16,7 +16,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 
-from cairn.plans import catalogue, exports, fixes, landing, readings, streams
+from cairn.plans import catalogue, daily, exports, fixes, landing, readings, streams
 
 JOBS: dict[str, Callable[..., DataFrame]] = {
     "hut_report_table": catalogue.hut_report_table,
@@ -56,6 +56,10 @@ JOBS: dict[str, Callable[..., DataFrame]] = {
     "fix_land": landing.fix_land,
     "hut_topic_catalogue": landing.hut_topic_catalogue,
     "vehicle_last_seen": landing.vehicle_last_seen,
+    "hut_land": landing.hut_land,
+    "hut_publish_changes": landing.hut_publish_changes,
+    "fix_window_backfill": fixes.fix_window_backfill,
+    "vehicle_daily": daily.vehicle_daily,
 }
 
 # Jobs that can follow a live topic.

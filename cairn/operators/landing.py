@@ -5,8 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from cairn.functions.codecs import encode_delimited
+from cairn.operators.catalogue import MESSAGE_FIELDS
 from cairn.operators.fixes import decode_fixes
-from cairn.schemas import FIX_COLUMNS
+from cairn.operators.states import fold_state, is_blank, state_names
+from cairn.schemas import FIX_COLUMNS, HUT_COLUMNS
+from cairn.sources.topics import message_frame
 
 # status|system|name|state; further separators belong to the name.
 HUT_SEPARATORS = 3
@@ -61,3 +65,52 @@ def latest_huts(messages: DataFrame) -> DataFrame:
     return huts.select(
         "system", "name", "state", F.col("latest.status").alias("status"), F.col("latest.timestamp").alias("last_published"), "messages"
     )
+
+
+def judged_catalogue(huts: DataFrame) -> DataFrame:
+    """Every catalogue row unchanged, with ``reason`` and the full name of its state in ``likely_state``.
+
+    ``reason`` says why a row is unusable: a message field (status, system, name
+    or state) is null or blank, or the state is not one of the 50 US states.
+    States are recognised by name or postal code, whatever their case, accents
+    and white space.
+    """
+    named = huts.withColumn("folded", fold_state(F.col("state"))).join(F.broadcast(state_names(huts.sparkSession)), "folded", "left")
+    missing = F.concat_ws(", ", *[F.when(is_blank(F.col(c)), F.lit(c)) for c in MESSAGE_FIELDS])
+    reason = F.when(missing != "", F.concat(F.lit("no "), missing)).when(F.col("likely_state").isNull(), "unknown state")
+    return named.select(*HUT_COLUMNS, "likely_state", reason.alias("reason"))
+
+
+def distinct_huts(judged: DataFrame) -> DataFrame:
+    """Each usable catalogue row once, its state spelt in full, with the number of its ``copies``."""
+    usable = judged.where(F.col("reason").isNull()).withColumn("state", F.col("likely_state"))
+    return usable.groupBy(*HUT_COLUMNS).agg(F.count("*").alias("copies"))
+
+
+def compared_huts(candidates: DataFrame, published: DataFrame) -> DataFrame:
+    """Each hut and status among candidate messages, and how it differs from what a topic holds.
+
+    ``candidates`` are messages, ``published`` the result of ``latest_huts``.
+    ``change`` is ``new`` for a hut that the topic lacks, ``status`` for one whose
+    latest status there differs, ``ambiguous`` for one whose candidates carry
+    different statuses, and null otherwise.
+    """
+    hut = ("system", "name", "state")
+    messages = judged_huts(candidates.select("value").distinct()).select("status", *hut)
+    # Each distinct message is one status of its hut.
+    statuses = messages.groupBy(*hut).agg(F.count("*").alias("statuses"))
+    known = published.select(*hut, F.col("status").alias("last_status"), F.lit(True).alias("known"))
+    change = (
+        F.when(F.col("statuses") > 1, "ambiguous")
+        .when(F.col("known").isNull(), "new")
+        .when(~F.col("status").eqNullSafe(F.col("last_status")), "status")
+    )
+    compared = _join_huts(_join_huts(messages, statuses, hut), known, hut)
+    return compared.select(*message_frame(encode_delimited(list(MESSAGE_FIELDS))), "status", *hut, change.alias("change"))
+
+
+def _join_huts(left: DataFrame, right: DataFrame, keys: tuple[str, ...]) -> DataFrame:
+    """Left join on ``keys`` where nulls equal each other."""
+    right = right.withColumnsRenamed({k: f"_{k}" for k in keys})
+    same = [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys]
+    return left.join(right, same, "left").drop(*[f"_{k}" for k in keys])

@@ -8,9 +8,10 @@ from cairn.operators import fixes as fx
 from cairn.operators import proximity as px
 from cairn.operators import sorted_tracks, tracks, visits
 from cairn.schemas import ANCHOR_SCHEMA, bind_schema
-from cairn.sources.tables import read_table, spread, table_path
+from cairn.session import run_folder
+from cairn.sources.tables import held, read_days, read_table, spread, table_path, utc_day, write_days
 from cairn.sources.topics import read_topic_log
-from cairn.streaming.late import late_fixes
+from cairn.streaming.late import backfilled_windows, late_fixes, window_shares
 
 FIX_TABLE = "fix_messages"
 ANCHOR_TABLE = "base_points"
@@ -56,6 +57,27 @@ def fix_late_drops(spark: SparkSession, folder: str, slot: str = "1 hour", size:
     return late_fixes(fix_records(spark, folder), slot, size, delay)
 
 
+def fix_window_backfill(
+    spark: SparkSession,
+    folder: str,
+    slot: str = "1 hour",
+    size: str = "30 seconds",
+    delay: str = "5 seconds",
+    folder_out: str | None = None,
+) -> DataFrame:
+    """Each closed window that lacks late fixes in the stream's result, before and after they are added.
+
+    All closed windows are written, corrected, to the table ``windows`` under
+    ``folder_out``.  They are always counted from the topic itself, so
+    running the job again adds no fix twice.
+    """
+    out = folder_out or run_folder(spark, "fix_window_backfill")
+    with held(window_shares(fix_records(spark, folder), slot, size), "window-shares") as shares:
+        windows = backfilled_windows(shares, delay).withColumn("day", utc_day("window.start"))
+        write_days(windows, f"{out}/windows")
+    return read_days(spark, f"{out}/windows", windows.schema).where("count > streamed_count").drop("day")
+
+
 def anchor_index(spark: SparkSession, folder: str, radius_m: float = px.DEFAULT_RADIUS_M) -> px.AnchorIndex:
     return px.AnchorIndex(base_points(spark, folder), radius_m)
 

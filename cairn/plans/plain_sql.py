@@ -276,7 +276,7 @@ WITH names(folded, likely_state) AS (VALUES {_state_values()}),
 counts AS (SELECT state, count(*) AS rows FROM huts GROUP BY state)
 SELECT c.state, c.rows, n.likely_state
 FROM counts c
-LEFT JOIN names n ON n.folded = lower(strip_accents(regexp_replace(trim(c.state), '\\s+', ' ', 'g')))
+LEFT JOIN names n ON n.folded = lower(strip_accents(trim(regexp_replace(c.state, '[\\s\\x0B\\x{{85}}\\p{{Z}}]+', ' ', 'g'))))
 WHERE c.state IS NULL OR c.state NOT IN (SELECT likely_state FROM names)
 """
 
@@ -293,3 +293,51 @@ SELECT vehicle,
        strftime(COALESCE(timezone('UTC', "timestamp"), TIMESTAMP '{now}'), '%Y-%m-%dT%H:%M:%S.%g+00:00') AS "timestamp"
 FROM readings
 """
+
+# Each catalogue row with a status, system and name and a US state, states spelt in full, copies counted.
+HUT_LAND_SQL = f"""
+WITH names(folded, full_name) AS (VALUES {_state_values()}),
+usable AS (
+  SELECT h.* REPLACE (n.full_name AS state) FROM huts h
+  JOIN names n ON n.folded = lower(strip_accents(trim(regexp_replace(h.state, '[\\s\\x0B\\x{{85}}\\p{{Z}}]+', ' ', 'g'))))
+  WHERE regexp_matches(h.status, '[^\\s\\x0B\\x{{85}}\\p{{Z}}]') AND regexp_matches(h.system, '[^\\s\\x0B\\x{{85}}\\p{{Z}}]')
+    AND regexp_matches(h.name, '[^\\s\\x0B\\x{{85}}\\p{{Z}}]')
+)
+SELECT *, count(*) AS copies FROM usable GROUP BY ALL
+"""
+
+# Windows that lost fixes to the watermark when each micro-batch holds one hour of arrivals.
+FIX_WINDOW_BACKFILL_SQL = f"""
+WITH d AS ({DECODED_FIXES_SQL}),
+a AS (SELECT d.*, time_bucket(INTERVAL 1 HOUR, m."timestamp") AS arrival FROM d JOIN fix_messages m USING ("partition", "offset")),
+b AS (
+  SELECT arrival, max(max("timestamp")) OVER (ORDER BY arrival ROWS BETWEEN UNBOUNDED PRECEDING AND 2 PRECEDING) - INTERVAL 5 SECOND AS mark
+  FROM a GROUP BY arrival
+), w AS (
+  SELECT {_WINDOW_START} AS ws, vehicle, speed, COALESCE({_WINDOW_START} + INTERVAL 30 SECOND <= mark, false) AS late
+  FROM a JOIN b USING (arrival) WHERE "timestamp" IS NOT NULL
+)
+SELECT struct_pack("start" := ws, "end" := ws + INTERVAL 30 SECOND) AS "window", vehicle,
+       count(*) FILTER (NOT late) AS streamed_count, avg(speed) FILTER (NOT late) AS streamed_avg_speed,
+       count(*) AS count, avg(speed) AS avg_speed
+FROM w GROUP BY ws, vehicle HAVING bool_or(late)
+"""
+
+# The figures of each vehicle and UTC day over complete fixes, copies counted once.
+VEHICLE_DAILY_SQL = f"""
+WITH d AS ({DECODED_FIXES_SQL}),
+f AS (
+  SELECT DISTINCT ON (vehicle, latitude, longitude, speed, heading, d."timestamp") d.*
+  FROM d JOIN fix_messages m USING ("partition", "offset")
+  WHERE COLUMNS(d.*) IS NOT NULL
+  ORDER BY m."timestamp", "partition", "offset"
+), s AS (
+  SELECT d.*, lag(latitude) OVER w AS plat, lag(longitude) OVER w AS plon,
+         EXISTS (SELECT 1 FROM base_points a WHERE {FIX_ANCHOR_DISTANCE} <= 10.0) AS near
+  FROM f d WINDOW w AS (PARTITION BY vehicle ORDER BY "timestamp", "partition", "offset")
+)
+SELECT CAST("timestamp" AS DATE) AS day, vehicle, count(*) AS fixes, min("timestamp") AS first_seen, max("timestamp") AS last_seen,
+       max(speed) AS max_speed, count(*) FILTER (near) AS near_fixes,
+       COALESCE(sum({_haversine("plat", "plon", "latitude", "longitude")}), 0.0) AS distance_m
+FROM s GROUP BY ALL
+"""

@@ -2,9 +2,12 @@
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import IntegerType, StructField, StructType
 
 from cairn.session import run_folder
 
@@ -41,6 +44,47 @@ def written_once(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+@contextmanager
+def held(df: DataFrame, name: str) -> Iterator[DataFrame]:
+    """``df`` computed once, in a new folder of this run that is removed at the end."""
+    spark = df.sparkSession
+    path = run_folder(spark, name)
+    try:
+        df.write.parquet(path)
+        yield spark.read.schema(df.schema).parquet(path)
+    finally:
+        folder = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+        folder.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(folder, True)
+
+
+def utc_day(time: str) -> Column:
+    """The UTC date of an instant, whatever the session's time zone."""
+    micros = f"unix_micros({time})"
+    return F.expr(f"date_from_unix_date(int(({micros} - pmod({micros}, 86400000000)) div 86400000000))")
+
+
+def write_days(rows: DataFrame, location: str) -> None:
+    """Write new contents for the days that ``rows`` holds in its column ``day``.
+
+    Each call is one more ``update`` of the table; files of earlier updates
+    and of other days stay as they are.  One writer at a time.
+    """
+    spark, update = rows.sparkSession, 0
+    if path_exists(spark, location):
+        last = spark.read.parquet(location).agg(F.max("update")).first()[0]
+        update = 0 if last is None else last + 1
+    rows.withColumn("update", F.lit(update)).write.mode("append").partitionBy("update", "day").parquet(location)
+
+
+def read_days(spark: SparkSession, location: str, schema: StructType) -> DataFrame:
+    """The rows of a table written by ``write_days``: each day as its latest update left it."""
+    if not path_exists(spark, location):
+        return spark.createDataFrame([], schema)
+    rows = spark.read.schema(StructType([*schema, StructField("update", IntegerType())])).parquet(location)
+    latest = rows.groupBy("day").agg(F.max("update").alias("update"))
+    return rows.join(latest, ["day", "update"]).select(*schema.names)
+
+
 def path_exists(spark: SparkSession, location: str) -> bool:
     path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(location)
     return path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path)

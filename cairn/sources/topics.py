@@ -115,7 +115,7 @@ def last_offsets(spark: SparkSession, location: str) -> DataFrame:
 
 
 def read_topic(spark: SparkSession, broker: Broker, topic: str, starting: str = "earliest") -> DataFrame:
-    """Batch-read every record of a topic."""
+    """Batch-read every record of a topic; a file topic that nobody has written to has none."""
     broker = _require(broker)
     if broker.kind == "kafka":
         return (
@@ -125,7 +125,8 @@ def read_topic(spark: SparkSession, broker: Broker, topic: str, starting: str =
             .option("startingOffsets", starting)
             .load()
         )
-    return read_topic_log(spark, broker.topic_location(topic))
+    location = broker.topic_location(topic)
+    return read_topic_log(spark, location) if path_exists(spark, location) else spark.createDataFrame([], TOPIC_RECORD_SCHEMA)
 
 
 def stream_topic(

@@ -9,7 +9,7 @@ from cairn.operators import landing
 from cairn.operators.proximity import nearest_anchors
 from cairn.plans import fixes, streams
 from cairn.plans import landing as plans
-from cairn.schemas import TOPIC_RECORD_SCHEMA
+from cairn.schemas import HUT_SCHEMA, TOPIC_RECORD_SCHEMA
 
 START = dt.datetime(2026, 3, 2, tzinfo=dt.timezone.utc)
 
@@ -102,3 +102,37 @@ def test_monitored_readings_are_all_counted(spark, data_dir, scratch):
     windows = streams.reading_monitor(spark, folder, now=now, broker=f"{scratch}/broker")
     timed = spark.read.parquet(f"{folder}/readings.parquet").where("timestamp is not null").count()
     assert windows.agg(F.sum("count")).first()[0] == timed
+
+
+def huts_of(rows):
+    """Catalogue rows made up for the test, from status, system, name and state."""
+    return [(*row, *[None] * 13) for row in rows]
+
+
+def test_catalogue_lands_in_one_spelling(spark, scratch):
+    states = ["Utah", "ut", "\u00a0UTAH\t", "U\u0301tah", "Utahh", None, "new\u2003 mexico"]
+    rows = huts_of([("T", "s", "n", state) for state in states] + [("F", "s", "\u3000", "Utah"), (" t", "s", "n", "Utah"), (None, "", "n", "Utah")])
+    spark.createDataFrame(rows, HUT_SCHEMA).write.parquet(f"{scratch}/huts.parquet")
+    landed = plans.hut_land(spark, scratch, f"{scratch}/out")
+    assert {(r.status, r.state, r.copies) for r in landed.collect()} == {("T", "Utah", 4), ("T", "New Mexico", 1), (" t", "Utah", 1)}
+    aside = spark.read.parquet(f"{scratch}/out/quarantine")
+    assert sorted(r.reason for r in aside.collect()) == ["no name", "no state", "no status, system", "unknown state"]
+    landed.drop("copies").write.parquet(f"{scratch}/again/huts.parquet")
+    assert plans.hut_land(spark, f"{scratch}/again").drop("copies").exceptAll(landed.drop("copies")).isEmpty()
+
+
+def test_only_changed_huts_are_published(spark, scratch):
+    rows = [("T", "s", "new"), ("T", "s", "new"), ("F", "s", "changed"), ("T", "s", "same"), ("T", "s", "both"), (None, "s", "both"), ("T", None, "a|b")]
+    spark.createDataFrame(huts_of([(*r, "Utah") for r in rows] + [("T", "s", "other", "Ohio")]), HUT_SCHEMA).write.parquet(f"{scratch}/huts.parquet")
+    old = ["F|s|same|Utah", "T|s|same|Utah", "T|s|changed|Utah", "null|null|a|b|Utah", "T|s|new|Ohio", "T|s|gone|Utah", ""]
+    records(spark, old).write.parquet(f"{scratch}/broker/huts")
+    settings = {"state": "Utah", "topic": "huts", "broker": f"{scratch}/broker"}
+    sent = plans.hut_publish_changes(spark, scratch, folder_out=f"{scratch}/out", **settings)
+    assert {(r.key, r.value, r.change) for r in sent.collect()} == {
+        (None, "T|s|new|Utah", "new"), (None, "F|s|changed|Utah", "status"), (None, "T|null|a|b|Utah", "status")
+    }
+    ambiguous = spark.read.parquet(f"{scratch}/out/ambiguous").collect()
+    assert {(r.name, r.status) for r in ambiguous} == {("both", "T"), ("both", None)}
+    assert plans.hut_publish_changes(spark, scratch, **settings).isEmpty()
+    # A topic that does not exist yet lacks every hut.
+    assert plans.hut_publish_changes(spark, scratch, **{**settings, "topic": "fresh"}).count() == 4

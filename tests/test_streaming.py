@@ -231,7 +231,7 @@ def test_every_late_fix_counts(spark, scratch):
 
 
 def test_monitor_result_does_not_depend_on_the_restart(spark, scratch):
-    from cairn.plans.fixes import fix_late_drops
+    from cairn.plans.fixes import fix_late_drops, fix_window_backfill
 
     parts = os.path.join(scratch, "parts")
     os.makedirs(parts)
@@ -250,6 +250,14 @@ def test_monitor_result_does_not_depend_on_the_restart(spark, scratch):
     closed = F.col("window.end") <= F.lit(T0 + dt.timedelta(seconds=131 - 5))
     expected = spark_rows(fx.window_speed_stats(on_time).where(closed))
     assert sum(late.values()) == 4 and len(expected) == 5
+    # The backfill knows what the stream returned, and adds what it dropped.
+    changed = fix_window_backfill(spark, scratch, folder_out=f"{scratch}/backfill")
+    assert changed.agg(F.sum(F.col("count") - F.col("streamed_count"))).first()[0] == 4
+    fix_window_backfill(spark, scratch, folder_out=f"{scratch}/backfill")
+    windows = spark.read.parquet(f"{scratch}/backfill/windows").where("update = 1")
+    streamed = windows.where("streamed_count > 0").select("window", "vehicle", "streamed_count", "streamed_avg_speed")
+    assert spark_rows(streamed) == expected
+    assert spark_rows(windows.select("window", "vehicle", "count", "avg_speed")) == spark_rows(fx.window_speed_stats(fixes).where(closed))
     for stop, files in ((None, 1), (0, 1), (5, 3), (8, 1)):
         out = f"{scratch}/{stop}"
         assert spark_rows(streams.fix_monitor_restart(spark, scratch, slot="1 hour", stop_after=stop, files=files, folder_out=out)) == expected
