@@ -1,7 +1,7 @@
 import inspect
 
 from cairn import cli
-from cairn.plans import catalogue, exports, fixes, landing, readings, streams
+from cairn.plans import catalogue, daily, exports, fixes, landing, readings, streams
 
 # Readers of single tables that jobs share.
 HELPERS = {"huts_table", "readings_table", "fix_records", "base_points", "anchor_index", "read_exports"}
@@ -16,7 +16,7 @@ def test_cli_writes_a_job_result(spark, small, scratch):
 
 def test_cli_lists_every_plan_job():
     jobs = set()
-    for module in (catalogue, exports, fixes, landing, readings, streams):
+    for module in (catalogue, daily, exports, fixes, landing, readings, streams):
         for name, function in inspect.getmembers(module, inspect.isfunction):
             takes = list(inspect.signature(function).parameters)[:2]
             if function.__module__ == module.__name__ and takes in (["spark", "folder"], ["spark", "location"]):
