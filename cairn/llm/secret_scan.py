@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import math
 import re
-from collections import defaultdict
+from collections import Counter, defaultdict
 from collections.abc import Iterator
 
 import pandas as pd
@@ -30,6 +30,8 @@ WORD_LETTERS = 18
 # Character classes that formats are learnt over; any other character is its own class.
 CLASSES = ["0123456789", "abcdef", "ghijklmnopqrstuvwxyz", "ABCDEF", "GHIJKLMNOPQRSTUVWXYZ"]
 CLASS_OF = {char: (i, len(chars)) for i, chars in enumerate(CLASSES) for char in chars}
+# Plain runs of as many characters outnumber credentials by about this factor.
+PLAIN_ODDS = 30
 SAMPLE_CREDENTIALS = 5_000
 MERGE_CONFIDENCE = 0.05
 
@@ -62,6 +64,8 @@ class Format:
         self.taken: list[dict] = [defaultdict(int)]
         for example in examples:
             self._add(example)
+        used = Counter(CLASS_OF.get(char, (char, 1))[0] for example in examples for char in example)
+        self.usual = {symbol: count / used.total() for symbol, count in used.items()}
         self._merge_states()
         # All but the least likely 1% of the examples reach this score.
         scores = sorted(self.score(example) for example in examples)
@@ -131,17 +135,25 @@ class Format:
                 self._fold(match, branch)
 
     def score(self, value: str) -> float:
-        """Mean log-likelihood of a character; minus infinity where the format forbids one."""
+        """Mean log-likelihood of a character; minus infinity if no example holds one of the characters.
+
+        A step that few examples or none took from a state falls back on how
+        often the format uses the character at all, so keys of other lengths
+        than the examples' are recognised.
+        """
         state, total = 0, 0.0
         for char in value:
             symbol, size = CLASS_OF.get(char, (char, 1))
-            if symbol not in self.next[state]:
+            if symbol not in self.usual:
                 return -math.inf
-            total += math.log(self.taken[state][symbol] / self.seen[state] / size)
-            state = self.next[state][symbol]
-        if not self.ends[state]:
-            return -math.inf
-        return (total + math.log(self.ends[state] / self.seen[state])) / (len(value) + 1)
+            chance = self.usual[symbol]
+            if state is not None and self.taken[state]:
+                # The more kinds of steps a state has shown for its count, the likelier is a new one.
+                kinds = len(self.taken[state])
+                chance = (self.taken[state].get(symbol, 0) + kinds * chance) / (self.seen[state] - self.ends[state] + kinds)
+            total += math.log(chance / size)
+            state = None if state is None else self.next[state].get(symbol)
+        return total / len(value)
 
 
 def plain_score(value: str) -> float:
@@ -180,13 +192,14 @@ def scan(text: str | None, formats: list[Format]) -> list[tuple[str, int, int]]:
 
     Pattern matches come first in doubt: a candidate that overlaps one is part
     of it.  Other runs of 12 or more credential characters are reported as
-    ``format`` if a learnt format fits them and makes them likelier than plain
-    writing does.  Where a run with dots does not fit, its parts are tried.
+    ``format`` if a learnt format fits them and makes them so much likelier than
+    plain writing does that this outweighs how rare credentials are.  Where a
+    run with dots does not fit, its parts are tried.
     """
 
     def fits(value: str) -> bool:
-        plain = plain_score(value)
-        return any(fit.lowest <= (score := fit.score(value)) and score > plain for fit in formats)
+        needed = plain_score(value) + math.log(PLAIN_ODDS) / len(value)
+        return any(fit.lowest <= (score := fit.score(value)) and score > needed for fit in formats)
 
     known = [(kind, start, end) for kind, start, end, _ in known_spans(text or "")]
     more = []
