@@ -143,7 +143,7 @@ def start_monitor(
     branches = {
         RAW: decoded,
         NEARBY: px.near_any(decoded, anchors),
-        WINDOWS: windowed_speed_stream(decoded, size, delay),
+        WINDOWS: windowed_speed_stream(fx.decode_fixes(records, fields=("vehicle", "speed", "timestamp")), size, delay),
     }
     spark = records.sparkSession
     run = MonitorRun(queries={}, late_log=LateRowLog(spark, f"{folder}/late_rows"))

@@ -273,6 +273,21 @@ def test_restarted_monitor_over_days(spark, small):
     assert_same_rows(spark_rows(found), duck_rows(con, sql.FINALIZED_WINDOW_STATS_SQL))
 
 
+def test_large_slots_are_read_by_several_tasks(spark, scratch, monkeypatch):
+    from cairn.streaming import replay
+
+    monkeypatch.setattr(replay, "FILE_RECORDS", 4)
+    write_topic_file(scratch, "fix_messages.parquet", [("a", second, 1.0) for second in range(40)], 0)
+    spark.createDataFrame([(1, 0.0, 0.0)], "anchor_id long, latitude double, longitude double").write.parquet(f"{scratch}/base_points.parquet")
+    out = f"{scratch}/out"
+    found = streams.fix_monitor_restart(spark, scratch, folder_out=out)
+    assert [r["count"] for r in found.collect()] == [30]
+    files = spark.read.parquet(f"{out}/topic/*").inputFiles()
+    assert len(files) == replay.files_for(spark, 40) == 8
+    # All files of the slot still make one micro-batch.
+    assert [r.input_rows for r in monitor.late_rows(spark, out).where("input_rows > 0").collect()] == [40]
+
+
 def test_monitor_failing_branch_stops_the_rest(spark, scratch):
     from cairn.operators import proximity as px
     from cairn.schemas import ANCHOR_SCHEMA
