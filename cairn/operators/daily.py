@@ -64,7 +64,8 @@ def day_figures(fixes: DataFrame, slice_seconds: int = DEFAULT_SLICE_SECONDS) ->
     slices of ``slice_seconds``, so a vehicle with a large share of all fixes
     does not fill one task.
     """
-    key = ["day", "vehicle", "_slice"]
+    # Rows are sorted by this key, so the field that differs most comes first.
+    key = ["_slice", "vehicle", "day"]
     order = F.struct("timestamp", "partition", "offset")
     rows = fixes.withColumn("_slice", time_slice("timestamp", slice_seconds)).withColumn("_at", F.struct("latitude", "longitude"))
     steps = rows.withColumn("_step", _step(Window.partitionBy(*key).orderBy("timestamp", "partition", "offset"), "_at", "_at"))

@@ -12,6 +12,9 @@ from cairn.operators.states import fold_state, is_blank, state_names
 from cairn.schemas import FIX_COLUMNS, HUT_COLUMNS
 from cairn.sources.topics import message_frame
 
+# The fields of a fix with the time first: Spark sorts by them, and vehicle ids begin alike.
+FIX_SORT = sorted(FIX_COLUMNS, key=lambda c: c != "timestamp")
+
 # status|system|name|state; further separators belong to the name.
 HUT_SEPARATORS = 3
 
@@ -36,7 +39,7 @@ def merge_copies(fixes: DataFrame) -> DataFrame:
     are those of the copy that reached the broker first.
     """
     first = F.min(F.struct("broker_time", "partition", "offset")).alias("first")
-    merged = fixes.groupBy(*FIX_COLUMNS).agg(first, F.count("*").alias("copies"))
+    merged = fixes.groupBy(*FIX_SORT).agg(first, F.count("*").alias("copies"))
     return merged.select("first.partition", "first.offset", *FIX_COLUMNS, "copies")
 
 

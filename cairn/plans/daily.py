@@ -9,9 +9,8 @@ from cairn.operators import daily, landing
 from cairn.operators import proximity as px
 from cairn.operators.tracks import DEFAULT_SLICE_SECONDS
 from cairn.plans.fixes import FIX_TABLE, anchor_index
-from cairn.schemas import FIX_COLUMNS
 from cairn.session import run_folder
-from cairn.sources.tables import held, path_exists, read_days, spread, table_path, utc_day, write_days
+from cairn.sources.tables import held, move_days, path_exists, read_days, spread, table_path, utc_day, write_days
 from cairn.sources.topics import read_topic_log
 from cairn.streaming.replay import arrival_slots
 
@@ -32,17 +31,20 @@ def take_records(records: DataFrame, anchors: px.AnchorIndex, out: str, slice_se
     judged = landing.judged_fixes(records)
     complete = landing.merge_copies(judged.where(F.col("reason").isNull())).drop("copies")
     with held(complete.withColumn("day", utc_day("timestamp")), "arrived-fixes") as arrived:
-        stored = _stored_fixes(spark, out, _days(arrived))
-        fresh = px.flag_near(arrived.join(stored, FIX_COLUMNS, "left_anti"), anchors)
-        with held(fresh.select(*daily.DAY_FIX_SCHEMA.names), "fresh-fixes") as fresh:
+        # Only fixes stored from the same stretch of a day can equal those that arrived.
+        spans = arrived.groupBy("day").agg(F.min("timestamp").alias("from"), F.max("timestamp").alias("to"))
+        stored = _stored_fixes(spark, out, _days(arrived)).join(F.broadcast(spans), "day").where(F.col("timestamp").between(F.col("from"), F.col("to")))
+        fresh = px.flag_near(arrived.join(stored, landing.FIX_SORT, "left_anti"), anchors)
+        with held(fresh.select(*daily.DAY_FIX_SCHEMA.names), "fresh-fixes", out, by=("day",)) as fresh:
             days = _days(fresh)
             if not days:
                 return
             figures = daily.day_figures(_stored_fixes(spark, out, days).unionByName(fresh), slice_seconds)
             report = read_days(spark, f"{out}/report", daily.DAY_REPORT_SCHEMA)
-            with held(daily.corrected_report(report, figures, days), "corrected-days") as corrected:
+            # The correction reads the figures twice.
+            with held(figures, "day-figures") as figures, held(daily.corrected_report(report, figures, days), "corrected-days") as corrected:
                 write_days(corrected, f"{out}/report")
-            fresh.write.mode("append").partitionBy("day").parquet(f"{out}/fixes")
+            move_days(fresh, f"{out}/fixes")
 
 
 def _days(fixes: DataFrame) -> list:

@@ -45,6 +45,25 @@ def test_only_changed_days_are_written(spark, scratch):
     assert report == {("a", 2): (1, 1, 0), ("a", 3): (1, 0, 1), ("a", 5): (1, 0, 2), ("b", 3): (1, 0, 0), ("b", 6): (1, 0, 0)}
 
 
+def test_figures_are_computed_once_and_fixes_stored_once(spark, scratch, monkeypatch):
+    plans, correct = [], daily.daily.corrected_report
+
+    def corrected(report, figures, days):
+        plans.append(figures._jdf.queryExecution().optimizedPlan().toString())
+        return correct(report, figures, days)
+
+    monkeypatch.setattr(daily.daily, "corrected_report", corrected)
+    anchors = AnchorIndex(spark.createDataFrame([(1, 0.0, 0.0)], ANCHOR_SCHEMA))
+    first, late = [record(0, "a", 0, 0.0), record(1, "a", 1, 1.0)], [record(2, "a", 0, 0.0), record(3, "a", 0, 2.0, seconds=5)]
+    for rows in (first, late, late):
+        daily.take_records(spark.createDataFrame(rows, TOPIC_RECORD_SCHEMA), anchors, scratch)
+    # The correction reads the figures twice, so it gets them from a table.
+    assert len(plans) == 2 and not any("Window" in p or "Aggregate" in p for p in plans)
+    stored = spark.read.schema(daily.daily.DAY_FIX_SCHEMA).parquet(f"{scratch}/fixes")
+    assert sorted((r.offset, r.day.day, r.near) for r in stored.collect()) == [(0, 2, True), (1, 3, False), (3, 2, False)]
+    assert sorted(glob.glob(f"{scratch}/*")) == [f"{scratch}/fixes", f"{scratch}/report"]
+
+
 def test_no_records_give_an_empty_report(spark, scratch):
     spark.createDataFrame([], TOPIC_RECORD_SCHEMA).write.parquet(f"{scratch}/fix_messages.parquet")
     spark.createDataFrame([], ANCHOR_SCHEMA).write.parquet(f"{scratch}/base_points.parquet")
